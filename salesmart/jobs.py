@@ -11,6 +11,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from salesmart import schemas
 
 from salesmart.plans import dimensions as dims_plan
 from salesmart.plans import facts as facts_plan
@@ -122,3 +125,222 @@ def rfm_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm_plan.segment_summary(
         rfm_plan.rfm_segmented(facts, dims["dim_date"], dims["dim_customer"])
     )
+
+
+# -- sources, sinks and stages ----------------------------------------------------------------
+
+def _warehouse(spark: SparkSession, purpose: str, on_write=None):
+    from salesmart.session import new_work_path
+    from salesmart.sources.warehouse import Warehouse
+
+    return Warehouse(spark, new_work_path(spark, purpose), on_write=on_write)
+
+
+def _catalog(wh):
+    from salesmart.plans.pipeline import Catalog
+
+    return Catalog(wh.spark, database_root=f"{wh.root}/catalog")
+
+
+def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.sources.csv import scan_lines
+
+    return scan_lines(read_input(spark, data_dir, "retail_csv"))
+
+
+def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the quarantine table and the accepted lines as bronze; return the quarantine."""
+    from salesmart.plans.pipeline import bronze_rows
+    from salesmart.sources.csv import split_quarantine
+
+    wh = _warehouse(spark, "csv_quarantine")
+    accepted, quarantined = split_quarantine(read_input(spark, data_dir, "retail_csv"))
+    version = wh.write("quarantine", quarantined)
+    spec = schemas.TABLES["bronze"]
+    wh.write("bronze", bronze_rows(accepted, DEFAULT_LOAD_TS), spec.partition_by,
+             spread_by=("invoice",))
+    return wh.read("quarantine", version)
+
+
+def write_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace a table of all lines partitioned by invoice day and read it back."""
+    from salesmart.functions.calendar import invoice_day
+
+    lines = read_input(spark, data_dir, "retail_lines")
+    table = lines.withColumn("invoice_date_date", invoice_day("invoice_date"))
+    wh = _warehouse(spark, "write_partitioned")
+    version = wh.write("lines_by_day", table, partition_by=("invoice_date_date",),
+                       spread_by=("invoice",))
+    return wh.read("lines_by_day", version, schema=table.schema)
+
+
+def write_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the fact partitioned by day and clustered by its keys; read it back."""
+    _, facts = star_schema(spark, data_dir)
+    fact = facts_plan.with_transaction_key(facts)
+    spec = schemas.TABLES["fact_transaction"]
+    wh = _warehouse(spark, "write_clustered")
+    version = wh.write(spec.name, fact, spec.partition_by, spec.cluster_by)
+    return wh.read(spec.name, version, schema=spec.schema)
+
+
+def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.sources.sinks import conform_schema as conform
+
+    return conform(rfm_analysis(spark, data_dir), schemas.RFM_ANALYSIS)
+
+
+def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type, stamp, store and publish every CSV delivery; return the stored bronze."""
+    from salesmart.plans import pipeline
+
+    wh = _warehouse(spark, "bronze_load")
+    result = pipeline.bronze_load(wh, read_input(spark, data_dir, "retail_csv"), DEFAULT_LOAD_TS,
+                                  _catalog(wh))
+    return wh.read("bronze", result.versions["bronze"], schema=schemas.BRONZE)
+
+
+def _lines_as_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.plans.pipeline import bronze_rows
+
+    return bronze_rows(read_input(spark, data_dir, "retail_lines"), DEFAULT_LOAD_TS, "parquet")
+
+
+def silver_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First silver load from the lines as bronze; row counts of the five written tables."""
+    from salesmart.plans import pipeline
+
+    wh = _warehouse(spark, "silver_load")
+    result = pipeline.silver_load(wh, _lines_as_bronze(spark, data_dir), DEFAULT_LOAD_TS,
+                                  catalog=_catalog(wh))
+    return result.as_frame(spark)
+
+
+def gold_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver from the lines, then the four marts; row counts of the marts."""
+    from salesmart.plans import pipeline
+
+    wh = _warehouse(spark, "gold_load")
+    silver = pipeline.silver_load(wh, _lines_as_bronze(spark, data_dir), DEFAULT_LOAD_TS)
+    result = pipeline.gold_load(wh, _catalog(wh), silver.versions)
+    return result.as_frame(spark)
+
+
+def full_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CSV deliveries to all ten tables in one warehouse; row counts per table."""
+    from salesmart.plans import pipeline
+
+    wh = _warehouse(spark, "full_load")
+    result = pipeline.full_load(wh, read_input(spark, data_dir, "retail_csv"), DEFAULT_LOAD_TS,
+                                _catalog(wh))
+    return result.as_frame(spark)
+
+
+def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full load, then each of the ten tables truncated and reloaded in the catalog."""
+    from salesmart.plans import pipeline
+
+    wh = _warehouse(spark, "publish_tables")
+    result = pipeline.full_load(wh, read_input(spark, data_dir, "retail_csv"), DEFAULT_LOAD_TS)
+    catalog = _catalog(wh)
+    rows = [
+        catalog.publish(name, wh.read(name, result.versions[name],
+                                      schema=schemas.TABLES[name].schema))
+        for name in pipeline.ALL_TABLES
+    ]
+    return spark.createDataFrame(rows, "database_name string, table_name string, row_count bigint")
+
+
+def monthly_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.plans import pipeline
+
+    wh = _warehouse(spark, "monthly_incremental_load")
+    return pipeline.monthly_incremental_load(
+        wh, read_input(spark, data_dir, "retail_lines"), read_input(spark, data_dir, "deliveries")
+    )
+
+
+class StopRequested(RuntimeError):
+    """Raised by a restart drill to stop a load at a chosen write."""
+
+
+def restart_after_stop(spark: SparkSession, data_dir: str, stop_every: int = 7) -> DataFrame:
+    """Run the monthly load, stopping it every ``stop_every`` write events and starting it again
+    with the same arguments until it completes; return the final customer dimension."""
+    from salesmart.plans import pipeline
+
+    events = {"n": 0}
+
+    def stop(event: str, table: str) -> None:
+        events["n"] += 1
+        if events["n"] % stop_every == 0:
+            raise StopRequested(f"stopped at {event} of {table}")
+
+    wh = _warehouse(spark, "restart_after_stop", on_write=stop)
+    lines = read_input(spark, data_dir, "retail_lines")
+    deliveries = read_input(spark, data_dir, "deliveries")
+    while True:
+        try:
+            return pipeline.monthly_incremental_load(wh, lines, deliveries)
+        except StopRequested:
+            continue
+
+
+# -- slowly changing dimensions ---------------------------------------------------------------
+
+def scd_expire(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.operators.scd2 import expire_current
+
+    lines = read_input(spark, data_dir, "retail_lines")
+    return expire_current(
+        read_input(spark, data_dir, "customer_versions"),
+        lines.where(F.col("customer_id").isNotNull()).select("customer_id"),
+        "customer_id", DEFAULT_LOAD_TS,
+    )
+
+
+def _scd2(spark, data_dir, target_name, spec, mode):
+    from salesmart.operators.scd2 import scd2_merge
+
+    lines = read_input(spark, data_dir, "retail_lines")
+    staged = dims_plan.STAGERS[spec.name](lines)
+    return scd2_merge(read_input(spark, data_dir, target_name), staged, spec, DEFAULT_LOAD_TS, mode)
+
+
+def scd2_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _scd2(spark, data_dir, "customer_versions", dims_plan.CUSTOMER, "always")
+
+
+def scd2_upsert_on_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _scd2(spark, data_dir, "customer_versions", dims_plan.CUSTOMER, "on_change")
+
+
+def scd2_upsert_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _scd2(spark, data_dir, "product_versions", dims_plan.PRODUCT, "always")
+
+
+def next_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.operators.scd2 import next_key_frame
+
+    return next_key_frame(read_input(spark, data_dir, "customer_versions"), "customer_key",
+                          "customer_versions").unionByName(
+        next_key_frame(read_input(spark, data_dir, "product_versions"), "product_key",
+                       "product_versions"))
+
+
+# Instant at which ``dim_customer_as_of`` reads the stored customer history by default.
+DEFAULT_AS_OF = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def dim_customer_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.operators.scd2 import as_of
+
+    return as_of(read_input(spark, data_dir, "customer_versions"), DEFAULT_AS_OF).select(
+        "customer_key", "customer_id", "country_name", "start_date", "end_date"
+    )
+
+
+# Reference SQL (DuckDB) of the jobs above that only re-read what they wrote.
+WRITE_PARTITIONED_SQL = """
+SELECT *, CAST(invoice_date AS DATE) AS invoice_date_date FROM retail_lines
+"""

@@ -139,3 +139,84 @@ def as_of(versions: DataFrame, instant: dt.datetime | Column) -> DataFrame:
     return versions.where(
         (F.col("start_date") <= t) & (F.col("end_date").isNull() | (t < F.col("end_date")))
     )
+
+
+# Reference SQL (DuckDB) of the merges of staged members into the stored customer and product
+# dimensions at the default load time, written independently of the DataFrame code.
+_LOAD_TS_SQL = "TIMESTAMPTZ '2025-01-01 00:00:00+00'"
+
+STAGED_CUSTOMERS_SQL = """
+SELECT customer_id, country AS country_name FROM (
+  SELECT customer_id, country,
+         row_number() OVER (PARTITION BY customer_id
+                            ORDER BY invoice_date DESC NULLS LAST, country ASC NULLS LAST) AS rn
+  FROM retail_lines WHERE customer_id IS NOT NULL) WHERE rn = 1
+"""
+
+STAGED_PRODUCTS_SQL = """
+SELECT stock_code, description FROM (
+  SELECT stock_code, coalesce(description, 'Unknown') AS description,
+         row_number() OVER (PARTITION BY stock_code
+                            ORDER BY invoice_date DESC NULLS LAST,
+                                     coalesce(description, 'Unknown') ASC) AS rn
+  FROM retail_lines WHERE stock_code IS NOT NULL) WHERE rn = 1
+"""
+
+
+def _merge_sql(target: str, key: str, nk: str, attr: str, staged: str, on_change: bool) -> str:
+    acting = "SELECT * FROM staged"
+    if on_change:
+        acting = f"""
+SELECT s.* FROM staged s
+LEFT JOIN (SELECT {nk}, count(*) AS n, min({attr}) AS a FROM {target} WHERE is_current
+           GROUP BY {nk}) c ON s.{nk} = c.{nk}
+WHERE NOT coalesce(c.n = 1 AND s.{attr} IS NOT DISTINCT FROM c.a, false)"""
+    return f"""
+WITH staged AS ({staged}),
+acting AS ({acting}),
+hits AS (SELECT DISTINCT {nk} FROM acting)
+SELECT t.{key}, t.{nk}, t.{attr},
+       CASE WHEN t.is_current AND h.{nk} IS NOT NULL THEN false ELSE t.is_current END AS is_current,
+       t.start_date,
+       CASE WHEN t.is_current AND h.{nk} IS NOT NULL THEN {_LOAD_TS_SQL} ELSE t.end_date END
+         AS end_date
+FROM {target} t LEFT JOIN hits h ON t.{nk} = h.{nk}
+UNION ALL
+SELECT (SELECT coalesce(max({key}), 0) FROM {target}) + row_number() OVER (ORDER BY {nk}),
+       {nk}, {attr}, true, {_LOAD_TS_SQL}, CAST(NULL AS TIMESTAMPTZ)
+FROM acting
+"""
+
+
+SCD2_UPSERT_SQL = _merge_sql("customer_versions", "customer_key", "customer_id", "country_name",
+                             STAGED_CUSTOMERS_SQL, on_change=False)
+SCD2_UPSERT_ON_CHANGE_SQL = _merge_sql("customer_versions", "customer_key", "customer_id",
+                                       "country_name", STAGED_CUSTOMERS_SQL, on_change=True)
+SCD2_UPSERT_PRODUCTS_SQL = _merge_sql("product_versions", "product_key", "stock_code",
+                                      "description", STAGED_PRODUCTS_SQL, on_change=False)
+
+SCD_EXPIRE_SQL = f"""
+SELECT t.customer_key, t.customer_id, t.country_name,
+       CASE WHEN t.is_current AND h.customer_id IS NOT NULL THEN false ELSE t.is_current END
+         AS is_current,
+       t.start_date,
+       CASE WHEN t.is_current AND h.customer_id IS NOT NULL THEN {_LOAD_TS_SQL} ELSE t.end_date END
+         AS end_date
+FROM customer_versions t
+LEFT JOIN (SELECT DISTINCT customer_id FROM retail_lines WHERE customer_id IS NOT NULL) h
+  ON t.customer_id = h.customer_id
+"""
+
+NEXT_KEY_SQL = """
+SELECT 'customer_versions' AS table_name, coalesce(max(customer_key), 0) + 1 AS next_key
+FROM customer_versions
+UNION ALL
+SELECT 'product_versions', coalesce(max(product_key), 0) + 1 FROM product_versions
+"""
+
+DIM_CUSTOMER_AS_OF_SQL = """
+SELECT customer_key, customer_id, country_name, start_date, end_date
+FROM customer_versions
+WHERE start_date <= TIMESTAMPTZ '2020-01-01 00:00:00+00'
+  AND (end_date IS NULL OR TIMESTAMPTZ '2020-01-01 00:00:00+00' < end_date)
+"""
