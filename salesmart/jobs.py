@@ -151,13 +151,14 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the quarantine table and the accepted lines as bronze; return the quarantine."""
     from salesmart.plans.pipeline import bronze_rows
-    from salesmart.sources.csv import split_quarantine
+    from salesmart.sources.csv import accepted_rows, mark_lines, quarantined_lines
 
     wh = _warehouse(spark, "csv_quarantine")
-    accepted, quarantined = split_quarantine(read_input(spark, data_dir, "retail_csv"))
-    version = wh.write("quarantine", quarantined)
+    marked = wh.read("checked_lines", wh.write("checked_lines",
+                                               mark_lines(read_input(spark, data_dir, "retail_csv"))))
+    version = wh.write("quarantine", quarantined_lines(marked))
     spec = schemas.TABLES["bronze"]
-    wh.write("bronze", bronze_rows(accepted, DEFAULT_LOAD_TS), spec.partition_by,
+    wh.write("bronze", bronze_rows(accepted_rows(marked), DEFAULT_LOAD_TS), spec.partition_by,
              spread_by=("invoice",))
     return wh.read("quarantine", version)
 
@@ -344,3 +345,110 @@ def dim_customer_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 WRITE_PARTITIONED_SQL = """
 SELECT *, CAST(invoice_date AS DATE) AS invoice_date_date FROM retail_lines
 """
+
+
+# -- analytics --------------------------------------------------------------------------------
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, "retail_lines")
+
+
+def revenue_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.plans import analytics
+    return analytics.revenue_daily(_lines(spark, data_dir))
+
+
+def invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.plans import analytics
+    return analytics.invoice_totals(_lines(spark, data_dir))
+
+
+def net_revenue_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.plans import analytics
+    return analytics.net_revenue_monthly(_lines(spark, data_dir))
+
+
+def cancellation_rate_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.plans import analytics
+    return analytics.cancellation_rate_by_product(_lines(spark, data_dir))
+
+
+def anonymous_sales_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.plans import analytics
+    return analytics.anonymous_sales_share(_lines(spark, data_dir))
+
+
+def revenue_country_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.plans import analytics
+    return analytics.revenue_country_month_rollup(_lines(spark, data_dir))
+
+
+def top_products_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.plans import analytics
+    return analytics.top_products_per_country(_lines(spark, data_dir))
+
+
+def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.plans import analytics
+    return analytics.top_customers(_lines(spark, data_dir))
+
+
+def month_over_month_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.plans import analytics
+    return analytics.month_over_month_growth(revenue_monthly(spark, data_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.plans import analytics
+    return analytics.customer_cohort_retention(_lines(spark, data_dir))
+
+
+def late_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.plans import analytics
+    return analytics.late_lines_report(_lines(spark, data_dir),
+                                       read_input(spark, data_dir, "deliveries"))
+
+
+def late_data_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.plans import analytics
+    return analytics.late_data_restatement(_lines(spark, data_dir),
+                                           read_input(spark, data_dir, "deliveries"))
+
+
+def line_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.plans import quality
+    return quality.line_quality_profile(_lines(spark, data_dir))
+
+
+def dedupe_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.plans import quality
+    return quality.dedupe_lines(_lines(spark, data_dir))
+
+
+def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.plans import quality
+    return quality.delivery_reconciliation(read_input(spark, data_dir, "deliveries"),
+                                           _lines(spark, data_dir),
+                                           read_input(spark, data_dir, "retail_csv"))
+
+
+def resent_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.plans import quality
+    return quality.resent_file_lines(read_input(spark, data_dir, "deliveries"),
+                                     _lines(spark, data_dir))
+
+
+def repeat_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.plans import history
+    return history.repeat_purchase_gaps(_lines(spark, data_dir))
+
+
+def customer_country_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.plans import history
+    return history.customer_country_changes(_lines(spark, data_dir))
+
+
+def fact_history_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.plans import history
+    return history.fact_history_keys(_lines(spark, data_dir),
+                                     read_input(spark, data_dir, "customer_versions"))

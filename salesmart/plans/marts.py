@@ -58,13 +58,17 @@ def snapshot_date(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB) of the marts over the star schema of ``STAR_SCHEMA_SQL``.
-REVENUE_MONTHLY_SQL = STAR_SCHEMA_SQL + """
+REVENUE_MONTHLY_BODY_SQL = """
 SELECT d.year, d.month, CAST(round(sum(f.revenue), 2) AS DECIMAL(18,2)) AS total_revenue
 FROM fact f LEFT JOIN dim_date d ON f.date_key = d.date_key
 GROUP BY d.year, d.month
-ORDER BY d.year DESC NULLS LAST, d.month DESC NULLS LAST
 """
 
+REVENUE_MONTHLY_SQL = (
+    STAR_SCHEMA_SQL + REVENUE_MONTHLY_BODY_SQL
+    + "ORDER BY d.year DESC NULLS LAST, d.month DESC NULLS LAST"
+)
+
 PRODUCT_REVENUE_PERFORMANCE_SQL = STAR_SCHEMA_SQL + """
 SELECT stock_code, description, CAST(round(total, 2) AS DECIMAL(18,2)) AS total_revenue
 FROM (

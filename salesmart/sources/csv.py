@@ -54,21 +54,28 @@ def scan_lines(raw: DataFrame) -> DataFrame:
     return _texts(raw).select("batch_id", "line_no", *[typed[n].alias(n) for n in LINE_FIELDS])
 
 
-def split_quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted typed rows, quarantined lines with ``reason``) from CSV text lines.
+def mark_lines(raw: DataFrame) -> DataFrame:
+    """Every data line with its typed columns and ``reason`` (NULL when the line is accepted).
 
-    A line is quarantined when it has other than eight fields or a non-empty typed field that does
-    not parse.
+    A line is rejected when it has other than eight fields or a non-empty typed field that does
+    not parse. Store the result once and split it with ``accepted_rows`` and ``quarantined_lines``:
+    the expensive split then runs once per line, and filters on the stored table stay cheap.
     """
-    marked = _texts(raw, keep_line=True).withColumn("reason", quarantine_reason(F.col("_n")))
+    texts = _texts(raw, keep_line=True)
     typed = typed_fields()
-    accepted = marked.where(F.col("reason").isNull()).select(
-        "batch_id", "line_no", *[typed[n].alias(n) for n in LINE_FIELDS]
+    return texts.select(
+        "batch_id", "line_no", "line",
+        quarantine_reason(F.col("_n")).alias("reason"),
+        *[typed[n].alias(n) for n in LINE_FIELDS],
     )
-    quarantined = marked.where(F.col("reason").isNotNull()).select(
-        "batch_id", "line_no", "line", "reason"
-    )
-    return accepted, quarantined
+
+
+def accepted_rows(marked: DataFrame) -> DataFrame:
+    return marked.where(F.col("reason").isNull()).select("batch_id", "line_no", *LINE_FIELDS)
+
+
+def quarantined_lines(marked: DataFrame) -> DataFrame:
+    return marked.where(F.col("reason").isNotNull()).select("batch_id", "line_no", "line", "reason")
 
 
 CSV_STRING_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in LINE_FIELDS])
