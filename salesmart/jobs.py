@@ -452,3 +452,80 @@ def fact_history_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     from salesmart.plans import history
     return history.fact_history_keys(_lines(spark, data_dir),
                                      read_input(spark, data_dir, "customer_versions"))
+
+
+# -- segments, baskets, approximations --------------------------------------------------------
+
+def rfm_segment_from_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.functions.segments import segment_from_rule_table
+
+    dims, facts = star_schema(spark, data_dir)
+    scores = rfm_plan.rfm_scores(rfm_plan.rfm_metrics(facts, dims["dim_date"], dims["dim_customer"]))
+    return segment_from_rule_table(
+        scores.select("customer_id", "r_score", "f_score", "m_score"),
+        read_input(spark, data_dir, "segment_rules"),
+    ).select("customer_id", "r_score", "f_score", "m_score", "segment")
+
+
+# Snapshot boundary of ``rfm_segment_migration``: segments before it against segments overall.
+MIGRATION_CUTOFF = dt.datetime(2024, 1, 1)
+
+
+def rfm_segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers per (segment on lines before the cut-off, segment on all lines)."""
+    lines = read_input(spark, data_dir, "retail_lines")
+
+    def segments(subset: DataFrame) -> DataFrame:
+        dims = build_dimensions(subset)
+        facts = facts_plan.fact_rows(subset, dims)
+        return rfm_plan.rfm_segmented(facts, dims["dim_date"], dims["dim_customer"]).select(
+            "customer_id", "segment")
+
+    before = segments(lines.where(F.col("invoice_date") < F.lit(MIGRATION_CUTOFF)))
+    after = segments(lines)
+    joined = after.alias("a").join(
+        before.alias("b"), F.col("a.customer_id").eqNullSafe(F.col("b.customer_id")), "left")
+    return joined.groupBy(
+        F.coalesce(F.col("b.segment"), F.lit("New")).alias("from_segment"),
+        F.col("a.segment").alias("to_segment"),
+    ).agg(F.count(F.lit(1)).alias("customers"))
+
+
+def product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.plans import baskets
+    return baskets.product_pairs(_lines(spark, data_dir))
+
+
+def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.plans import baskets
+    return baskets.frequent_itemsets(_lines(spark, data_dir), 0.01)
+
+
+def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.plans import baskets
+    return baskets.association_rules(baskets.frequent_itemsets(_lines(spark, data_dir), 0.01), 0.1)
+
+
+def approx_distinct_customers_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.plans import approximate
+    return approximate.approx_distinct_customers_monthly(_lines(spark, data_dir))
+
+
+def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.plans import approximate
+    return approximate.approx_rfm_scores(rfm_metrics(spark, data_dir))
+
+
+def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.plans import approximate
+    return approximate.approx_top_products(_lines(spark, data_dir))
+
+
+def approx_invoice_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.plans import approximate
+    return approximate.approx_invoice_value_percentiles(_lines(spark, data_dir))
+
+
+def rfm_kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.plans import clusters
+    return clusters.rfm_kmeans_segments(rfm_metrics(spark, data_dir))
