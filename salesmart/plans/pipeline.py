@@ -11,7 +11,7 @@ import datetime as dt
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart import schemas
@@ -83,11 +83,13 @@ def _store(wh: Warehouse, name: str, df: DataFrame, result: LoadResult,
 
 # -- bronze -----------------------------------------------------------------------------------
 
-def bronze_rows(typed_lines: DataFrame, load_ts: dt.datetime, source_system: str = "csv") -> DataFrame:
+def bronze_rows(typed_lines: DataFrame, load_ts: dt.datetime | Column,
+                source_system: str = "csv") -> DataFrame:
     """Typed lines stamped with the load time and source, plus the invoice day."""
+    stamp = load_ts if isinstance(load_ts, Column) else F.lit(load_ts)
     return typed_lines.select(
         *schemas.LINE_FIELDS,
-        F.lit(load_ts).cast("timestamp").alias("ingestion_time"),
+        stamp.cast("timestamp").alias("ingestion_time"),
         F.lit(source_system).alias("source_system"),
         invoice_day("invoice_date").alias("invoice_date_date"),
         F.col("batch_id").cast("long"),
