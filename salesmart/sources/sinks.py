@@ -96,7 +96,7 @@ def publish_table(
     try:
         location = f" LOCATION '{database_location}'" if database_location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{location}")
-        if spark.catalog.tableExists(table, database):
+        if spark.catalog.tableExists(name):
             # insertInto binds by position; follow the stored column order (partition columns last)
             df.select(*spark.table(name).columns).write.insertInto(name, overwrite=True)
         else:
