@@ -265,16 +265,22 @@ class StopRequested(RuntimeError):
     """Raised by a restart drill to stop a load at a chosen write."""
 
 
-def restart_after_stop(spark: SparkSession, data_dir: str, stop_every: int = 7) -> DataFrame:
-    """Run the monthly load, stopping it every ``stop_every`` write events and starting it again
-    with the same arguments until it completes; return the final customer dimension."""
+# Write events (each table write has a start and a done event) at which the restart drill stops
+# the monthly load: inside the first month's writes, after a write, and inside a later month.
+STOP_AT_EVENTS = (3, 30, 101)
+
+
+def restart_after_stop(spark: SparkSession, data_dir: str,
+                       stop_at: tuple[int, ...] = STOP_AT_EVENTS) -> DataFrame:
+    """Run the monthly load, stopping it at the given write events and starting it again with the
+    same arguments until it completes; return the final customer dimension."""
     from salesmart.plans import pipeline
 
     events = {"n": 0}
 
     def stop(event: str, table: str) -> None:
         events["n"] += 1
-        if events["n"] % stop_every == 0:
+        if events["n"] in stop_at:
             raise StopRequested(f"stopped at {event} of {table}")
 
     wh = _warehouse(spark, "restart_after_stop", on_write=stop)

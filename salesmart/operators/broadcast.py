@@ -1,35 +1,26 @@
-"""Joins to dimension-sized tables that broadcast only behind a size check."""
+"""Joins to dimension-sized tables.
+
+A dimension whose size cannot grow with the data (countries, calendar dates, a rule or offsets
+table) is broadcast explicitly. Any other dimension is joined without a hint: Spark broadcasts it
+only when its size statistics are under ``spark.sql.autoBroadcastJoinThreshold`` (re-checked at
+run time by adaptive execution on the measured size), and otherwise plans a sort-merge join whose
+skewed partitions adaptive execution splits.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a dimension may have to be broadcast. A key lookup row is a few tens of
-# bytes, so this keeps a broadcast well under a hundred megabytes per executor.
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
-    """True if ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
 
 def join_dimension(
     left: DataFrame,
     dim: DataFrame,
     on: str | list[str] | Column,
     how: str = "left",
-    max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
     bounded: bool = False,
 ) -> DataFrame:
-    """Join ``left`` to ``dim``, broadcasting ``dim`` only if it is proven small.
-
-    ``bounded`` marks dimensions whose size cannot grow with the data (calendar dates of a fixed
-    span, country spellings); they are broadcast without a count. Otherwise the dimension is
-    counted (cheap for the stored or freshly written dimensions passed here) and above
-    ``max_rows`` the join is left to a shuffle join, with adaptive execution splitting skewed keys.
-    """
-    if bounded or fits_broadcast(dim, max_rows):
+    """Join ``left`` to ``dim``; force a broadcast only for a ``bounded`` dimension."""
+    if bounded:
         return left.join(F.broadcast(dim), on, how)
     return left.join(dim, on, how)

@@ -24,13 +24,14 @@ def number_rows(
     df: DataFrame,
     order: list[Column],
     name: str,
-    start: int = 1,
+    start: int | Column = 1,
     total_name: str | None = None,
 ) -> DataFrame:
     """Add ``name`` = start, start+1, ... in ``order`` (a total order, or ties numbered arbitrarily).
 
-    If ``total_name`` is given, also add the total number of rows as that column. The result reads
-    a sorted run written under ``spark.checkpoint.dir``, so its lineage starts there.
+    ``start`` may be a column expression such as a scalar subquery. If ``total_name`` is given,
+    also add the total number of rows as that column. The result reads a sorted run written under
+    ``spark.checkpoint.dir``, so its lineage starts there.
     """
     spark = df.sparkSession
     path = new_work_path(spark, f"numbered-{name}")
@@ -51,23 +52,24 @@ def number_rows(
     )
     numbered = run.join(F.broadcast(offsets), part == F.col("_part"), "inner").withColumn(
         name,
-        (F.col("_offset") + F.col("_rid").bitwiseAND(F.lit(_LOCAL_MASK)) + F.lit(start)).cast(
-            "long"
-        ),
+        (F.col("_offset") + F.col("_rid").bitwiseAND(F.lit(_LOCAL_MASK))
+         + (start if isinstance(start, Column) else F.lit(start))).cast("long"),
     )
     if total_name:
         numbered = numbered.withColumn(total_name, F.col("_total").cast("long"))
     return numbered.drop("_rid", "_part", "_offset", "_total")
 
 
-def small_row_number(df: DataFrame, order: list[Column], name: str, start: int = 1) -> DataFrame:
+def small_row_number(df: DataFrame, order: list[Column], name: str,
+                     start: int | Column = 1) -> DataFrame:
     """Numbering for inputs whose size is bounded by construction (countries, calendar dates).
 
     One task numbers them with a plain window; use ``number_rows`` for anything that grows with
     the data.
     """
     w = Window.orderBy(*order)
-    return df.withColumn(name, (F.row_number().over(w) + F.lit(start - 1)).cast("long"))
+    first = start if isinstance(start, Column) else F.lit(start)
+    return df.withColumn(name, (F.row_number().over(w) + first - 1).cast("long"))
 
 
 def tile_of(position: Column, total: Column, tiles: int) -> Column:

@@ -100,20 +100,25 @@ def scd2_merge(
     spec: DimensionSpec,
     load_ts: dt.datetime | Column,
     mode: str = "always",
+    check_unique: bool = True,
 ) -> DataFrame:
     """Merge a staged batch (one row per natural key) into ``target`` as SCD type 2.
 
     ``always`` expires every matched current row and appends every staged member, so an unchanged
     member is still versioned. ``on_change`` acts only on members whose attributes differ, so
     applying the same batch twice gives the same rows as once. New keys continue from the largest
-    stored key plus one, in ascending natural-key order, without gaps.
+    stored key plus one, in ascending natural-key order, without gaps. A batch that repeats a
+    natural key is rejected; ``check_unique=False`` skips that check for batches that are one row
+    per key by construction (the stagers group by the natural key).
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
     staged = staged.select(spec.natural_key, *spec.attributes)
-    reject_repeated_keys(staged, spec.natural_key)
+    if check_unique:
+        reject_repeated_keys(staged, spec.natural_key)
     acting = staged if mode == "always" else changed_members(target, staged, spec)
-    start = next_key(target, spec.key)
+    # Largest stored key + 1 (1 for an empty table), as a scalar subquery evaluated with the write.
+    start = target.agg((F.coalesce(F.max(F.col(spec.key)), F.lit(0)) + 1).cast("long")).scalar()
     order = [F.col(spec.natural_key).asc_nulls_first()]
     if spec.bounded:
         numbered = small_row_number(acting, order, spec.key, start)

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -68,14 +70,15 @@ class LoadResult:
 
 
 def _store(wh: Warehouse, name: str, df: DataFrame, result: LoadResult,
-           catalog: Catalog | None) -> DataFrame:
+           catalog: Catalog | None, count: bool = True) -> DataFrame:
     spec = schemas.TABLES[name]
     spread = ("invoice",) if name == "bronze" else ()
     version = wh.write(name, conform_schema(df, spec.schema), spec.partition_by, spec.cluster_by,
-                       spread_by=spread)
+                       spread_by=spread, single_file=spec.bounded)
     stored = wh.read(name, version, schema=spec.schema)
     result.versions[name] = version
-    result.counts[name] = stored.count()
+    if count:
+        result.counts[name] = stored.count()
     if catalog is not None:
         catalog.publish(name, stored)
     return stored
@@ -118,46 +121,65 @@ def load_dimension(wh: Warehouse, name: str, bronze: DataFrame, load_ts: dt.date
     if not has_target:
         return dims_plan.build_dimension(staged, spec, load_ts)
     target = wh.read(name, base_version, schema=schemas.TABLES[name].schema)
-    return scd2_merge(target, staged, spec, load_ts, mode)
+    return scd2_merge(target, staged, spec, load_ts, mode, check_unique=False)
+
+
+def run_concurrently(tasks: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+    """Run independent table builds at the same time from driver threads.
+
+    Each build is a few small Spark jobs; running them side by side keeps the cluster busy
+    instead of leaving it idle between jobs. The first failure is raised.
+    """
+    with ThreadPoolExecutor(max_workers=len(tasks) or 1) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
 
 
 def silver_load(wh: Warehouse, bronze: DataFrame, load_ts: dt.datetime, mode: str = "always",
                 catalog: Catalog | None = None,
-                base_versions: dict[str, int] | None = None) -> LoadResult:
+                base_versions: dict[str, int] | None = None, count: bool = True) -> LoadResult:
     """Version the four dimensions, then replace the fact with keys from their current rows."""
     result = LoadResult()
-    stored: dict[str, DataFrame] = {}
-    for name in schemas.DIMENSIONS:
-        base = (base_versions or {}).get(name)
-        new_state = load_dimension(wh, name, bronze, load_ts, mode, base)
-        stored[name] = _store(wh, name, new_state, result, catalog)
+
+    def dimension(name: str) -> Callable[[], DataFrame]:
+        def build() -> DataFrame:
+            base = (base_versions or {}).get(name)
+            new_state = load_dimension(wh, name, bronze, load_ts, mode, base)
+            return _store(wh, name, new_state, result, catalog, count)
+        return build
+
+    stored = run_concurrently({name: dimension(name) for name in schemas.DIMENSIONS})
     fact = facts_plan.fact_transaction(bronze, stored)
-    _store(wh, "fact_transaction", fact, result, catalog)
+    _store(wh, "fact_transaction", fact, result, catalog, count)
     return result
 
 
 # -- gold -------------------------------------------------------------------------------------
 
-def gold_marts(fact: DataFrame, dims: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The four marts from stored silver tables; RFM scores recent buyers high."""
+def gold_marts(fact: DataFrame, dims: dict[str, DataFrame]) -> dict[str, Callable[[], DataFrame]]:
+    """Builders of the four marts from stored silver tables; RFM scores recent buyers high."""
     return {
-        "revenue_monthly": marts_plan.revenue_monthly(fact, dims["dim_date"]),
-        "product_revenue_performance": marts_plan.product_revenue_performance(
+        "revenue_monthly": lambda: marts_plan.revenue_monthly(fact, dims["dim_date"]),
+        "product_revenue_performance": lambda: marts_plan.product_revenue_performance(
             fact, dims["dim_product"]),
-        "revenue_country": marts_plan.revenue_country(fact, dims["dim_country"]),
-        "rfm_analysis": rfm_plan.rfm_analysis(fact, dims["dim_date"], dims["dim_customer"]),
+        "revenue_country": lambda: marts_plan.revenue_country(fact, dims["dim_country"]),
+        "rfm_analysis": lambda: rfm_plan.rfm_analysis(fact, dims["dim_date"], dims["dim_customer"]),
     }
 
 
 def gold_load(wh: Warehouse, catalog: Catalog | None = None,
-              versions: dict[str, int] | None = None) -> LoadResult:
+              versions: dict[str, int] | None = None, count: bool = True) -> LoadResult:
     """Replace the four marts from the stored silver tables."""
     versions = versions or {}
     read = {n: wh.read(n, versions.get(n), schema=schemas.TABLES[n].schema) for n in SILVER_TABLES}
     result = LoadResult()
-    for name, df in gold_marts(read["fact_transaction"], read).items():
-        _store(wh, name, df, result, catalog)
-    return result
+    marts = gold_marts(read["fact_transaction"], read)
+    run_concurrently({
+        name: (lambda name=name, build=build: _store(wh, name, build(), result, catalog, count))
+        for name, build in marts.items()
+    })
+    return LoadResult({n: result.counts[n] for n in marts if n in result.counts},
+                      {n: result.versions[n] for n in marts})
 
 
 def full_load(wh: Warehouse, raw_csv: DataFrame, load_ts: dt.datetime,
@@ -213,13 +235,17 @@ def monthly_incremental_load(wh: Warehouse, lines: DataFrame, deliveries: DataFr
     for month, load_ts in months:
         if month in done:
             continue
-        bronze = tagged.where(F.col("delivery_month") == F.lit(month)).select(
+        month_lines = tagged.where(F.col("delivery_month") == F.lit(month)).select(
             *schemas.LINE_FIELDS, "batch_id"
         )
+        landed = LoadResult()
+        bronze = _store(wh, "bronze", bronze_rows(month_lines, load_ts, "parquet"), landed,
+                        catalog, count=False)
         silver = silver_load(wh, bronze, load_ts, "always", catalog,
                              base_versions={n: versions[n] for n in schemas.DIMENSIONS
-                                            if n in versions})
-        gold = gold_load(wh, catalog, silver.versions)
+                                            if n in versions}, count=False)
+        gold = gold_load(wh, catalog, silver.versions, count=False)
+        versions.update(landed.versions)
         versions.update(silver.versions)
         versions.update(gold.versions)
         done.add(month)

@@ -159,6 +159,9 @@ class TableSpec:
     partition_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
     labels: dict[str, str] = field(default_factory=dict)
+    # Row count bounded by construction (countries, calendar dates, months, a top ten): written
+    # as one sorted file instead of range-partitioned.
+    bounded: bool = False
 
 
 # Catalog databases the three layers are published to.
@@ -183,11 +186,13 @@ TABLES: dict[str, TableSpec] = {
         ),
         TableSpec(
             "dim_country", "silver", DIM_COUNTRY, WAREHOUSE_DATABASE,
+            bounded=True,
             labels={"layer": "silver", "table_type": "dimension", "entity": "country"},
         ),
         TableSpec(
             "dim_date", "silver", DIM_DATE, WAREHOUSE_DATABASE,
             cluster_by=("year", "month"),
+            bounded=True,
             labels={"layer": "silver", "table_type": "dimension", "entity": "date"},
         ),
         TableSpec(
@@ -204,18 +209,21 @@ TABLES: dict[str, TableSpec] = {
         TableSpec(
             "revenue_monthly", "gold", REVENUE_MONTHLY, MART_DATABASE,
             cluster_by=("year", "month"),
+            bounded=True,
             labels={"layer": "gold", "table_type": "aggregate", "metric": "revenue",
                     "grain": "monthly"},
         ),
         TableSpec(
             "product_revenue_performance", "gold", PRODUCT_REVENUE_PERFORMANCE, MART_DATABASE,
             cluster_by=("stock_code",),
+            bounded=True,
             labels={"layer": "gold", "table_type": "aggregate", "metric": "revenue",
                     "grain": "product"},
         ),
         TableSpec(
             "revenue_country", "gold", REVENUE_COUNTRY, MART_DATABASE,
             cluster_by=("country_name",),
+            bounded=True,
             labels={"layer": "gold", "table_type": "aggregate", "metric": "revenue",
                     "grain": "country"},
         ),

@@ -13,15 +13,21 @@ log = logging.getLogger(__name__)
 
 def laid_out(df: DataFrame, partition_by: tuple[str, ...] | list[str] = (),
              cluster_by: tuple[str, ...] | list[str] = (),
-             spread_by: tuple[str, ...] | list[str] = ()) -> DataFrame:
+             spread_by: tuple[str, ...] | list[str] = (),
+             single_file: bool = False) -> DataFrame:
     """Arrange rows for a write: range-partition on the partition and clustering columns, then
     sort each task's rows by them.
 
     Range partitioning keeps each partition value in few tasks (few files per directory) while a
     hot value still spreads over several tasks through the clustering or ``spread_by`` columns.
     Sorted files carry tight min/max statistics, so readers skip row groups by those columns.
+    ``single_file`` is for tables whose size is bounded by construction: one shuffle into one
+    sorted file, without the sampling pass of range partitioning.
     """
     keys = [*partition_by, *cluster_by]
+    if single_file:
+        out = df.repartition(1)
+        return out.sortWithinPartitions(*keys) if keys else out
     range_keys = [*keys, *[c for c in spread_by if c not in keys]]
     if not range_keys:
         return df
@@ -37,9 +43,10 @@ def write_table(
     fmt: str = "parquet",
     spread_by: tuple[str, ...] | list[str] = (),
     options: dict[str, str] | None = None,
+    single_file: bool = False,
 ) -> None:
     """Write ``df`` to ``path`` with the given layout; ``mode`` is a Spark save mode."""
-    writer = laid_out(df, partition_by, cluster_by, spread_by).write.format(fmt).mode(mode)
+    writer = laid_out(df, partition_by, cluster_by, spread_by, single_file).write.format(fmt).mode(mode)
     if options:
         writer = writer.options(**options)
     if partition_by:
