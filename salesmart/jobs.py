@@ -29,20 +29,30 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def build_dimensions(lines: DataFrame, load_ts: dt.datetime = DEFAULT_LOAD_TS) -> dict[str, DataFrame]:
-    """First load of the four dimensions from the same lines."""
-    return {
-        "dim_customer": dims_plan.dim_customer(lines, load_ts),
-        "dim_product": dims_plan.dim_product(lines, load_ts),
-        "dim_country": dims_plan.dim_country(lines, load_ts),
-        "dim_date": dims_plan.dim_date(lines, load_ts),
-    }
-
-
-def star_schema(spark: SparkSession, data_dir: str, load_ts: dt.datetime = DEFAULT_LOAD_TS):
-    """Dimensions and fact rows (without row keys) built from the lines of ``data_dir``."""
+ALL_DIMENSIONS = ("dim_customer", "dim_product", "dim_country", "dim_date")
+_BUILDERS = {
+    "dim_customer": dims_plan.dim_customer,
+    "dim_product": dims_plan.dim_product,
+    "dim_country": dims_plan.dim_country,
+    "dim_date": dims_plan.dim_date,
+}
+
+
+def build_dimensions(lines: DataFrame, load_ts: dt.datetime = DEFAULT_LOAD_TS,
+                     names: tuple[str, ...] = ALL_DIMENSIONS) -> dict[str, DataFrame]:
+    """First load of the named dimensions from the same lines."""
+    return {name: _BUILDERS[name](lines, load_ts) for name in names}
+
+
+def star_schema(spark: SparkSession, data_dir: str, load_ts: dt.datetime = DEFAULT_LOAD_TS,
+                names: tuple[str, ...] = ALL_DIMENSIONS):
+    """Dimensions and fact rows (without row keys) built from the lines of ``data_dir``.
+
+    ``names`` limits the dimensions to those a job reads; the fact rows are the same rows with
+    only those keys attached.
+    """
     lines = read_input(spark, data_dir, "retail_lines")
-    dims = build_dimensions(lines, load_ts)
+    dims = build_dimensions(lines, load_ts, names)
     return dims, facts_plan.fact_rows(lines, dims)
 
 
@@ -85,43 +95,46 @@ def lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- marts ------------------------------------------------------------------------------------
 
+# RFM reads dates (recency) and customers (the id behind each key).
+RFM_DIMENSIONS = ("dim_customer", "dim_date")
+
 def revenue_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    dims, facts = star_schema(spark, data_dir)
+    dims, facts = star_schema(spark, data_dir, names=("dim_date",))
     return marts_plan.revenue_monthly(facts, dims["dim_date"])
 
 
 def product_revenue_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    dims, facts = star_schema(spark, data_dir)
+    dims, facts = star_schema(spark, data_dir, names=("dim_product",))
     return marts_plan.product_revenue_performance(facts, dims["dim_product"])
 
 
 def revenue_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    dims, facts = star_schema(spark, data_dir)
+    dims, facts = star_schema(spark, data_dir, names=("dim_country",))
     return marts_plan.revenue_country(facts, dims["dim_country"])
 
 
 def snapshot_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    dims, facts = star_schema(spark, data_dir)
+    dims, facts = star_schema(spark, data_dir, names=("dim_date",))
     return marts_plan.snapshot_date(facts, dims["dim_date"])
 
 
 def rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    dims, facts = star_schema(spark, data_dir)
+    dims, facts = star_schema(spark, data_dir, names=RFM_DIMENSIONS)
     return rfm_plan.rfm_metrics(facts, dims["dim_date"], dims["dim_customer"])
 
 
 def rfm_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    dims, facts = star_schema(spark, data_dir)
+    dims, facts = star_schema(spark, data_dir, names=RFM_DIMENSIONS)
     return rfm_plan.rfm_analysis(facts, dims["dim_date"], dims["dim_customer"], "recent_high")
 
 
 def rfm_analysis_recent_low(spark: SparkSession, data_dir: str) -> DataFrame:
-    dims, facts = star_schema(spark, data_dir)
+    dims, facts = star_schema(spark, data_dir, names=RFM_DIMENSIONS)
     return rfm_plan.rfm_analysis(facts, dims["dim_date"], dims["dim_customer"], "recent_low")
 
 
 def rfm_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    dims, facts = star_schema(spark, data_dir)
+    dims, facts = star_schema(spark, data_dir, names=RFM_DIMENSIONS)
     return rfm_plan.segment_summary(
         rfm_plan.rfm_segmented(facts, dims["dim_date"], dims["dim_customer"])
     )
@@ -244,11 +257,9 @@ def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _warehouse(spark, "publish_tables")
     result = pipeline.full_load(wh, read_input(spark, data_dir, "retail_csv"), DEFAULT_LOAD_TS)
     catalog = _catalog(wh)
-    rows = [
-        catalog.publish(name, wh.read(name, result.versions[name],
-                                      schema=schemas.TABLES[name].schema))
-        for name in pipeline.ALL_TABLES
-    ]
+    rows = [catalog.publish(name, wh.version_path(name, result.versions[name]),
+                            result.counts[name])
+            for name in pipeline.ALL_TABLES]
     return spark.createDataFrame(rows, "database_name string, table_name string, row_count bigint")
 
 
@@ -465,7 +476,7 @@ def fact_history_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def rfm_segment_from_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     from salesmart.functions.segments import segment_from_rule_table
 
-    dims, facts = star_schema(spark, data_dir)
+    dims, facts = star_schema(spark, data_dir, names=RFM_DIMENSIONS)
     scores = rfm_plan.rfm_scores(rfm_plan.rfm_metrics(facts, dims["dim_date"], dims["dim_customer"]))
     return segment_from_rule_table(
         scores.select("customer_id", "r_score", "f_score", "m_score"),
@@ -482,7 +493,7 @@ def rfm_segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_input(spark, data_dir, "retail_lines")
 
     def segments(subset: DataFrame) -> DataFrame:
-        dims = build_dimensions(subset)
+        dims = build_dimensions(subset, names=RFM_DIMENSIONS)
         facts = facts_plan.fact_rows(subset, dims)
         return rfm_plan.rfm_segmented(facts, dims["dim_date"], dims["dim_customer"]).select(
             "customer_id", "segment")

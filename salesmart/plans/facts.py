@@ -33,21 +33,30 @@ def _lookup(dim: DataFrame, natural_key: str, key: str, as_name: str | None = No
     return cur
 
 
+# How each dimension's surrogate key is looked up from a line: (natural key column of the
+# dimension, key column, line column it matches, bounded).
+LOOKUPS = {
+    "dim_customer": ("customer_id", "customer_key", "customer_id", False),
+    "dim_product": ("stock_code", "product_key", "stock_code", False),
+    "dim_country": ("country_name", "country_key", "country", True),
+    "dim_date": ("date", "date_key", "invoice_date_date", True),
+}
+
+
 def attach_keys(lines: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Left-join lines to the current rows of the four dimensions on their natural keys.
+    """Left-join lines to the current rows of the given dimensions on their natural keys.
 
     A line whose value is NULL or unmatched keeps a NULL key. Country and date dimensions are
-    bounded and always broadcast; customer and product lookups broadcast only below the size check.
+    bounded and always broadcast; customer and product lookups are left to Spark's size-based
+    choice between a broadcast and a skew-aware sort-merge join.
     """
-    with_day = lines.withColumn("invoice_date_date", invoice_day("invoice_date"))
-    out = join_dimension(with_day, _lookup(dims["dim_customer"], "customer_id", "customer_key"),
-                         "customer_id")
-    out = join_dimension(out, _lookup(dims["dim_product"], "stock_code", "product_key"),
-                         "stock_code")
-    out = join_dimension(out, _lookup(dims["dim_country"], "country_name", "country_key", "country"),
-                         "country", bounded=True)
-    out = join_dimension(out, _lookup(dims["dim_date"], "date", "date_key", "invoice_date_date"),
-                         "invoice_date_date", bounded=True)
+    out = lines.withColumn("invoice_date_date", invoice_day("invoice_date"))
+    for name in LOOKUPS:
+        if name not in dims:
+            continue
+        natural, key, line_col, bounded = LOOKUPS[name]
+        out = join_dimension(out, _lookup(dims[name], natural, key, line_col), line_col,
+                             bounded=bounded)
     return out
 
 
@@ -55,13 +64,16 @@ def fact_rows(lines: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Non-cancelled lines (NULL invoices dropped, repeats kept) with keys and revenue.
 
     This is the fact without its row key; marts read it so that they do not pay for numbering.
+    Only the keys of the dimensions passed are attached, so a mart that groups by one dimension
+    looks up only that one; its rows are the same fact rows either way.
     """
     sales = lines.where(is_sale("invoice")).select(
         "invoice", "stock_code", "quantity", "invoice_date", "price", "customer_id", "country"
     )
     keyed = attach_keys(sales, dims)
+    keys = [LOOKUPS[n][1] for n in LOOKUPS if n in dims]
     return keyed.select(
-        *FACT_COLUMNS[:4], "invoice", "quantity", "price",
+        *keys, "invoice", "quantity", "price",
         line_revenue("quantity", "price").alias("revenue"), "invoice_date_date",
     )
 

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart import schemas
@@ -24,7 +24,7 @@ from salesmart.plans import facts as facts_plan
 from salesmart.plans import marts as marts_plan
 from salesmart.plans import rfm as rfm_plan
 from salesmart.sources.csv import scan_lines
-from salesmart.sources.sinks import conform_schema, publish_table
+from salesmart.sources.sinks import conform_schema, publish_location, publish_table
 from salesmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -42,7 +42,22 @@ class Catalog:
     database_root: str | None = None
     fmt: str = "parquet"
 
-    def publish(self, name: str, df: DataFrame) -> tuple[str, str, int]:
+    def publish(self, name: str, path: str, rows: int | None = None) -> tuple[str, str, int]:
+        """Point the catalog table of layer table ``name`` at its committed version ``path``;
+        return (database, table, rows). ``rows`` is the count taken when the version was
+        written; without it the published table is counted."""
+        spec = schemas.TABLES[name]
+        location = f"{self.database_root}/{spec.database}.db" if self.database_root else None
+        publish_location(
+            self.spark, path, spec.schema, spec.database, name, labels=spec.labels,
+            fmt=self.fmt, database_location=location,
+        )
+        if rows is None:
+            rows = self.spark.table(f"{spec.database}.{name}").count()
+        return spec.database, name, rows
+
+    def publish_frame(self, name: str, df: DataFrame) -> tuple[str, str, int]:
+        """Copy a DataFrame into the catalog table of layer table ``name`` (truncate and load)."""
         spec = schemas.TABLES[name]
         location = f"{self.database_root}/{spec.database}.db" if self.database_root else None
         rows = publish_table(
@@ -73,14 +88,17 @@ def _store(wh: Warehouse, name: str, df: DataFrame, result: LoadResult,
            catalog: Catalog | None, count: bool = True) -> DataFrame:
     spec = schemas.TABLES[name]
     spread = ("invoice",) if name == "bronze" else ()
-    version = wh.write(name, conform_schema(df, spec.schema), spec.partition_by, spec.cluster_by,
+    rows = Observation(f"rows_{name}")
+    counted = conform_schema(df, spec.schema).observe(rows, F.count(F.lit(1)).alias("rows"))
+    version = wh.write(name, counted, spec.partition_by, spec.cluster_by,
                        spread_by=spread, single_file=spec.bounded)
     stored = wh.read(name, version, schema=spec.schema)
     result.versions[name] = version
     if count:
-        result.counts[name] = stored.count()
+        # Rows counted while the table was written, without reading it again.
+        result.counts[name] = int(rows.get["rows"])
     if catalog is not None:
-        catalog.publish(name, stored)
+        catalog.publish(name, wh.version_path(name, version), result.counts.get(name))
     return stored
 
 

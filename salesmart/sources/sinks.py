@@ -119,3 +119,37 @@ def publish_table(
     except Exception:
         log.exception("publishing %s failed", name)
         raise
+
+
+def publish_location(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    database: str,
+    table: str,
+    labels: dict[str, str] | None = None,
+    fmt: str = "parquet",
+    database_location: str | None = None,
+) -> None:
+    """Publish already-written files at ``path`` as the catalog table ``database.table``.
+
+    The table is (re)defined as an external table over ``path`` with the declared schema, so a
+    reload moves no data: the previous definition is dropped (its files are left alone) and the
+    new one points at the new committed version. Partition columns are discovered from the
+    ``column=value`` directories at read time, so filters on them still prune directories and no
+    partition list has to be registered. Labels become ``label.``-prefixed table properties. A
+    failure is logged and raised.
+    """
+    name = f"{database}.{table}"
+    try:
+        location = f" LOCATION '{database_location}'" if database_location else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{location}")
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING {fmt} LOCATION '{path}'")
+        if labels:
+            props = ", ".join(f"'label.{k}' = '{v}'" for k, v in sorted(labels.items()))
+            spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({props})")
+    except Exception:
+        log.exception("publishing %s failed", name)
+        raise
