@@ -89,9 +89,8 @@ def _store(wh: Warehouse, name: str, df: DataFrame, result: LoadResult,
     spec = schemas.TABLES[name]
     spread = ("invoice",) if name == "bronze" else ()
     rows = Observation(f"rows_{name}")
-    counted = conform_schema(df, spec.schema).observe(rows, F.count(F.lit(1)).alias("rows"))
-    version = wh.write(name, counted, spec.partition_by, spec.cluster_by,
-                       spread_by=spread, single_file=spec.bounded)
+    version = wh.write(name, conform_schema(df, spec.schema), spec.partition_by, spec.cluster_by,
+                       spread_by=spread, single_file=spec.bounded, row_count=rows)
     stored = wh.read(name, version, schema=spec.schema)
     result.versions[name] = version
     if count:
@@ -128,14 +127,17 @@ def bronze_load(wh: Warehouse, raw_csv: DataFrame, load_ts: dt.datetime,
 # -- silver -----------------------------------------------------------------------------------
 
 def load_dimension(wh: Warehouse, name: str, bronze: DataFrame, load_ts: dt.datetime,
-                   mode: str = "always", base_version: int | None = None) -> DataFrame:
-    """New state of one dimension: a first load if the warehouse has none, else an SCD2 merge.
+                   mode: str = "always", base_version: int | None = None,
+                   use_latest: bool = True) -> DataFrame:
+    """New state of one dimension: a first load if there is no stored state, else an SCD2 merge.
 
-    ``base_version`` selects the stored version to merge into (the latest by default).
+    ``base_version`` selects the stored version to merge into. Without one, the latest committed
+    version is used if ``use_latest``; otherwise the load starts from an empty dimension (a
+    resumed load whose log records no earlier state must not pick up a half-finished run).
     """
     spec = dims_plan.SPECS[name]
     staged = dims_plan.STAGERS[name](bronze)
-    has_target = base_version is not None or wh.exists(name)
+    has_target = base_version is not None or (use_latest and wh.exists(name))
     if not has_target:
         return dims_plan.build_dimension(staged, spec, load_ts)
     target = wh.read(name, base_version, schema=schemas.TABLES[name].schema)
@@ -156,13 +158,18 @@ def run_concurrently(tasks: dict[str, Callable[[], DataFrame]]) -> dict[str, Dat
 def silver_load(wh: Warehouse, bronze: DataFrame, load_ts: dt.datetime, mode: str = "always",
                 catalog: Catalog | None = None,
                 base_versions: dict[str, int] | None = None, count: bool = True) -> LoadResult:
-    """Version the four dimensions, then replace the fact with keys from their current rows."""
+    """Version the four dimensions, then replace the fact with keys from their current rows.
+
+    With ``base_versions`` the dimensions merge into exactly those stored versions, and a
+    dimension missing from it starts empty; without it they merge into the latest versions.
+    """
     result = LoadResult()
 
     def dimension(name: str) -> Callable[[], DataFrame]:
         def build() -> DataFrame:
             base = (base_versions or {}).get(name)
-            new_state = load_dimension(wh, name, bronze, load_ts, mode, base)
+            new_state = load_dimension(wh, name, bronze, load_ts, mode, base,
+                                       use_latest=base_versions is None)
             return _store(wh, name, new_state, result, catalog, count)
         return build
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,9 +44,18 @@ def write_table(
     spread_by: tuple[str, ...] | list[str] = (),
     options: dict[str, str] | None = None,
     single_file: bool = False,
+    row_count: Observation | None = None,
 ) -> None:
-    """Write ``df`` to ``path`` with the given layout; ``mode`` is a Spark save mode."""
-    writer = laid_out(df, partition_by, cluster_by, spread_by, single_file).write.format(fmt).mode(mode)
+    """Write ``df`` to ``path`` with the given layout; ``mode`` is a Spark save mode.
+
+    With ``row_count``, the rows written are counted into that observation (metric ``rows``) in
+    the write itself. The count sits after the layout's shuffle, so the sampling pass of range
+    partitioning is not counted.
+    """
+    arranged = laid_out(df, partition_by, cluster_by, spread_by, single_file)
+    if row_count is not None:
+        arranged = arranged.observe(row_count, F.count(F.lit(1)).alias("rows"))
+    writer = arranged.write.format(fmt).mode(mode)
     if options:
         writer = writer.options(**options)
     if partition_by:

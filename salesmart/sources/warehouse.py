@@ -64,8 +64,10 @@ class Warehouse:
         return f"{self.table_path(name)}/version-{version:08d}"
 
     def write(self, name: str, df: DataFrame, partition_by=(), cluster_by=(), spread_by=(),
-              fmt: str = "parquet", single_file: bool = False) -> int:
-        """Write ``df`` as the next version of ``name`` and return that version number."""
+              fmt: str = "parquet", single_file: bool = False, row_count=None) -> int:
+        """Write ``df`` as the next version of ``name`` and return that version number.
+
+        ``row_count`` (an ``Observation``) receives the number of rows written."""
         tried = self._versions(name, committed=False)
         version = (tried[-1] if tried else 0) + 1
         target = self.version_path(name, version)
@@ -74,7 +76,7 @@ class Warehouse:
             self.on_write("start", name)
         write_table(df, target, partition_by, cluster_by,
                     mode="overwrite" if self.on_write else "errorifexists", fmt=fmt,
-                    spread_by=spread_by, single_file=single_file)
+                    spread_by=spread_by, single_file=single_file, row_count=row_count)
         if self.on_write:
             self.on_write("done", name)
         return version
