@@ -257,30 +257,46 @@ def monthly_incremental_load(wh: Warehouse, lines: DataFrame, deliveries: DataFr
         .orderBy("delivery_month").collect()
     ]
     done, versions = _read_log(wh)
-    for month, load_ts in months:
-        if month in done:
-            continue
-        month_lines = tagged.where(F.col("delivery_month") == F.lit(month)).select(
-            *schemas.LINE_FIELDS, "batch_id"
-        )
-        landed = LoadResult()
-        bronze = _store(wh, "bronze", bronze_rows(month_lines, load_ts, "parquet"), landed,
-                        catalog, count=False)
-        silver = silver_load(wh, bronze, load_ts, "always", catalog,
-                             base_versions={n: versions[n] for n in schemas.DIMENSIONS
-                                            if n in versions}, count=False)
-        gold = gold_load(wh, catalog, silver.versions, count=False)
-        versions.update(landed.versions)
-        versions.update(silver.versions)
-        versions.update(gold.versions)
-        done.add(month)
-        _write_log(wh, done, versions)
+    dims = {n: versions[n] for n in schemas.DIMENSIONS if n in versions}
+    # The marts of a month do not feed the next month, so they are built while the next month's
+    # silver load runs; a month is logged (and so complete) only once its marts are stored, and
+    # months are logged in order.
+    with ThreadPoolExecutor(max_workers=1) as marts_pool:
+        pending = None
+        for month, load_ts in months:
+            if month in done:
+                continue
+            month_lines = tagged.where(F.col("delivery_month") == F.lit(month)).select(
+                *schemas.LINE_FIELDS, "batch_id"
+            )
+            landed = LoadResult()
+            bronze = _store(wh, "bronze", bronze_rows(month_lines, load_ts, "parquet"), landed,
+                            catalog, count=False)
+            silver = silver_load(wh, bronze, load_ts, "always", catalog, base_versions=dims,
+                                 count=False)
+            dims = {n: silver.versions[n] for n in schemas.DIMENSIONS}
+            if pending is not None:
+                _finish_month(wh, done, versions, *pending)
+            gold = marts_pool.submit(gold_load, wh, catalog, silver.versions, False)
+            pending = (month, {**landed.versions, **silver.versions}, gold)
+        if pending is not None:
+            _finish_month(wh, done, versions, *pending)
     dims_version = versions.get("dim_customer")
     if dims_version is None:
         return wh.spark.createDataFrame([], schemas.DIM_CUSTOMER)
     return wh.read("dim_customer", dims_version, schema=schemas.DIM_CUSTOMER)
 
 
+def _finish_month(wh: Warehouse, done: set, versions: dict[str, int], month,
+                  month_versions: dict[str, int], gold) -> None:
+    """Wait for a month's marts, then log the month with every table version it produced."""
+    marts = gold.result()
+    versions.update(month_versions)
+    versions.update(marts.versions)
+    done.add(month)
+    _write_log(wh, done, versions)
+
+
 def _read_log(wh: Warehouse) -> tuple[set, dict[str, int]]:
     if not wh.exists(LOAD_LOG):
         return set(), {}
