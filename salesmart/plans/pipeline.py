@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -88,7 +89,7 @@ def _store(wh: Warehouse, name: str, df: DataFrame, result: LoadResult,
            catalog: Catalog | None, count: bool = True) -> DataFrame:
     spec = schemas.TABLES[name]
     spread = ("invoice",) if name == "bronze" else ()
-    rows = Observation(f"rows_{name}")
+    rows = Observation(f"rows_{name}_{uuid.uuid4().hex}")
     version = wh.write(name, conform_schema(df, spec.schema), spec.partition_by, spec.cluster_by,
                        spread_by=spread, single_file=spec.bounded, row_count=rows)
     stored = wh.read(name, version, schema=spec.schema)
