@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm.decontamination import benchmark_overlap, items_digest
 from salesmart.llm.near_duplicates import near_duplicates
 from salesmart.llm.repeated_passages import remove_repeated_passages
+from salesmart.llm.token_store import read_tokens, write_tokens
+from salesmart.llm.warc import read_warc, write_warc
+from salesmart.session import new_work_path
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -32,3 +37,17 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     cut = remove_repeated_passages(spark, _table(spark, folder, "documents"), keep_text=False)
     return cut.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"),
                       "kept_sha256")
+
+
+def token_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents as read back from succinct token shards, with a checksum of their token ids."""
+    manifest = write_tokens(spark, _table(spark, folder, "documents"), new_work_path(spark, "tokens"),
+                            os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=2)
+    return read_tokens(manifest).drop("path")
+
+
+def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages as read back from WARC archives, where equal payloads are stored once."""
+    archives = write_warc(spark, _table(spark, folder, "pages"), new_work_path(spark, "warc"))
+    return read_warc(archives, with_payload=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

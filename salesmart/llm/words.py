@@ -116,8 +116,9 @@ def text_chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[in
         row = end
 
 
-def words(column: pa.Array, word_bytes: np.ndarray, limit: int = CHUNK_BYTES) -> Iterator[Words]:
-    """The words of a text column, lower-cased in ASCII, in runs of consecutive texts."""
+def words(column: pa.Array, word_bytes: np.ndarray, limit: int = CHUNK_BYTES,
+          lower: bool = True) -> Iterator[Words]:
+    """The words of a text column, in runs of consecutive texts; ``lower`` ignores ASCII case."""
     for row, data, bounds in text_chunks(column, limit):
         n = len(data)
         inside = word_bytes[data]
@@ -131,6 +132,6 @@ def words(column: pa.Array, word_bytes: np.ndarray, limit: int = CHUNK_BYTES) ->
         size = 1 << max(21, int(n).bit_length())
         powers, inverses = _powers(size)
         total = np.zeros(n + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_CODES[_LOWER[data]] * powers[:n], out=total[1:])
+        np.cumsum(_BYTE_CODES[_LOWER[data] if lower else data] * powers[:n], out=total[1:])
         hashes = mix((total[ends] - total[starts]) * inverses[starts] + (ends - starts).astype(np.uint64))
         yield Words(row, data, bounds, starts, ends, hashes, np.searchsorted(starts, bounds))
