@@ -8,12 +8,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm.decontamination import benchmark_overlap, items_digest
+from salesmart.llm.embedding_duplicates import embedding_duplicates
+from salesmart.llm.mixing import mix_to_targets, text_form
 from salesmart.llm.near_duplicates import near_duplicates
+from salesmart.llm.quality_model import filter_by_perplexity
 from salesmart.llm.repeated_passages import remove_repeated_passages
 from salesmart.llm.token_store import read_tokens, write_tokens
+from salesmart.llm.toxicity import learn_grammar, score_toxicity
+from salesmart.llm.url_reputation import judge_urls, noisy_page
 from salesmart.llm.warc import read_warc, write_warc
 from salesmart.session import new_work_path
 
+# Shares of all tokens that a training mix should have; sources and forms not named share the rest.
+MIX = {
+    "source": {"src0": 0.05},
+    "lang": {"en": 0.58, "de": 0.15, "fr": 0.15, "es": 0.12},
+    "topic": {"prose": 0.9},
+}
+# Url rules as verdict, host and path.
+URL_RULES = [
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+]
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -51,3 +71,35 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     archives = write_warc(spark, _table(spark, folder, "pages"), new_work_path(spark, "warc"))
     return read_warc(archives, with_payload=False).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with the probability that gives sources, languages and text forms their shares."""
+    documents = _table(spark, folder, "documents")
+    return mix_to_targets(spark, documents.withColumn("topic", text_form(F.col("text"))), MIX)
+
+
+def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings of one label grouped by a cosine of 0.98 or more."""
+    return embedding_duplicates(spark, _table(spark, folder, "embeddings"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; a third of all documents is held out from learning."""
+    documents = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labelled = documents.join(_table(spark, folder, "labels").select("doc_id", "toxic"), "doc_id").where(~held_out)
+    scored = score_toxicity(documents, learn_grammar(spark, labelled.select("text", "toxic")))
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page allowed or blocked, by rules and by the reputation of its host."""
+    return judge_urls(spark, _table(spark, folder, "pages"), noisy_page(F.col("html")), URL_RULES).drop("low")
+
+
+def perplexity_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents kept or dropped by their perplexity under a model of documents labelled good."""
+    trusted = _table(spark, folder, "labels").where("quality = 1")
+    return filter_by_perplexity(spark, _table(spark, folder, "documents"), trusted)
