@@ -81,7 +81,7 @@ def learn_grammar(spark: SparkSession, labelled: DataFrame, least_share: float =
 
     A feature is a word or stem found in at least ``least_share`` of the toxic documents, after many
     different words (so that a passage copied into many documents teaches nothing), and in toxic
-    documents far more often than chance allows. Its weight is the share of toxic documents among
+    documents far more often than chance allows, and in next to no others. Its weight is the share of toxic documents among
     those that hold it. Rows with a null label or text are left out; without toxic rows there are no
     insults, and only threats count.
     """
@@ -101,10 +101,10 @@ def learn_grammar(spark: SparkSession, labelled: DataFrame, least_share: float =
     counted = space.write(rows.mapInArrow(_count(candidates), schema).groupBy("feature").agg(*sums), "counted")
     base = totals[1] / (totals[1] + totals.get(0, 0) + 1)
     insults = {}
-    for r in counted.where("toxic > 3 * clean").collect():
+    for r in counted.where("toxic > 30 * clean").collect():
         share = (r["toxic"] + 0.5) / (r["toxic"] + r["clean"] + 1)
         surprise = r["toxic"] * math.log(share / base) + r["clean"] * math.log((1 - share) / (1 - base))
-        if share > 0.8 and surprise > math.log(len(candidates)) + 2:
+        if surprise > math.log(len(candidates)) + 2:
             insults[r["feature"]] = min(share, 0.97)
     space.drop("common", "counted")
     return Grammar(insults)
