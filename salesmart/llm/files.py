@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyarrow import fs
+from pyspark.sql import DataFrame
 
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
@@ -22,3 +23,8 @@ def read(path: str):
     """Open a file for reading from its start."""
     system, name = _locate(path)
     return system.open_input_stream(name, compression=None, buffer_size=1 << 20)
+
+
+def one_file_per_task(listed: DataFrame, most_tasks: int = 20_000) -> DataFrame:
+    """Spread a list of files so that each task reads one, or a few where there are very many."""
+    return listed.repartition(max(1, min(listed.count(), most_tasks)))

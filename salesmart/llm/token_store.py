@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm import files
+from salesmart.llm.files import one_file_per_task
 from salesmart.llm.wavelet import WaveletMatrix
 from salesmart.llm.words import NOT_SPACE, words
 from salesmart.llm.workspace import Workspace
@@ -189,6 +190,5 @@ def write_tokens(spark: SparkSession, documents: DataFrame, folder: str, tokeniz
 def read_tokens(manifest: DataFrame) -> DataFrame:
     """Read shard files back: ``doc_id``, ``start`` (tokens before it in the whole store),
     ``n_tokens``, ``ids_crc32`` (of the ids as little-endian 32-bit integers) and ``path``."""
-    shards = manifest.select("path", "start")
-    return shards.repartition(F.col("path")).mapInArrow(
+    return one_file_per_task(manifest.select("path", "start")).mapInArrow(
         _read, "doc_id long, start long, n_tokens long, ids_crc32 long, path string")

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm import files
+from salesmart.llm.files import one_file_per_task
 from salesmart.llm.workspace import Workspace
 
 ARCHIVE_BYTES = 256 << 20
@@ -161,4 +162,4 @@ def write_warc(spark: SparkSession, pages: DataFrame, folder: str, revisit_bytes
 
 def read_warc(archives: DataFrame, with_payload: bool = True) -> DataFrame:
     """Read archives by their ``path``: one row per record, with the payload of responses if asked for."""
-    return archives.select("path").repartition(F.col("path")).mapInArrow(_read(with_payload), _RECORDS)
+    return one_file_per_task(archives.select("path")).mapInArrow(_read(with_payload), _RECORDS)
