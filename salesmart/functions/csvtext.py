@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from salesmart.schemas import LINE_FIELDS, PRICE_TYPE
 
-# One field per match, on the line with a comma put in front: a comma, then either a double-quoted
-# field (quotes inside doubled) or a run of non-comma characters. Every match starts with its own
+# One field per match, on the line with a comma put in front: a comma, then any run of quoted parts
+# and text without commas; a quote that is never closed is text. Every match starts with its own
 # comma, so empty fields are never skipped. Possessive quantifiers keep long quoted descriptions
 # linear.
-FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
+FIELD_PATTERN = r',((?:"[^"]*+"|[^,"]++)*+(?:"[^,]*+)?+)'
+# A field that its quotes enclose whole, with the quotes inside doubled.
+QUOTED_PATTERN = r'^"[^"]*+(?:""[^"]*+)*+"$'
 
 # Strict field formats.
 QUANTITY_PATTERN = r"^[+-]?[0-9]+$"
@@ -43,8 +45,9 @@ def split_fields(line: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """Remove enclosing double quotes and undouble inner quotes; unquoted text is unchanged."""
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+    """Remove double quotes that enclose the whole field and undouble those inside; a field with
+    text around its quotes is unchanged."""
+    quoted = field.rlike(QUOTED_PATTERN)
     body = F.substring(field, F.lit(2), F.length(field) - 2)
     return F.when(quoted, F.regexp_replace(body, '""', '"')).otherwise(field)
 

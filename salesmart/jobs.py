@@ -74,9 +74,18 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return dims_plan.dim_date(read_input(spark, data_dir, "retail_lines"), DEFAULT_LOAD_TS)
 
 
+def _stored(spark: SparkSession, name: str, df: DataFrame, **layout) -> DataFrame:
+    """Replace the layer table ``name`` in a fresh warehouse and return its stored rows."""
+    spec = schemas.TABLES[name]
+    wh = _warehouse(spark, name)
+    version = wh.write(name, df, spec.partition_by, spec.cluster_by, single_file=spec.bounded, **layout)
+    return wh.read(name, version, schema=df.schema)
+
+
 def fact_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the fact, write it partitioned by invoice day and return the stored rows."""
     _, facts = star_schema(spark, data_dir)
-    return facts_plan.with_transaction_key(facts)
+    return _stored(spark, "fact_transaction", facts_plan.with_transaction_key(facts))
 
 
 def join_star(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +109,8 @@ RFM_DIMENSIONS = ("dim_customer", "dim_date")
 
 def revenue_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     dims, facts = star_schema(spark, data_dir, names=("dim_date",))
-    return marts_plan.revenue_monthly(facts, dims["dim_date"])
+    mart = _stored(spark, "revenue_monthly", marts_plan.revenue_monthly(facts, dims["dim_date"]))
+    return mart.orderBy(F.col("year").desc_nulls_last(), F.col("month").desc_nulls_last())
 
 
 def product_revenue_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +135,8 @@ def rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     dims, facts = star_schema(spark, data_dir, names=RFM_DIMENSIONS)
-    return rfm_plan.rfm_analysis(facts, dims["dim_date"], dims["dim_customer"], "recent_high")
+    return _stored(spark, "rfm_analysis", rfm_plan.rfm_analysis(
+        facts, dims["dim_date"], dims["dim_customer"], "recent_high"))
 
 
 def rfm_analysis_recent_low(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,12 +201,7 @@ def write_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the fact partitioned by day and clustered by its keys; read it back."""
-    _, facts = star_schema(spark, data_dir)
-    fact = facts_plan.with_transaction_key(facts)
-    spec = schemas.TABLES["fact_transaction"]
-    wh = _warehouse(spark, "write_clustered")
-    version = wh.write(spec.name, fact, spec.partition_by, spec.cluster_by)
-    return wh.read(spec.name, version, schema=spec.schema)
+    return fact_transaction(spark, data_dir)
 
 
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -326,7 +332,8 @@ def _scd2(spark, data_dir, target_name, spec, mode):
 
 
 def scd2_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _scd2(spark, data_dir, "customer_versions", dims_plan.CUSTOMER, "always")
+    merged = _scd2(spark, data_dir, "customer_versions", dims_plan.CUSTOMER, "always")
+    return _stored(spark, "dim_customer", merged, spread_by=("customer_id",))
 
 
 def scd2_upsert_on_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -520,7 +527,27 @@ def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     from salesmart.plans import baskets
-    return baskets.association_rules(baskets.frequent_itemsets(_lines(spark, data_dir), 0.01), 0.1)
+    # Rules use the sets three times, so the sets are mined once and stored.
+    wh = _warehouse(spark, "association_rules")
+    wh.write("itemsets", baskets.frequent_itemsets(_lines(spark, data_dir), 0.01))
+    return baskets.association_rules(wh.read("itemsets"), 0.1)
+
+
+def basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.plans import baskets
+    return baskets.basket_size_distribution(_lines(spark, data_dir))
+
+
+def product_description_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.plans import history
+    return history.product_description_history(
+        _lines(spark, data_dir), read_input(spark, data_dir, "product_versions"))
+
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.plans import quality
+    return quality.quarantine_summary(
+        read_input(spark, data_dir, "retail_csv"), read_input(spark, data_dir, "deliveries"))
 
 
 def approx_distinct_customers_monthly(spark: SparkSession, data_dir: str) -> DataFrame:

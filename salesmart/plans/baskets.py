@@ -13,7 +13,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.money import is_sale
+from salesmart.functions.money import is_sale, line_revenue
 from salesmart.operators.broadcast import join_dimension
 
 
@@ -73,7 +73,8 @@ def frequent_itemsets(lines: DataFrame, min_support: float = 0.01) -> DataFrame:
     threshold = max(1, math.ceil(min_support * total - 1e-9))
     model = FPGrowth(itemsCol="items", minSupport=min((threshold - 0.5) / non_empty, 1.0),
                      minConfidence=1.0).fit(baskets)
-    return model.freqItemsets.select(
+    # The model takes a support of 1 at most, which is too low where few baskets hold any code.
+    return model.freqItemsets.where(F.col("freq") >= threshold).select(
         F.array_sort("items").alias("items"),
         F.col("freq").cast("long").alias("baskets"),
         (F.col("freq") / F.lit(total)).cast("double").alias("support"),
@@ -106,6 +107,43 @@ def association_rules(itemsets: DataFrame, min_confidence: float = 0.1) -> DataF
     ).where(F.col("confidence") >= min_confidence)
 
 
+# Lower ends of the value bands of invoices.
+VALUE_BANDS = (0, 100, 200, 500, 1000, 2000, 5000, 10000)
+
+
+def basket_size_distribution(lines: DataFrame) -> DataFrame:
+    """Invoices per month, number of distinct products and value band, with their share of the month.
+
+    An invoice belongs to the month of its earliest line. Cancelled invoices are left out."""
+    band = F.lit(None).cast("int")
+    for start in VALUE_BANDS:
+        band = F.when(F.col("_value") >= start, start).otherwise(band)
+    invoices = lines.where(is_sale("invoice")).groupBy("invoice").agg(
+        F.to_date(F.date_trunc("month", F.min("invoice_date"))).alias("month"),
+        F.count_distinct("stock_code").alias("products"), F.sum(line_revenue()).alias("_value"))
+    counts = invoices.groupBy("month", "products", band.alias("value_from")).agg(
+        F.count("*").alias("invoices"))
+    months = counts.groupBy(F.col("month").alias("_month")).agg(F.sum("invoices").alias("_all"))
+    return counts.join(months, F.col("month").eqNullSafe(F.col("_month"))).select(
+        "month", "products", "value_from", "invoices", (F.col("invoices") / F.col("_all")).alias("share"))
+
+
+BASKET_SIZE_DISTRIBUTION_SQL = """
+WITH i AS (
+  SELECT invoice, CAST(date_trunc('month', min(invoice_date)) AS DATE) AS month,
+         count(DISTINCT stock_code) AS products, sum(quantity * price) AS v
+  FROM retail_lines WHERE invoice IS NOT NULL AND NOT starts_with(invoice, 'C') GROUP BY invoice
+), b AS (
+  SELECT month, products, CASE WHEN v >= 10000 THEN 10000 WHEN v >= 5000 THEN 5000 WHEN v >= 2000 THEN 2000
+    WHEN v >= 1000 THEN 1000 WHEN v >= 500 THEN 500 WHEN v >= 200 THEN 200 WHEN v >= 100 THEN 100
+    WHEN v >= 0 THEN 0 END AS value_from
+  FROM i
+), g AS (
+  SELECT month, products, value_from, count(*) AS invoices FROM b GROUP BY month, products, value_from
+)
+SELECT *, invoices / sum(invoices) OVER (PARTITION BY month) AS share FROM g
+"""
+
 # Reference SQL (DuckDB) of the pair counts, written independently.
 PRODUCT_PAIRS_SQL = """
 WITH b AS (

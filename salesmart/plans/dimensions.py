@@ -22,8 +22,8 @@ from salesmart.operators.numbering import number_rows, small_row_number
 class DimensionSpec:
     """How a dimension is keyed: surrogate key column, natural key and versioned attributes.
 
-    ``bounded`` marks dimensions whose member count cannot grow with the data volume (country
-    spellings, dates of a fixed span), which may be numbered in one task and always broadcast.
+    ``bounded`` marks dimensions whose member count cannot grow with the data volume (dates of a
+    fixed span), which may be numbered in one task and always broadcast.
     """
 
     name: str
@@ -39,7 +39,7 @@ class DimensionSpec:
 
 CUSTOMER = DimensionSpec("dim_customer", "customer_key", "customer_id", ("country_name",))
 PRODUCT = DimensionSpec("dim_product", "product_key", "stock_code", ("description",))
-COUNTRY = DimensionSpec("dim_country", "country_key", "country_name", (), bounded=True)
+COUNTRY = DimensionSpec("dim_country", "country_key", "country_name", ())
 DATE = DimensionSpec(
     "dim_date", "date_key", "date",
     ("year", "month", "day", "day_of_week", "week_of_year", "quarter"),

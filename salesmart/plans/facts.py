@@ -38,7 +38,7 @@ def _lookup(dim: DataFrame, natural_key: str, key: str, as_name: str | None = No
 LOOKUPS = {
     "dim_customer": ("customer_id", "customer_key", "customer_id", False),
     "dim_product": ("stock_code", "product_key", "stock_code", False),
-    "dim_country": ("country_name", "country_key", "country", True),
+    "dim_country": ("country_name", "country_key", "country", False),
     "dim_date": ("date", "date_key", "invoice_date_date", True),
 }
 
@@ -46,9 +46,9 @@ LOOKUPS = {
 def attach_keys(lines: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Left-join lines to the current rows of the given dimensions on their natural keys.
 
-    A line whose value is NULL or unmatched keeps a NULL key. Country and date dimensions are
-    bounded and always broadcast; customer and product lookups are left to Spark's size-based
-    choice between a broadcast and a skew-aware sort-merge join.
+    A line whose value is NULL or unmatched keeps a NULL key. The date dimension is
+    bounded and always broadcast; the other lookups are left to Spark's size-based choice between
+    a broadcast and a skew-aware sort-merge join.
     """
     out = lines.withColumn("invoice_date_date", invoice_day("invoice_date"))
     for name in LOOKUPS:

@@ -139,3 +139,28 @@ SELECT l.invoice, l.stock_code, l.invoice_date, l.customer_id, l.batch_id,
    ORDER BY v.start_date DESC, v.customer_key DESC LIMIT 1) AS version_country
 FROM retail_lines l
 """
+
+
+def product_description_history(lines: DataFrame, versions: DataFrame) -> DataFrame:
+    """Every description that each stock code carried in the lines, with its first and last invoice
+    time and the number of stored product versions that hold it. A missing one counts as Unknown."""
+    text = F.coalesce("description", F.lit("Unknown"))
+    carried = lines.where("stock_code is not null").groupBy("stock_code", text.alias("description")).agg(
+        F.min("invoice_date").alias("first_at"), F.max("invoice_date").alias("last_at"),
+        F.count("*").alias("lines"))
+    stored = versions.groupBy("stock_code", text.alias("description")).agg(F.count("*").alias("_stored"))
+    return carried.join(stored, ["stock_code", "description"], "left").select(
+        *carried.columns, F.coalesce("_stored", F.lit(0)).cast("long").alias("stored_versions"))
+
+
+PRODUCT_DESCRIPTION_HISTORY_SQL = """
+WITH l AS (
+  SELECT stock_code, coalesce(description, 'Unknown') AS description, invoice_date
+  FROM retail_lines WHERE stock_code IS NOT NULL
+), v AS (
+  SELECT stock_code, coalesce(description, 'Unknown') AS description, count(*) AS n FROM product_versions GROUP BY 1, 2
+)
+SELECT l.stock_code, l.description, min(invoice_date) AS first_at, max(invoice_date) AS last_at,
+       count(*) AS lines, coalesce(any_value(v.n), 0) AS stored_versions
+FROM l LEFT JOIN v ON l.stock_code = v.stock_code AND l.description = v.description GROUP BY 1, 2
+"""

@@ -43,7 +43,7 @@ def product_revenue_performance(fact: DataFrame, dim_product: DataFrame, k: int
 
 def revenue_country(fact: DataFrame, dim_country: DataFrame) -> DataFrame:
     """Revenue per country of the line as written, largest first."""
-    totals = _revenue_by(fact, "country_key", dim_country, ["country_name"], bounded=True)
+    totals = _revenue_by(fact, "country_key", dim_country, ["country_name"], bounded=False)
     return totals.orderBy(F.col("_total").desc_nulls_last()).select(
         "country_name", round_money("_total").alias("total_revenue")
     )

@@ -88,7 +88,8 @@ class LoadResult:
 def _store(wh: Warehouse, name: str, df: DataFrame, result: LoadResult,
            catalog: Catalog | None, count: bool = True) -> DataFrame:
     spec = schemas.TABLES[name]
-    spread = ("invoice",) if name == "bronze" else ()
+    # Columns that spread a hot value of the layout columns over several tasks.
+    spread = {"bronze": ("invoice",), "dim_customer": ("customer_id",)}.get(name, ())
     rows = Observation(f"rows_{name}_{uuid.uuid4().hex}")
     version = wh.write(name, conform_schema(df, spec.schema), spec.partition_by, spec.cluster_by,
                        spread_by=spread, single_file=spec.bounded, row_count=rows)

@@ -196,3 +196,15 @@ SELECT r.batch_id, r.file_name, r.first_batch_id,
        AND f.country IS NOT DISTINCT FROM l.country)) AS already_seen
 FROM resent r
 """
+
+
+def quarantine_summary(raw_csv: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Quarantined lines per delivery and reason, with the delivery's file and its share of lines."""
+    from salesmart.sources.csv import mark_lines
+
+    counts = mark_lines(raw_csv).groupBy("batch_id", "reason").agg(F.count("*").alias("_n"))
+    totals = counts.groupBy("batch_id").agg(F.sum("_n").alias("lines"))
+    files = deliveries.select("batch_id", "file_name", "store_id", "delivered_at")
+    return (counts.where("reason is not null").join(totals, "batch_id").join(files, "batch_id", "left")
+            .select("batch_id", "reason", "file_name", "store_id", "delivered_at",
+                    F.col("_n").alias("quarantined"), "lines", (F.col("_n") / F.col("lines")).alias("share")))

@@ -45,7 +45,7 @@ def rfm_metrics(fact: DataFrame, dim_date: DataFrame, dim_customer: DataFrame) -
         F.count_distinct("invoice").alias("frequency"),
         F.sum("_rev").alias("monetary"),
     )
-    snapshot = per_customer.agg(F.date_add(F.max("_last"), 1)).scalar()
+    snapshot = fact.agg(F.date_add(F.max("invoice_date_date"), 1)).scalar()
     return per_customer.select(
         "customer_id",
         F.datediff(snapshot, F.col("_last")).cast("int").alias("recency"),

@@ -112,11 +112,11 @@ _CSV_TEXT_CTES = r"""
 WITH split AS (
   SELECT batch_id, line_no, line,
          regexp_extract_all(',' || regexp_replace(line, '\r$', ''),
-                            ',("(?:[^"]|"")*"|[^,]*)', 1) AS f
+                            ',((?:"[^"]*"|[^,"])*(?:"[^,]*)?)', 1) AS f
   FROM retail_csv WHERE line_no > 1 AND line <> '' AND line <> chr(13)
 ), texts AS (
   SELECT batch_id, line_no, line, len(f) AS n,
-         [nullif(CASE WHEN len(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
+         [nullif(CASE WHEN regexp_full_match(x, '"(?:[^"]|"")*"')
                       THEN replace(x[2:-2], '""', '"') ELSE x END, '') FOR x IN f] AS t
   FROM split
 ), typed AS (

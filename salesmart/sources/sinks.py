@@ -67,7 +67,8 @@ def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Hold ``df`` to a declared schema: exactly its column names, in its order, with its types.
 
     A missing or extra column raises at once. A value that does not fit its declared type raises
-    when the rows are computed, whatever the session's ANSI setting, instead of becoming NULL.
+    when the rows are computed, whatever the session's ANSI setting, instead of becoming NULL or
+    another value: numbers and times must be the same after the cast.
     """
     declared = [f.name for f in schema.fields]
     have = df.columns
@@ -82,8 +83,11 @@ def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
             cols.append(src)
             continue
         cast = src.try_cast(f.dataType)
+        unfit = cast.isNull()
+        if not isinstance(df.schema[f.name].dataType, T.StringType):
+            unfit |= ~cast.try_cast(df.schema[f.name].dataType).eqNullSafe(src)
         cols.append(
-            F.when(src.isNotNull() & cast.isNull(),
+            F.when(src.isNotNull() & unfit,
                    F.raise_error(F.concat(F.lit(f"value of {f.name} does not fit {f.dataType.simpleString()}: "),
                                           src.cast("string"))).cast(f.dataType))
             .otherwise(cast)

@@ -23,11 +23,26 @@ def test_no_python_and_no_global_ranking(spark, small, name):
     plan = _plan(getattr(jobs, name)(spark, small))
     for op in PYTHON_OPERATORS:
         assert op not in plan, op
-    # ntile and row_number over all customers or all fact rows would run in a single task.
+    # ntile over all customers or all fact rows would run in a single task.
     assert "ntile(" not in plan
-    for line in plan.splitlines():
-        if "row_number()" in line:
-            assert "partitionspecification" not in line.lower() or "PARTITION BY" in line.upper()
+
+
+@pytest.mark.parametrize("name", ["dim_customer", "dim_product", "dim_country", "rfm_analysis"])
+def test_growing_dimensions_are_not_ranked_in_one_task(spark, small, name):
+    lines = _plan(getattr(jobs, name)(spark, small)).splitlines()
+    # A window prints its partition columns before its order; one without them starts with the order.
+    ranked = [line for line in lines if "Window [" in line and "row_number()" in line]
+    assert not [line for line in ranked if "windowspecdefinition(" in line
+                and " ASC" in line.split("windowspecdefinition(")[1].split(",")[0]]
+
+
+def test_countries_are_not_forced_into_a_broadcast(spark, small):
+    with_small_limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" not in _plan(jobs.star_schema(spark, small, names=("dim_country",))[1])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", with_small_limit)
 
 
 def test_marts_filter_and_prune_at_the_scan(spark, small):
