@@ -8,8 +8,9 @@ that distance are mostly found too: at a similarity of 0.8 one pair in a million
 
 Candidates are confirmed on the full shingle sets. Texts with equal sets are one candidate. Each
 file's members are first compared with its best-connected member, which joins families of copies
-without comparing all their pairs. After that only pairs in different components are compared, so
-no link between components is missed.
+without comparing all their pairs. Members still apart are compared
+with all members of other components in their files, except those whose shingles are too often theirs
+alone to have any link. So no link between components is missed.
 """
 
 from __future__ import annotations
@@ -80,6 +81,18 @@ def _sets(size: int):
     return run
 
 
+def _family_sets(size: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in words(batch.column(2), NOT_SPACE):
+                values, bounds = part.shingle_sets(size)
+                yield pa.RecordBatch.from_arrays([
+                    *(batch.column(k).slice(part.row, part.texts()) for k in (0, 1)),
+                    pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(values.view(np.int64))),
+                ], ["family", "node", "shingles"])
+    return run
+
+
 def _confirmed(space: Workspace, texts: DataFrame, pairs: DataFrame, size: int, percent: int,
                name: str) -> DataFrame:
     """The pairs ``(a, b)`` whose full shingle sets reach the similarity."""
@@ -98,6 +111,43 @@ def _confirmed(space: Workspace, texts: DataFrame, pairs: DataFrame, size: int,
     return found
 
 
+def _open_files(space: Workspace, filed: DataFrame, labels: DataFrame) -> DataFrame:
+    """The files that hold members of more than one component."""
+    placed = filed.join(labels, "node", "left").select(
+        "key", "node", "size", F.coalesce("component", "node").alias("component"))
+    mixed = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low < high").select("key"))
+    return space.write(placed.join(mixed, "key", "left_semi"), "open-files")
+
+
+def _linkable(space: Workspace, texts: DataFrame, opened: DataFrame, size: int, percent: int) -> DataFrame:
+    """Leave out members that cannot have a link: too many of their shingles are theirs alone.
+
+    Two sets that overlap enough share at least ``percent`` of each, so a shingle counts only if another
+    member of the same family, which files connect, holds it too. Every member left out makes more
+    shingles rare, so this repeats until nothing changes. Adds ``common``, the shingles not its own."""
+    heads = opened.groupBy("key").agg(F.min("node").alias("head"))
+    families = connected_components(
+        space, opened.join(heads, "key").select(F.col("node").alias("a"), F.col("head").alias("b")).distinct(), "families")
+    sets = space.write(texts.join(families, texts.doc_id == families.node)
+                       .select("component", "doc_id", "text").mapInArrow(
+        _family_sets(size), "family long, node long, shingles array<long>"), "open-sets")
+    step = 0
+    while True:
+        own = (sets.select("family", "node", F.explode("shingles").alias("shingle")).groupBy("family", "shingle")
+               .agg(F.count("*").alias("n"), F.min("node").alias("node")).where("n = 1")
+               .groupBy("node").agg(F.count("*").alias("own")))
+        left = space.write(
+            sets.join(own, "node", "left")
+            .withColumn("common", F.size("shingles") - F.coalesce("own", F.lit(0)))
+            .where(100 * F.col("common") >= percent * F.size("shingles"))
+            .select("family", "node", "shingles", "common"), f"open-sets-{step}")
+        fewer = left.count() < sets.count()
+        sets, step = left, step + 1
+        if not fewer:
+            return space.write(opened.join(sets.select("node", "common"), "node"), "linkable")
+
+
 def near_duplicates(spark: SparkSession, documents: DataFrame, shingle_words: int = 5,
                     percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Group documents whose shingle sets overlap by at least ``percent`` of their union.
@@ -140,17 +190,16 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, shingle_words: in
     links = _confirmed(space, texts, first_pairs, shingle_words, percent, "first")
     labels = connected_components(space, links, "first-components")
 
-    placed = filed.join(labels, "node", "left").select(
-        "key", "node", "size", F.coalesce("component", "node").alias("component"))
-    mixed = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low < high").select("key"))
-    placed = space.write(placed.join(mixed, "key", "left_semi"), "open-files")
-    other = placed.select("key", F.col("node").alias("node_b"), F.col("size").alias("size_b"),
-                          F.col("component").alias("component_b"))
+    opened = _linkable(space, texts, _open_files(space, filed, labels), shingle_words, percent)
+    other = opened.select("key", F.col("node").alias("node_b"), F.col("size").alias("size_b"),
+                          F.col("component").alias("component_b"), F.col("common").alias("common_b"))
+    # Two sets have no more in common than either shares with anyone.
+    both = F.least("common", "common_b")
+    possible = 100 * both >= percent * (F.col("size") + F.col("size_b") - both)
     rest = space.write(
-        placed.join(other, "key").where("component < component_b").where(alike.format("size_b"))
+        opened.join(other, "key").where("component < component_b").where(possible)
         .select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b"))
-        .distinct().join(first_pairs, ["a", "b"], "left_anti"), "other-pairs")
+        .distinct(), "other-pairs")
     more = _confirmed(space, texts, rest, shingle_words, percent, "other")
     labels = connected_components(space, links.union(more), "components")
 
@@ -161,6 +210,5 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, shingle_words: in
             "doc_id", "n_shingles",
             F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))), "result")
-    space.drop("signatures", "classes", "files", "centres", "first-pairs", "open-files", "other-pairs",
-               "first-links", "other-links")
+    space.drop(*(space.tables - {"result"}))
     return result

@@ -42,20 +42,20 @@ class Workspace:
     def __init__(self, spark: SparkSession, purpose: str):
         self.spark = spark
         self.path = new_work_path(spark, purpose)
-        self._made: set[str] = set()
+        self.tables: set[str] = set()
 
     def write(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` as the table ``name`` and return it read back."""
         with settings(self.spark, STEP_SETTINGS):
             df.write.parquet(f"{self.path}/{name}")
-        self._made.add(name)
+        self.tables.add(name)
         return self.spark.read.schema(df.schema).parquet(f"{self.path}/{name}")
 
     def drop(self, *names: str) -> None:
         """Delete tables that this workspace wrote."""
         for name in names:
-            if name not in self._made:
+            if name not in self.tables:
                 raise KeyError(f"{name} was not written by this workspace")
             path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
             path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
-            self._made.discard(name)
+            self.tables.discard(name)
