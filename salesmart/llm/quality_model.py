@@ -129,14 +129,13 @@ def filter_by_perplexity(spark: SparkSession, documents: DataFrame, trusted: Dat
     space = Workspace(spark, "perplexity")
     texts = documents.select(F.col(id_column).alias("doc_id"), F.col(lang_column).cast("string").alias("lang"),
                              F.col(text_column).alias("text"))
-    ids = space.write(trusted.select(F.col(id_column).alias("doc_id"), F.lit(True).alias("trusted")).distinct(), "trusted")
-    marked = texts.join(ids, "doc_id", "left").select("doc_id", "lang", "trusted", "text")
-    model = spark.sparkContext.broadcast(train(spark, marked.where("trusted")))
+    ids = space.write_side(trusted.select(F.col(id_column).alias("doc_id")).distinct(), "trusted")
+    model = spark.sparkContext.broadcast(train(spark, texts.join(ids, "doc_id", "left_semi")))
     kind = documents.schema[id_column].dataType.simpleString()
-    scored = space.write(marked.mapInArrow(
-        _score(model), f"doc_id {kind}, lang string, trusted boolean, perplexity double"), "scores")
+    scored = space.write(texts.mapInArrow(
+        _score(model), f"doc_id {kind}, lang string, perplexity double"), "scores")
     cut = F.percentile_approx("perplexity", F.lit(quantile), F.lit(10000))
-    good = scored.where("trusted and perplexity is not null")
+    good = scored.where("perplexity is not null").join(ids, "doc_id", "left_semi")
     overall = good.agg(cut.alias("t")).first()["t"]
     limits = space.write(good.groupBy(F.coalesce("lang", F.lit("")).alias("code")).agg(cut.alias("threshold")), "limits")
     return (scored.join(limits, F.coalesce("lang", F.lit("")) == limits.code, "left")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart.session import new_work_path
 
@@ -19,6 +20,9 @@ STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
+#: Largest written size, compressed, of a table that is sent to every executor.
+BROADCAST_BYTES = 8 << 20
+
 
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]):
@@ -51,6 +55,14 @@ class Workspace:
         self.tables.add(name)
         return self.spark.read.schema(df.schema).parquet(f"{self.path}/{name}")
 
+    def write_side(self, df: DataFrame, name: str) -> DataFrame:
+        """Write the narrow side of a join with texts. If its files are small it is marked for a
+        broadcast, so the texts stay where they are; otherwise Spark shuffles both sides."""
+        stored = self.write(df, name)
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
+        size = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).getContentSummary(path).getLength()
+        return F.broadcast(stored) if size <= BROADCAST_BYTES else stored
+
     def drop(self, *names: str) -> None:
         """Delete tables that this workspace wrote."""
         for name in names:
