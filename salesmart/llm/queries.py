@@ -14,7 +14,7 @@ from salesmart.llm.near_duplicates import near_duplicates
 from salesmart.llm.quality_model import filter_by_perplexity
 from salesmart.llm.repeated_passages import remove_repeated_passages
 from salesmart.llm.token_store import read_tokens, write_tokens
-from salesmart.llm.toxicity import learn_grammar, score_toxicity
+from salesmart.llm.toxicity import labelled_texts, learn_grammar, score_toxicity
 from salesmart.llm.url_reputation import judge_urls, noisy_page
 from salesmart.llm.warc import read_warc, write_warc
 from salesmart.session import new_work_path
@@ -88,8 +88,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document; a third of all documents is held out from learning."""
     documents = _table(spark, folder, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    labelled = documents.join(_table(spark, folder, "labels").select("doc_id", "toxic"), "doc_id").where(~held_out)
-    scored = score_toxicity(documents, learn_grammar(spark, labelled.select("text", "toxic")))
+    labelled = labelled_texts(documents, _table(spark, folder, "labels").where(~held_out))
+    scored = score_toxicity(documents, learn_grammar(spark, labelled))
     return scored.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= 0.7).cast("int").alias("predicted"))
 

@@ -76,6 +76,16 @@ class Grammar:
     insults: dict[str, float]
 
 
+def labelled_texts(documents: DataFrame, labels: DataFrame, most_rows: int = 10_000) -> DataFrame:
+    """``text`` and ``toxic`` of labelled documents, both tables sharing ``doc_id``.
+
+    Of more than ``most_rows`` labels an even sample of that size is taken, by a hash of the id. That
+    bounds what is sent to the tasks, and the texts are not shuffled."""
+    some = (labels.where("toxic is not null").select("doc_id", "toxic")
+            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows))
+    return documents.join(F.broadcast(some), "doc_id").select("text", "toxic")
+
+
 def learn_grammar(spark: SparkSession, labelled: DataFrame, least_share: float = 0.01) -> Grammar:
     """Learn insults from ``labelled (text, toxic)``, where ``toxic`` is 0 or 1.
 
