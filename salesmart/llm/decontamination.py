@@ -141,7 +141,7 @@ def benchmark_overlap(spark: SparkSession, documents: DataFrame, benchmark: Data
         F.xxhash64("windows").alias("passage"), F.col("item_id").alias("name"), "size", "windows")
     found = (pairs.join(passages, "passage").where(F.col("item_id").eqNullSafe(F.col("name")))
              .groupBy("row").agg(F.collect_list(F.struct("item_id", "size", "windows")).alias("hits")))
-    found = space.write(found, "found")
+    found = space.write_side(found, "found")
     result = space.write(
         texts.join(found, "row", "left").select("doc_id", "text", "hits")
         .mapInArrow(_marked, f"doc_id {documents.schema[id_column].dataType.simpleString()}, "
