@@ -16,7 +16,7 @@ from salesmart.llm.mixing import mix_to_targets, text_form
 from salesmart.llm.near_duplicates import near_duplicates
 from salesmart.llm.queries import MIX
 from salesmart.llm.token_store import read_tokens, write_tokens
-from salesmart.llm.toxicity import learn_grammar, score_toxicity
+from salesmart.llm.toxicity import labelled_texts, learn_grammar, score_toxicity
 from salesmart.llm.workspace import Workspace
 from salesmart.session import new_work_path
 
@@ -24,13 +24,13 @@ TOXIC_SCORE = 0.7
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    ids = Workspace(docs.sparkSession, "rejected").write_side(rejected.select("doc_id"), "ids")
+    return docs.join(ids, "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the grammar, learned from all labelled ones, finds toxic."""
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
-    grammar = learn_grammar(spark, docs.join(labels, "doc_id").select("text", "toxic"))
+    """Drop documents that the grammar, learned from labelled ones, finds toxic."""
+    grammar = learn_grammar(spark, labelled_texts(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
     return _without(docs, score_toxicity(docs, grammar).where(F.col("score") >= TOXIC_SCORE))
 
 

@@ -96,7 +96,7 @@ def _family_sets(size: int):
 def _confirmed(space: Workspace, texts: DataFrame, pairs: DataFrame, size: int, percent: int,
                name: str) -> DataFrame:
     """The pairs ``(a, b)`` whose full shingle sets reach the similarity."""
-    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    nodes = space.write_side(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), f"{name}-nodes")
     involved = texts.join(nodes, texts.doc_id == nodes.node, "left_semi")
     sets = space.write(
         involved.mapInArrow(_sets(size), "node long, shingles array<long>"), f"{name}-sets")
@@ -129,6 +129,7 @@ def _linkable(space: Workspace, texts: DataFrame, opened: DataFrame, size: int,
     heads = opened.groupBy("key").agg(F.min("node").alias("head"))
     families = connected_components(
         space, opened.join(heads, "key").select(F.col("node").alias("a"), F.col("head").alias("b")).distinct(), "families")
+    families = space.write_side(families, "open-families")
     sets = space.write(texts.join(families, texts.doc_id == families.node)
                        .select("component", "doc_id", "text").mapInArrow(
         _family_sets(size), "family long, node long, shingles array<long>"), "open-sets")
