@@ -40,7 +40,8 @@ def test_countries_are_not_forced_into_a_broadcast(spark, small):
     with_small_limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        assert "BroadcastHashJoin" not in _plan(jobs.star_schema(spark, small, names=("dim_country",))[1])
+        plan = _plan(jobs.star_schema(spark, small, names=("dim_country",))[1])
+        assert "SortMergeJoin [country#" in plan and "BroadcastHashJoin [country#" not in plan
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", with_small_limit)
 
