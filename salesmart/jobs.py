@@ -9,6 +9,7 @@ folder named by ``spark.checkpoint.dir``, and return what they read back.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -256,8 +257,77 @@ def full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.as_frame(spark)
 
 
+def configured_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full load published under another country's names and labels, as read from the catalog."""
+    from salesmart.plans import pipeline
+    from salesmart.sources.sinks import table_labels
+
+    wh = _warehouse(spark, "configured_load")
+    tables = schemas.configured_tables(
+        databases={"bronze": "raw_zone", "silver": "core", "gold": "marts"},
+        names={name: f"uk_{name}" for name in schemas.TABLES},
+        labels={name: {"layer": spec.layer, "team": "sales"} for name, spec in schemas.TABLES.items()},
+    )
+    catalog = pipeline.Catalog(spark, database_root=f"{wh.root}/catalog", tables=tables)
+    result = pipeline.full_load(wh, read_input(spark, data_dir, "retail_csv"), DEFAULT_LOAD_TS, catalog)
+    rows = []
+    for name, spec in tables.items():
+        labels = table_labels(spark, spec.database, spec.name)
+        rows.append((spec.database, spec.name, labels["layer"], labels["team"], result.counts[name]))
+    return spark.createDataFrame(
+        rows, "database_name string, table_name string, layer string, team string, row_count bigint")
+
+
+# Load times of the jobs that load the same warehouse again.
+RELOAD_TS = (dt.datetime(2025, 2, 1, tzinfo=dt.timezone.utc), dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc))
+
+
+def publish_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the stored customer dimension, reload it with the merged one, and read it back."""
+    from salesmart.operators.scd2 import scd2_merge
+
+    wh = _warehouse(spark, "publish_table")
+    catalog = _catalog(wh)
+    spec = catalog.tables["dim_customer"]
+
+    def publish(rows: DataFrame) -> None:
+        version = wh.write("dim_customer", rows, cluster_by=spec.cluster_by, spread_by=("customer_id",))
+        catalog.publish("dim_customer", wh.version_path("dim_customer", version))
+
+    stored = read_input(spark, data_dir, "customer_versions").select(*spec.schema.fieldNames())
+    publish(stored)
+    staged = dims_plan.stage_customers(read_input(spark, data_dir, "retail_lines"))
+    publish(scd2_merge(stored, staged, dims_plan.CUSTOMER, RELOAD_TS[0], "always"))
+    return spark.table(f"{spec.database}.{spec.name}")
+
+
+def warehouse_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load one warehouse twice, delete what the second load replaced, and count what is left."""
+    from salesmart.plans import pipeline
+
+    wh = _warehouse(spark, "warehouse_cleanup")
+    for load_ts in RELOAD_TS:
+        pipeline.full_load(wh, read_input(spark, data_dir, "retail_csv"), load_ts, _catalog(wh))
+    pipeline.remove_replaced_versions(wh)
+    counts = [wh.read(name, schema=spec.schema).agg(F.lit(name).alias("table_name"),
+                                                    F.count(F.lit(1)).alias("row_count"))
+              for name, spec in schemas.TABLES.items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def replace_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write bronze without the lines that re-sent files replace; return the effect on revenue."""
+    from salesmart.plans import quality
+    from salesmart.plans.pipeline import bronze_rows
+
+    marked = quality.mark_withdrawn(_lines(spark, data_dir), read_input(spark, data_dir, "deliveries"))
+    _stored(spark, "bronze", bronze_rows(marked.where("NOT withdrawn"), DEFAULT_LOAD_TS, "parquet"),
+            spread_by=("invoice",))
+    return quality.resent_file_effect(marked)
+
+
 def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Full load, then each of the ten tables truncated and reloaded in the catalog."""
+    """Full load, then each of the ten catalog tables reloaded with the rows of its layer table."""
     from salesmart.plans import pipeline
 
     wh = _warehouse(spark, "publish_tables")
@@ -427,6 +497,16 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.customer_cohort_retention(_lines(spark, data_dir))
 
 
+def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.plans import analytics
+    return analytics.customer_lifetime_value(_lines(spark, data_dir))
+
+
+def match_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.plans import returns
+    return returns.match_cancellations(_lines(spark, data_dir))
+
+
 def late_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
     from salesmart.plans import analytics
     return analytics.late_lines_report(_lines(spark, data_dir),
@@ -444,6 +524,11 @@ def line_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.line_quality_profile(_lines(spark, data_dir))
 
 
+def standard_country_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    from salesmart.plans import quality
+    return quality.standard_country_names(_lines(spark, data_dir))
+
+
 def dedupe_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     from salesmart.plans import quality
     return quality.dedupe_lines(_lines(spark, data_dir))

@@ -24,8 +24,9 @@ from salesmart.plans import dimensions as dims_plan
 from salesmart.plans import facts as facts_plan
 from salesmart.plans import marts as marts_plan
 from salesmart.plans import rfm as rfm_plan
-from salesmart.sources.csv import scan_lines
-from salesmart.sources.sinks import conform_schema, publish_location, publish_table
+from salesmart.operators.broadcast import join_dimension
+from salesmart.sources.csv import read_csv_files, scan_lines
+from salesmart.sources.sinks import conform_schema, publish_table
 from salesmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -37,36 +38,29 @@ ALL_TABLES = ("bronze", *SILVER_TABLES, *GOLD_TABLES)
 
 @dataclass
 class Catalog:
-    """Where published copies go: the session catalog, optionally with database locations."""
+    """Where tables are published: the session catalog, optionally with database locations.
+
+    ``tables`` holds the databases, names and labels to publish under
+    (``schemas.configured_tables`` makes one from a caller's own)."""
 
     spark: SparkSession
     database_root: str | None = None
     fmt: str = "parquet"
+    tables: dict[str, schemas.TableSpec] = field(default_factory=lambda: schemas.TABLES)
 
     def publish(self, name: str, path: str, rows: int | None = None) -> tuple[str, str, int]:
         """Point the catalog table of layer table ``name`` at its committed version ``path``;
         return (database, table, rows). ``rows`` is the count taken when the version was
         written; without it the published table is counted."""
-        spec = schemas.TABLES[name]
+        spec = self.tables[name]
         location = f"{self.database_root}/{spec.database}.db" if self.database_root else None
-        publish_location(
-            self.spark, path, spec.schema, spec.database, name, labels=spec.labels,
+        publish_table(
+            self.spark, path, spec.schema, spec.database, spec.name, labels=spec.labels,
             fmt=self.fmt, database_location=location,
         )
         if rows is None:
-            rows = self.spark.table(f"{spec.database}.{name}").count()
-        return spec.database, name, rows
-
-    def publish_frame(self, name: str, df: DataFrame) -> tuple[str, str, int]:
-        """Copy a DataFrame into the catalog table of layer table ``name`` (truncate and load)."""
-        spec = schemas.TABLES[name]
-        location = f"{self.database_root}/{spec.database}.db" if self.database_root else None
-        rows = publish_table(
-            self.spark, conform_schema(df, spec.schema), spec.database, name,
-            labels=spec.labels, fmt=self.fmt, partition_by=spec.partition_by,
-            database_location=location,
-        )
-        return spec.database, name, rows
+            rows = self.spark.table(f"`{spec.database}`.`{spec.name}`").count()
+        return spec.database, spec.name, rows
 
 
 @dataclass
@@ -121,8 +115,13 @@ def bronze_rows(typed_lines: DataFrame, load_ts: dt.datetime | Column,
 def bronze_load(wh: Warehouse, raw_csv: DataFrame, load_ts: dt.datetime,
                 catalog: Catalog | None = None) -> LoadResult:
     """Type every CSV delivery line, stamp it, and replace bronze (partitioned by invoice day)."""
+    return _store_bronze(wh, scan_lines(raw_csv), load_ts, catalog)
+
+
+def _store_bronze(wh: Warehouse, typed_lines: DataFrame, load_ts: dt.datetime,
+                  catalog: Catalog | None) -> LoadResult:
     result = LoadResult()
-    _store(wh, "bronze", bronze_rows(scan_lines(raw_csv), load_ts), result, catalog)
+    _store(wh, "bronze", bronze_rows(typed_lines, load_ts), result, catalog)
     return result
 
 
@@ -212,7 +211,25 @@ def gold_load(wh: Warehouse, catalog: Catalog | None = None,
 def full_load(wh: Warehouse, raw_csv: DataFrame, load_ts: dt.datetime,
               catalog: Catalog | None = None) -> LoadResult:
     """Bronze from the CSV deliveries, then silver and gold from the stored bronze."""
-    result = bronze_load(wh, raw_csv, load_ts, catalog)
+    return _load_all(wh, scan_lines(raw_csv), load_ts, catalog)
+
+
+def load_csv_files(spark: SparkSession, path: str, warehouse_root: str, load_ts: dt.datetime,
+                   catalog: Catalog | None = None) -> tuple[Warehouse, LoadResult]:
+    """Full load of the CSV files at ``path`` (a file or a folder) into a warehouse root.
+
+    Writes and publishes all ten tables; returns the warehouse and what was written. Without a
+    ``catalog``, tables are published under their default names.
+    """
+    if not path or not path.strip() or not warehouse_root or not warehouse_root.strip():
+        raise ValueError("the path of the CSV files and the warehouse root must not be empty")
+    wh = Warehouse(spark, warehouse_root)
+    return wh, _load_all(wh, read_csv_files(spark, path), load_ts, catalog or Catalog(spark))
+
+
+def _load_all(wh: Warehouse, typed_lines: DataFrame, load_ts: dt.datetime,
+              catalog: Catalog | None) -> LoadResult:
+    result = _store_bronze(wh, typed_lines, load_ts, catalog)
     bronze = wh.read("bronze", result.versions["bronze"], schema=schemas.BRONZE)
     result = result.merge(silver_load(wh, bronze, load_ts, "always", catalog))
     return result.merge(gold_load(wh, catalog, result.versions))
@@ -221,6 +238,14 @@ def full_load(wh: Warehouse, raw_csv: DataFrame, load_ts: dt.datetime,
 # -- month-by-month loads ---------------------------------------------------------------------
 
 LOAD_LOG = "load_log"
+LINES_BY_MONTH = "lines_by_delivery_month"
+
+
+def remove_replaced_versions(wh: Warehouse) -> int:
+    """Delete the table versions that loads of this run have replaced; return how many.
+
+    Versions that the log of a month-by-month load names stay, so a stopped load can resume."""
+    return wh.remove_replaced(keep=_read_log(wh)[1])
 
 
 def delivery_months(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -236,10 +261,9 @@ def delivery_months(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     month_ts = per_batch.groupBy("delivery_month").agg(
         ntz_as_utc(F.max("delivered_at")).alias("load_ts")
     )
-    return (
-        lines.join(F.broadcast(per_batch.select("batch_id", "delivery_month")), "batch_id", "inner")
-        .join(F.broadcast(month_ts), "delivery_month", "inner")
-    )
+    dated = join_dimension(lines, per_batch.select("batch_id", "delivery_month"), "batch_id",
+                           how="inner")
+    return join_dimension(dated, month_ts, "delivery_month", how="inner", bounded=True)
 
 
 def monthly_incremental_load(wh: Warehouse, lines: DataFrame, deliveries: DataFrame,
@@ -249,16 +273,19 @@ def monthly_incremental_load(wh: Warehouse, lines: DataFrame, deliveries: DataFr
     Each month is a silver load (mode ``always``) of only its lines with its own load time, then
     a gold load. A month is complete once its entry in the load log is committed; the log records
     which table versions the month produced, so a restart merges into exactly those dimension
-    versions, whatever partial writes an interrupted run left behind. Deliveries are a manifest
-    (one row per file), so listing their months on the driver is bounded by the calendar.
+    versions, whatever partial writes an interrupted run left behind. The lines of the open months
+    are first written partitioned by delivery month, so each month reads only its own.
     """
-    tagged = delivery_months(lines, deliveries)
+    done, versions = _read_log(wh)
+    tagged = delivery_months(lines, deliveries).where(~F.col("delivery_month").isin(sorted(done)))
+    staged = wh.write(LINES_BY_MONTH, tagged, partition_by=("delivery_month",),
+                      spread_by=("batch_id", "invoice"))
+    tagged = wh.read(LINES_BY_MONTH, staged, schema=tagged.schema)
     months = [
         (r["delivery_month"], r["load_ts"])
         for r in tagged.select("delivery_month", "load_ts").distinct()
         .orderBy("delivery_month").collect()
     ]
-    done, versions = _read_log(wh)
     dims = {n: versions[n] for n in schemas.DIMENSIONS if n in versions}
     # The marts of a month do not feed the next month, so they are built while the next month's
     # silver load runs; a month is logged (and so complete) only once its marts are stored, and
@@ -266,8 +293,6 @@ def monthly_incremental_load(wh: Warehouse, lines: DataFrame, deliveries: DataFr
     with ThreadPoolExecutor(max_workers=1) as marts_pool:
         pending = None
         for month, load_ts in months:
-            if month in done:
-                continue
             month_lines = tagged.where(F.col("delivery_month") == F.lit(month)).select(
                 *schemas.LINE_FIELDS, "batch_id"
             )
@@ -283,6 +308,7 @@ def monthly_incremental_load(wh: Warehouse, lines: DataFrame, deliveries: DataFr
             pending = (month, {**landed.versions, **silver.versions}, gold)
         if pending is not None:
             _finish_month(wh, done, versions, *pending)
+    wh.remove(LINES_BY_MONTH, staged)
     dims_version = versions.get("dim_customer")
     if dims_version is None:
         return wh.spark.createDataFrame([], schemas.DIM_CUSTOMER)

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.functions.money import is_cancellation
+from salesmart.functions.money import is_cancellation, is_sale, line_revenue, round_money
 from salesmart.operators.broadcast import join_dimension
 from salesmart.schemas import LINE_FIELDS
 
@@ -208,3 +208,79 @@ def quarantine_summary(raw_csv: DataFrame, deliveries: DataFrame) -> DataFrame:
     return (counts.where("reason is not null").join(totals, "batch_id").join(files, "batch_id", "left")
             .select("batch_id", "reason", "file_name", "store_id", "delivered_at",
                     F.col("_n").alias("quarantined"), "lines", (F.col("_n") / F.col("lines")).alias("share")))
+
+
+def mark_withdrawn(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Lines with ``withdrawn``: whether a later delivery of the same file name replaces theirs.
+
+    Of equal delivery times the largest ``batch_id`` stands. A delivery that is not listed stands.
+    """
+    newest_first = Window.partitionBy("file_name").orderBy(
+        F.col("delivered_at").desc(), F.col("batch_id").desc())
+    replaced = deliveries.withColumn("_place", F.row_number().over(newest_first)).where("_place > 1")
+    marked = join_dimension(lines, replaced.select("batch_id", F.lit(True).alias("withdrawn")), "batch_id")
+    return marked.withColumn("withdrawn", F.coalesce("withdrawn", F.lit(False)))
+
+
+def resent_file_effect(marked: DataFrame) -> DataFrame:
+    """Monthly revenue with and without withdrawn lines, and how many lines were withdrawn."""
+    rows = marked.where(is_sale("invoice")).withColumn("_rev", line_revenue("quantity", "price"))
+    return rows.groupBy(
+        F.year("invoice_date").alias("year"), F.month("invoice_date").alias("month")
+    ).agg(
+        round_money(F.sum("_rev")).alias("total_revenue"),
+        round_money(F.sum(F.when(~F.col("withdrawn"), F.col("_rev")))).alias("corrected_revenue"),
+        F.count_if("withdrawn").alias("withdrawn_lines"),
+    )
+
+
+REPLACE_RESENT_FILES_SQL = """
+WITH replaced AS (
+  SELECT batch_id FROM deliveries
+  QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY delivered_at DESC, batch_id DESC) > 1
+), sold AS (
+  SELECT *, CAST(quantity AS DECIMAL(10,0)) * price AS revenue,
+         batch_id IN (SELECT batch_id FROM replaced) AS withdrawn
+  FROM retail_lines WHERE invoice NOT LIKE 'C%'
+)
+SELECT CAST(year(invoice_date) AS INT) AS year, CAST(month(invoice_date) AS INT) AS month,
+       CAST(round(sum(revenue), 2) AS DECIMAL(18,2)) AS total_revenue,
+       CAST(round(sum(revenue) FILTER (NOT withdrawn), 2) AS DECIMAL(18,2)) AS corrected_revenue,
+       count(*) FILTER (withdrawn) AS withdrawn_lines
+FROM sold GROUP BY ALL
+"""
+
+
+def standard_country_names(lines: DataFrame) -> DataFrame:
+    """Each country spelling with its number of lines and the standard name of its country.
+
+    White space is trimmed and runs of it become one space; spellings that are then equal in lower
+    case are one country. Its standard name is the trimmed form that most lines carry, ties by
+    code-point order; a spelling of white space alone has none.
+    """
+    spellings = lines.where(F.col("country").isNotNull()).groupBy("country").agg(
+        F.count(F.lit(1)).alias("lines"))
+    # (?U) makes \s stand for all Unicode white space.
+    clean = F.trim(F.regexp_replace("country", r"(?U)\s+", " "))
+    forms = spellings.withColumn("_form", clean).withColumn("_country", F.lower("_form"))
+    forms = forms.withColumn("_form_lines", F.sum("lines").over(Window.partitionBy("_country", "_form")))
+    best = F.min(F.struct(-F.col("_form_lines"), F.col("_form"))).over(Window.partitionBy("_country"))
+    return forms.withColumn("_best", best).select(
+        "country", F.nullif(F.col("_best._form"), F.lit("")).alias("standard_name"), "lines")
+
+
+STANDARD_COUNTRY_NAMES_SQL = r"""
+WITH spellings AS (
+  SELECT country, count(*) AS lines, trim(regexp_replace(country,
+           '[\x{9}-\x{D}\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+',
+           ' ', 'g')) AS form
+  FROM retail_lines WHERE country IS NOT NULL GROUP BY country
+), forms AS (
+  SELECT lower(form) AS name, form, sum(lines) AS form_lines FROM spellings GROUP BY ALL
+), best AS (
+  SELECT name, form FROM forms
+  QUALIFY row_number() OVER (PARTITION BY name ORDER BY form_lines DESC, form) = 1
+)
+SELECT country, nullif(best.form, '') AS standard_name, lines
+FROM spellings JOIN best ON best.name = lower(spellings.form)
+"""

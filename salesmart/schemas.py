@@ -7,7 +7,7 @@ names, order and types.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import types as T
 
@@ -150,7 +150,7 @@ RFM_ANALYSIS = T.StructType(
 
 @dataclass(frozen=True)
 class TableSpec:
-    """Where a layer table lives, how its files are laid out and how it is published."""
+    """How a layer table's files are laid out, and the catalog name and labels it is published under."""
 
     name: str
     layer: str
@@ -234,5 +234,25 @@ TABLES: dict[str, TableSpec] = {
     ]
 }
 
+
+def configured_tables(databases: dict[str, str] | None = None, names: dict[str, str] | None = None,
+                      labels: dict[str, dict[str, str]] | None = None) -> dict[str, TableSpec]:
+    """The ten layer tables with a caller's own catalog names and labels.
+
+    ``databases`` maps a layer (bronze, silver, gold) to its database; ``names`` and ``labels`` map
+    a table of ``TABLES`` to its published name and to all of its labels. What is left out keeps
+    its default; an unknown layer or table is an error.
+    """
+    databases, names, labels = databases or {}, names or {}, labels or {}
+    unknown = (set(databases) - {s.layer for s in TABLES.values()}) | ((set(names) | set(labels)) - set(TABLES))
+    if unknown:
+        raise ValueError(f"unknown layers or tables: {sorted(unknown)}")
+    return {
+        key: replace(spec, name=names.get(key, spec.name), labels=labels.get(key, spec.labels),
+                     database=databases.get(spec.layer, spec.database))
+        for key, spec in TABLES.items()
+    }
+
+
 DIMENSIONS = ("dim_customer", "dim_product", "dim_country", "dim_date")
 MARTS = ("revenue_monthly", "product_revenue_performance", "revenue_country", "rfm_analysis")

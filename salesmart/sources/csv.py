@@ -9,10 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from salesmart.functions.csvtext import (
-    PARSERS,
     field_texts,
     is_blank_line,
     quarantine_reason,
@@ -27,13 +25,13 @@ def data_lines(raw: DataFrame) -> DataFrame:
     return raw.where((F.col("line_no") > 1) & ~is_blank_line(F.col("line")))
 
 
-def _texts(raw: DataFrame, keep_line: bool = False) -> DataFrame:
+def _texts(lines: DataFrame, keep_line: bool = False) -> DataFrame:
     """Data lines split into their eight text fields plus the field count.
 
     Splitting and typing are separate projections so that each field is split once and each
     generated method stays small.
     """
-    split = data_lines(raw).select(
+    split = lines.select(
         "batch_id", "line_no", *(["line"] if keep_line else []),
         split_fields(F.col("line")).alias("_f"),
     )
@@ -44,14 +42,18 @@ def _texts(raw: DataFrame, keep_line: bool = False) -> DataFrame:
     )
 
 
+def _typed(lines: DataFrame) -> DataFrame:
+    typed = typed_fields()
+    return _texts(lines).select("batch_id", "line_no", *[typed[n].alias(n) for n in LINE_FIELDS])
+
+
 def scan_lines(raw: DataFrame) -> DataFrame:
     """Typed rows of CSV text lines: ``batch_id, line_no`` and the eight line columns.
 
     Text columns keep the field as written (empty is NULL); numbers and times that do not parse
     strictly are NULL. Extra fields are ignored and missing ones are NULL.
     """
-    typed = typed_fields()
-    return _texts(raw).select("batch_id", "line_no", *[typed[n].alias(n) for n in LINE_FIELDS])
+    return _typed(data_lines(raw))
 
 
 def mark_lines(raw: DataFrame) -> DataFrame:
@@ -61,7 +63,7 @@ def mark_lines(raw: DataFrame) -> DataFrame:
     not parse. Store the result once and split it with ``accepted_rows`` and ``quarantined_lines``:
     the expensive split then runs once per line, and filters on the stored table stay cheap.
     """
-    texts = _texts(raw, keep_line=True)
+    texts = _texts(data_lines(raw), keep_line=True)
     typed = typed_fields()
     return texts.select(
         "batch_id", "line_no", "line",
@@ -78,32 +80,24 @@ def quarantined_lines(marked: DataFrame) -> DataFrame:
     return marked.where(F.col("reason").isNotNull()).select("batch_id", "line_no", "line", "reason")
 
 
-CSV_STRING_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in LINE_FIELDS])
+def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
+    """Typed rows of the CSV files at ``path``: one file, or a folder with its subfolders.
 
-
-def read_csv(spark: SparkSession, path: str, **options: str) -> DataFrame:
-    """Read CSV files with a header under the fixed eight-field schema, positionally.
-
-    Spark's CSV reader splits the records (quotes, doubled quotes); the typed columns are then
-    parsed with the same strict rules as ``scan_lines``. Extra reader options pass through.
+    A record is one line, ended by a line feed. The first line of each file is its header, whatever
+    its spelling. Fields are split and typed as in ``scan_lines``; ``batch_id`` and ``line_no`` are
+    NULL, as files carry neither.
     """
-    reader = (
-        spark.read.schema(CSV_STRING_SCHEMA)
-        .option("header", "true")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .option("enforceSchema", "true")
-    )
-    for k, v in options.items():
-        reader = reader.option(k, v)
-    raw = reader.csv(path)
-    return raw.select(
-        *[
-            PARSERS[n](F.col(n)).alias(n) if n in PARSERS else F.col(n)
-            for n in LINE_FIELDS
-        ]
+    # Spark's CSV reader drops each file's header, also when large files are split over tasks. With
+    # quotes off and U+FFFF (never a character of text) as the separator, a line is one column.
+    lines = (
+        spark.read.schema("line string")
+        .options(header=True, enforceSchema=True, lineSep="\n", sep="\uffff", quote="",
+                 recursiveFileLookup=True)
+        .csv(path)
+        .where(~is_blank_line(F.col("line")))
     )
+    return _typed(lines.select(F.lit(None).cast("long").alias("batch_id"),
+                               F.lit(None).cast("long").alias("line_no"), "line"))
 
 
 # Reference SQL (DuckDB) of the typed scan of ``retail_csv``: the same split (a comma put in front,

@@ -96,73 +96,54 @@ def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def publish_table(
     spark: SparkSession,
-    df: DataFrame,
+    path: str,
+    schema: T.StructType,
     database: str,
     table: str,
     labels: dict[str, str] | None = None,
     fmt: str = "parquet",
-    partition_by: tuple[str, ...] | list[str] = (),
     database_location: str | None = None,
-) -> int:
-    """Truncate and reload a catalog table ``database.table`` with ``df``; return its row count.
+) -> None:
+    """Make already-written files at ``path`` the rows of the catalog table ``database.table``.
+
+    A new table is created with the declared columns. An existing one is reloaded by a single
+    catalog change that points it at the new files: all old rows go and all new ones come at
+    once, no data is copied, and the table is never dropped, so a failed reload leaves it with its
+    rows, columns and labels. An existing table with other columns is an error.
 
-    An existing table is overwritten in place (its definition and properties stay); a new one is
-    created. Labels become table properties with keys prefixed ``label.``. A failure is logged
-    and raised.
+    Partition columns are discovered from the ``column=value`` directories at read time, so
+    filters on them still prune directories. Labels become ``label.``-prefixed table properties.
+    A failure is logged and raised.
     """
-    name = f"{database}.{table}"
+    name = f"`{database}`.`{table}`"
     try:
-        location = f" LOCATION '{database_location}'" if database_location else ""
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{location}")
+        location = f" LOCATION {_quoted(database_location)}" if database_location else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{location}")
         if spark.catalog.tableExists(name):
-            # insertInto binds by position; follow the stored column order (partition columns last)
-            df.select(*spark.table(name).columns).write.insertInto(name, overwrite=True)
+            stored = {f.name: f.dataType for f in spark.table(name).schema}
+            if stored != {f.name: f.dataType for f in schema}:
+                raise ValueError(f"published table {name} has other columns than declared: {stored}")
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(path)}")
         else:
-            writer = df.write.format(fmt).mode("overwrite")
-            if partition_by:
-                writer = writer.partitionBy(*partition_by)
-            writer.saveAsTable(name)
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+            spark.sql(f"CREATE TABLE {name} ({columns}) USING {fmt} LOCATION {_quoted(path)}")
         if labels:
-            props = ", ".join(f"'label.{k}' = '{v}'" for k, v in sorted(labels.items()))
+            props = ", ".join(f"{_quoted('label.' + k)} = {_quoted(v)}" for k, v in sorted(labels.items()))
             spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({props})")
         spark.catalog.refreshTable(name)
-        return spark.table(name).count()
     except Exception:
         log.exception("publishing %s failed", name)
         raise
 
 
-def publish_location(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType,
-    database: str,
-    table: str,
-    labels: dict[str, str] | None = None,
-    fmt: str = "parquet",
-    database_location: str | None = None,
-) -> None:
-    """Publish already-written files at ``path`` as the catalog table ``database.table``.
-
-    The table is (re)defined as an external table over ``path`` with the declared schema, so a
-    reload moves no data: the previous definition is dropped (its files are left alone) and the
-    new one points at the new committed version. Partition columns are discovered from the
-    ``column=value`` directories at read time, so filters on them still prune directories and no
-    partition list has to be registered. Labels become ``label.``-prefixed table properties. A
-    failure is logged and raised.
-    """
-    name = f"{database}.{table}"
-    try:
-        location = f" LOCATION '{database_location}'" if database_location else ""
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{location}")
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        spark.sql(f"CREATE TABLE {name} ({columns}) USING {fmt} LOCATION '{path}'")
-        if labels:
-            props = ", ".join(f"'label.{k}' = '{v}'" for k, v in sorted(labels.items()))
-            spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({props})")
-    except Exception:
-        log.exception("publishing %s failed", name)
-        raise
+def table_labels(spark: SparkSession, database: str, table: str) -> dict[str, str]:
+    """The labels stored with a published table."""
+    properties = spark.sql(f"SHOW TBLPROPERTIES `{database}`.`{table}`").collect()
+    return {r["key"].removeprefix("label."): r["value"] for r in properties
+            if r["key"].startswith("label.")}

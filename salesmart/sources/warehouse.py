@@ -4,7 +4,8 @@ Every write of a table goes to a new directory ``<root>/<table>/version-<n>``; S
 protocol creates ``_SUCCESS`` only once all tasks have committed, so a version without it is an
 interrupted write and is never read. Replacing a table is therefore all-or-nothing, and a table
 can be read and rewritten in the same job (the next version never overwrites the one being read).
-Old versions stay on storage until removed by the storage owner.
+``remove_replaced`` deletes the versions that later writes of the same run have replaced; versions
+left by earlier runs are for the storage owner to remove.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.on_write = on_write
+        self._written: set[tuple[str, int]] = set()
         jvm = spark._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
@@ -71,16 +73,33 @@ class Warehouse:
         tried = self._versions(name, committed=False)
         version = (tried[-1] if tried else 0) + 1
         target = self.version_path(name, version)
+        self._written.add((name, version))
         if self.on_write:
-            self._fs.mkdirs(self._Path(target))
             self.on_write("start", name)
         write_table(df, target, partition_by, cluster_by,
-                    mode="overwrite" if self.on_write else "errorifexists", fmt=fmt,
+                    mode="errorifexists", fmt=fmt,
                     spread_by=spread_by, single_file=single_file, row_count=row_count)
         if self.on_write:
             self.on_write("done", name)
         return version
 
+    def remove(self, name: str, version: int) -> bool:
+        """Delete a version that this object wrote; return whether there was anything to delete."""
+        if (name, version) not in self._written:
+            raise ValueError(f"version {version} of {name} was not written here")
+        self._written.discard((name, version))
+        return self._fs.delete(self._Path(self.version_path(name, version)), True)
+
+    def remove_replaced(self, keep: dict[str, int] | None = None) -> int:
+        """Delete what this object wrote and no current table needs; return how many versions.
+
+        The latest version of each table stays, and so does the one named in ``keep``. Unfinished
+        writes go too, so call this between loads, not during one.
+        """
+        current = {name: {self.latest(name), (keep or {}).get(name)} for name, _ in self._written}
+        replaced = [(n, v) for n, v in sorted(self._written) if v not in current[n]]
+        return sum(self.remove(name, version) for name, version in replaced)
+
     def read(self, name: str, version: int | None = None, schema: StructType | None = None,
              fmt: str = "parquet") -> DataFrame:
         """Read a committed version (the latest by default).
