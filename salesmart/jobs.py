@@ -115,8 +115,7 @@ def revenue_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_revenue_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    dims, facts = star_schema(spark, data_dir, names=("dim_product",))
-    return marts_plan.product_revenue_performance(facts, dims["dim_product"])
+    return marts_plan.top_products(read_input(spark, data_dir, "retail_lines"))
 
 
 def revenue_country(spark: SparkSession, data_dir: str) -> DataFrame:

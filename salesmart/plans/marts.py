@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.money import round_money
+from salesmart.functions.money import is_sale, line_revenue, round_money
 from salesmart.operators.broadcast import join_dimension
 from salesmart.operators.numbering import top_k
-from salesmart.plans.dimensions import current_rows
+from salesmart.plans.dimensions import current_rows, stage_products
 from salesmart.plans.facts import STAR_SCHEMA_SQL
 
 
@@ -41,6 +41,23 @@ def product_revenue_performance(fact: DataFrame, dim_product: DataFrame, k: int
     return best.select("stock_code", "description", round_money("_total").alias("total_revenue"))
 
 
+def top_products(lines: DataFrame, k: int = 10) -> DataFrame:
+    """The rows of ``product_revenue_performance`` straight from the lines, without a star schema.
+
+    Sums per stock code come first; descriptions are then looked up for the ``k`` best codes alone.
+    Only those ``k`` totals pass through the driver.
+    """
+    totals = lines.where(is_sale("invoice")).groupBy("stock_code").agg(
+        F.sum(line_revenue("quantity", "price")).alias("_total"))
+    order = [F.col("_total").desc_nulls_last(), F.col("stock_code").asc_nulls_last()]
+    best = top_k(totals, order, k).collect()
+    codes = [r["stock_code"] for r in best if r["stock_code"] is not None]
+    names = stage_products(lines.where(F.col("stock_code").isin(codes)))
+    ranked = lines.sparkSession.createDataFrame(best, totals.schema)
+    return join_dimension(ranked, names, "stock_code").orderBy(*order).select(
+        "stock_code", "description", round_money("_total").alias("total_revenue"))
+
+
 def revenue_country(fact: DataFrame, dim_country: DataFrame) -> DataFrame:
     """Revenue per country of the line as written, largest first."""
     totals = _revenue_by(fact, "country_key", dim_country, ["country_name"], bounded=False)
