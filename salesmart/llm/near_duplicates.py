@@ -8,9 +8,10 @@ that distance are mostly found too: at a similarity of 0.8 one pair in a million
 
 Candidates are confirmed on the full shingle sets. Texts with equal sets are one candidate. Each
 file's members are first compared with its best-connected member, which joins families of copies
-without comparing all their pairs. Members still apart are compared
-with all members of other components in their files, except those whose shingles are too often theirs
-alone to have any link. So no link between components is missed.
+without comparing all their pairs. Members still apart are then paired with members of other
+components in their files, if their sketches allow a link. A sketch holds, for ``64 * SKETCH`` bins,
+whether a set has an odd number of shingles in the bin. Two sets differ in at least as many shingles
+as their sketches differ in bins, so this rules out pairs but never a link.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ CHUNKS = 10
 _WIDTH = SLOTS // CHUNKS
 _FACTORS = mix(np.arange(1, SLOTS + 1, dtype=np.uint64)) | np.uint64(1)
 _SHIFTS = mix(np.arange(1001, SLOTS + 1001, dtype=np.uint64))
+SKETCH = 16
 
 
 def _file_keys(values: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -45,6 +47,14 @@ def _file_keys(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mix(without.reshape(len(first), SLOTS) + np.arange(SLOTS, dtype=np.uint64)).view(np.int64)
 
 
+def _sketches(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For each text with shingles, ``SKETCH`` words of bits: the parity of its shingles in each bin."""
+    spread = mix(values + np.uint64(11))
+    word, bit = (spread >> np.uint64(32)) % np.uint64(SKETCH), np.uint64(1) << (spread & np.uint64(63))
+    return np.stack([np.bitwise_xor.reduceat(np.where(word == k, bit, np.uint64(0)), first)
+                     for k in range(SKETCH)], axis=1).view(np.int64)
+
+
 def _signatures(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -53,19 +63,22 @@ def _signatures(size: int):
                 counts = np.diff(bounds)
                 some = np.flatnonzero(counts)
                 digest = np.zeros((2, len(counts)), dtype=np.uint64)
-                keys, ends = np.zeros(0, dtype=np.int64), np.zeros(len(counts) + 1, dtype=np.int32)
+                keys = sketches = np.zeros(0, dtype=np.int64)
+                ends = np.zeros(len(counts) + 1, dtype=np.int32)
                 if len(some):
                     first = bounds[some]
                     spread = mix(values + np.uint64(7))
                     digest[0, some] = np.add.reduceat(spread, first)
                     digest[1, some] = np.bitwise_xor.reduceat(mix(spread), first)
                     keys = _file_keys(values, first).ravel()
-                    ends[1:] = np.cumsum(np.where(counts > 0, SLOTS, 0))
+                    sketches = _sketches(values, first).ravel()
+                    ends[1:] = np.cumsum(counts > 0)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(part.row, len(counts)), pa.array(counts),
                     pa.array(digest[0].view(np.int64)), pa.array(digest[1].view(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(ends), pa.array(keys)),
-                ], ["doc_id", "n_shingles", "set_a", "set_b", "keys"])
+                    pa.ListArray.from_arrays(pa.array(ends * SLOTS), pa.array(keys)),
+                    pa.ListArray.from_arrays(pa.array(ends * SKETCH), pa.array(sketches)),
+                ], ["doc_id", "n_shingles", "set_a", "set_b", "keys", "sketch"])
     return run
 
 
@@ -81,18 +94,6 @@ def _sets(size: int):
     return run
 
 
-def _family_sets(size: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in words(batch.column(2), NOT_SPACE):
-                values, bounds = part.shingle_sets(size)
-                yield pa.RecordBatch.from_arrays([
-                    *(batch.column(k).slice(part.row, part.texts()) for k in (0, 1)),
-                    pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(values.view(np.int64))),
-                ], ["family", "node", "shingles"])
-    return run
-
-
 def _confirmed(space: Workspace, texts: DataFrame, pairs: DataFrame, size: int, percent: int,
                name: str) -> DataFrame:
     """The pairs ``(a, b)`` whose full shingle sets reach the similarity."""
@@ -120,35 +121,6 @@ def _open_files(space: Workspace, filed: DataFrame, labels: DataFrame) -> DataFr
     return space.write(placed.join(mixed, "key", "left_semi"), "open-files")
 
 
-def _linkable(space: Workspace, texts: DataFrame, opened: DataFrame, size: int, percent: int) -> DataFrame:
-    """Leave out members that cannot have a link: too many of their shingles are theirs alone.
-
-    Two sets that overlap enough share at least ``percent`` of each, so a shingle counts only if another
-    member of the same family, which files connect, holds it too. Every member left out makes more
-    shingles rare, so this repeats until nothing changes. Adds ``common``, the shingles not its own."""
-    heads = opened.groupBy("key").agg(F.min("node").alias("head"))
-    families = connected_components(
-        space, opened.join(heads, "key").select(F.col("node").alias("a"), F.col("head").alias("b")).distinct(), "families")
-    families = space.write_side(families, "open-families")
-    sets = space.write(texts.join(families, texts.doc_id == families.node)
-                       .select("component", "doc_id", "text").mapInArrow(
-        _family_sets(size), "family long, node long, shingles array<long>"), "open-sets")
-    step = 0
-    while True:
-        own = (sets.select("family", "node", F.explode("shingles").alias("shingle")).groupBy("family", "shingle")
-               .agg(F.count("*").alias("n"), F.min("node").alias("node")).where("n = 1")
-               .groupBy("node").agg(F.count("*").alias("own")))
-        left = space.write(
-            sets.join(own, "node", "left")
-            .withColumn("common", F.size("shingles") - F.coalesce("own", F.lit(0)))
-            .where(100 * F.col("common") >= percent * F.size("shingles"))
-            .select("family", "node", "shingles", "common"), f"open-sets-{step}")
-        fewer = left.count() < sets.count()
-        sets, step = left, step + 1
-        if not fewer:
-            return space.write(opened.join(sets.select("node", "common"), "node"), "linkable")
-
-
 def near_duplicates(spark: SparkSession, documents: DataFrame, shingle_words: int = 5,
                     percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Group documents whose shingle sets overlap by at least ``percent`` of their union.
@@ -166,7 +138,7 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, shingle_words: in
                              F.col(text_column).alias("text"))
     signed = space.write(texts.mapInArrow(
         _signatures(shingle_words),
-        "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>"), "signatures")
+        "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>, sketch array<long>"), "signatures")
     linkable = signed.where("n_shingles > 0 and doc_id is not null")
     classes = space.write(
         linkable.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("node")), "classes")
@@ -191,12 +163,14 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, shingle_words: in
     links = _confirmed(space, texts, first_pairs, shingle_words, percent, "first")
     labels = connected_components(space, links, "first-components")
 
-    opened = _linkable(space, texts, _open_files(space, filed, labels), shingle_words, percent)
+    opened = _open_files(space, filed, labels)
+    sketches = linkable.select(F.col("doc_id").alias("node"), "sketch").join(
+        opened.select("node").distinct(), "node", "left_semi").distinct()
+    opened = space.write(opened.join(sketches, "node"), "sketched-files")
     other = opened.select("key", F.col("node").alias("node_b"), F.col("size").alias("size_b"),
-                          F.col("component").alias("component_b"), F.col("common").alias("common_b"))
-    # Two sets have no more in common than either shares with anyone.
-    both = F.least("common", "common_b")
-    possible = 100 * both >= percent * (F.col("size") + F.col("size_b") - both)
+                          F.col("component").alias("component_b"), F.col("sketch").alias("sketch_b"))
+    differ = sum((F.bit_count(F.col("sketch")[k].bitwiseXOR(F.col("sketch_b")[k])) for k in range(SKETCH)), F.lit(0))
+    possible = (100 + percent) * differ <= (100 - percent) * (F.col("size") + F.col("size_b"))
     rest = space.write(
         opened.join(other, "key").where("component < component_b").where(possible)
         .select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b"))
@@ -207,7 +181,7 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, shingle_words: in
     groups = classes.join(labels, "node", "left").select(
         "set_a", "set_b", F.coalesce("component", "node").alias("component"))
     result = space.write(
-        signed.drop("keys").join(groups, ["set_a", "set_b"], "left").select(
+        signed.drop("keys", "sketch").join(groups, ["set_a", "set_b"], "left").select(
             "doc_id", "n_shingles",
             F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))), "result")
