@@ -12,6 +12,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.llm.workspace import Workspace
+
 REST = "(other)"
 
 
@@ -38,9 +40,14 @@ def rake(tokens: np.ndarray, targets: list[np.ndarray], rounds: int = 1000, clos
 
 def text_form(text: Column) -> Column:
     """A topic for texts without one: the form of the text, which is table, symbols, shouting or prose."""
-    share = lambda marks: (F.length(text) - F.length(F.translate(text, marks, ""))) / F.length(text)
-    return (F.when(share("|") > 0.02, "table").when(share("%$&*#") > 0.05, "symbols")
-            .when(share("!") > 0.05, "shouting").otherwise("prose"))
+    def over(share: float, marks: str) -> Column:
+        rest = text
+        for mark in marks:
+            rest = F.replace(rest, F.lit(mark), F.lit(""))
+        return F.length(text) - F.length(rest) > share * F.length(text)
+
+    return (F.when(over(0.02, "|"), "table").when(over(0.05, "%$&*#"), "symbols")
+            .when(over(0.05, "!"), "shouting").otherwise("prose"))
 
 
 def mix_to_targets(spark: SparkSession, documents: DataFrame, targets: Mapping[str, Mapping[str, float]],
@@ -64,10 +71,11 @@ def mix_to_targets(spark: SparkSession, documents: DataFrame, targets: Mapping[s
     groups = [F.when(F.col(c).cast("string").isin(*targets[c]), F.col(c).cast("string")).otherwise(REST).alias(f"group_{k}")
               for k, c in enumerate(columns)]
     names = [f"group_{k}" for k in range(len(columns))]
-    rows = documents.select(
+    # Texts are read once; both the sums and the draw work on these narrow rows.
+    rows = Workspace(spark, "source-mix").write(documents.select(
         F.col(id_column).alias("doc_id"), *groups,
         F.coalesce(F.regexp_count(text_column, F.lit(r"\S+")), F.lit(0)).cast("long").alias("n_tokens"),
-        F.xxhash64(F.lit(seed), F.col(id_column), F.col(text_column)).alias("draw"))
+        F.xxhash64(F.lit(seed), F.col(id_column), F.col(text_column)).alias("draw")), "rows")
     cells = rows.groupBy(*names).agg(F.sum("n_tokens").alias("n")).collect()
     values = [[*targets[c], REST] for c in columns]
     tokens = np.zeros([len(v) for v in values])
