@@ -1,11 +1,12 @@
 """Mix sources, languages and topics to target shares of all tokens.
 
 Token counts per combination are raked: scaled to one column's target shares after another until all
-of them hold together. Documents are then drawn with the probability that their combination needs.
+of them hold together. Documents are then drawn with the probability that their combination needs, at most 1.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 import numpy as np
@@ -15,27 +16,46 @@ from pyspark.sql import functions as F
 from salesmart.llm.workspace import Workspace
 
 REST = "(other)"
+_LOG = logging.getLogger(__name__)
 
 
-def rake(tokens: np.ndarray, targets: list[np.ndarray], rounds: int = 1000, close: float = 1e-9) -> np.ndarray:
-    """Factors for a table of token counts under which its margins have the target shares.
+def rake(tokens: np.ndarray, codes: list[np.ndarray], targets: list[np.ndarray], rounds: int = 1000,
+         close: float = 1e-9) -> np.ndarray:
+    """Factors for the token counts of combinations under which every column has its target shares.
 
-    A target for a value without tokens is dropped and the others grow to fill its share."""
+    ``codes`` has the place of each combination's value in the column's targets. A target for a value
+    without tokens is dropped and the others grow to fill its share."""
     shares = tokens / tokens.sum()
-    fitted = shares.copy()
+    factors = np.ones(len(tokens))
     for _ in range(rounds):
         worst = 0.0
-        for axis, target in enumerate(targets):
-            others = tuple(k for k in range(tokens.ndim) if k != axis)
-            wanted = np.where(shares.sum(axis=others) > 0, target, 0)
-            wanted = wanted / wanted.sum() if wanted.sum() else shares.sum(axis=others)
-            margin = fitted.sum(axis=others)
-            factor = np.divide(wanted, margin, out=np.zeros_like(margin), where=margin > 0)
+        for code, target in zip(codes, targets, strict=True):
+            present = np.bincount(code, shares, len(target))
+            wanted = np.where(present > 0, target, 0)
+            wanted = wanted / wanted.sum() if wanted.sum() else present
+            margin = np.bincount(code, shares * factors, len(target))
             worst = max(worst, float(np.abs(margin - wanted).max()))
-            fitted = fitted * factor.reshape([-1 if k == axis else 1 for k in range(tokens.ndim)])
+            factors *= np.divide(wanted, margin, out=np.ones_like(margin), where=margin > 0)[code]
         if worst < close:
             break
-    return np.divide(fitted, shares, out=np.zeros_like(fitted), where=shares > 0)
+    return factors
+
+
+def draw_chances(tokens: np.ndarray, factors: np.ndarray, token_share: float) -> np.ndarray:
+    """Probabilities in proportion to the factors that draw that share of all tokens.
+
+    A combination that would have to be drawn more than once is kept whole, and the others make up
+    for the tokens that it lacks."""
+    whole = np.zeros(len(tokens), dtype=bool)
+    while True:
+        rest = (tokens * factors)[~whole].sum()
+        if not rest:
+            return np.where(factors > 0, 1.0, 0.0)
+        rate = (token_share * tokens.sum() - tokens[whole].sum()) / rest
+        more = ~whole & (rate * factors > 1)
+        if not more.any():
+            return np.where(whole, 1.0, rate * factors)
+        whole |= more
 
 
 def text_form(text: Column) -> Column:
@@ -51,16 +71,17 @@ def text_form(text: Column) -> Column:
 
 
 def mix_to_targets(spark: SparkSession, documents: DataFrame, targets: Mapping[str, Mapping[str, float]],
-                   token_share: float = 1.0, seed: int = 0, id_column: str = "doc_id",
+                   token_share: float = 0.5, seed: int = 0, id_column: str = "doc_id",
                    text_column: str = "text") -> DataFrame:
     """Draw documents so that their tokens have the target shares in every given column.
 
     ``targets`` maps a column to shares per value. Values that it does not name, and null, share what
-    is left of 1, so the table to rake is bounded by the targets and not by the data. At most
-    ``token_share`` of all tokens is drawn in expectation, and less where a scarce combination would
-    have to be drawn more than once. Tokens are runs of non-blank characters.
+    is left of 1, so the table to rake is bounded by the targets and not by the data. In expectation
+    ``token_share`` of all tokens is drawn. A combination too scarce for its target is kept whole, and
+    values that miss their target for it are logged. Tokens are runs of non-blank characters.
 
-    Returns one row per row of ``documents``: ``doc_id``, ``n_tokens``, ``probability`` and ``sampled``.
+    Returns one row per row of ``documents``: ``doc_id``, ``n_tokens``, ``wanted`` (the probability that
+    the targets ask for, above 1 for a combination that is too scarce), ``probability`` and ``sampled``.
     The draw depends on seed, id and text only, so a repeated row shares its copy's fate. Empty and
     null texts have no tokens and follow their combination. An empty table gives an empty result.
     """
@@ -77,18 +98,21 @@ def mix_to_targets(spark: SparkSession, documents: DataFrame, targets: Mapping[s
         F.coalesce(F.regexp_count(text_column, F.lit(r"\S+")), F.lit(0)).cast("long").alias("n_tokens"),
         F.xxhash64(F.lit(seed), F.col(id_column), F.col(text_column)).alias("draw")), "rows")
     cells = rows.groupBy(*names).agg(F.sum("n_tokens").alias("n")).collect()
-    values = [[*targets[c], REST] for c in columns]
-    tokens = np.zeros([len(v) for v in values])
-    for cell in cells:
-        tokens[tuple(v.index(cell[n]) for v, n in zip(values, names, strict=True))] = cell["n"]
+    tokens = np.array([cell["n"] for cell in cells], dtype=float)
+    wanted = chances = np.ones(len(cells))
     if tokens.sum():
-        factors = rake(tokens, [np.array([*targets[c].values(), max(0.0, 1 - sum(targets[c].values()))]) for c in columns])
-        chances = factors * min(token_share, 1 / factors.max())
-    else:
-        chances = np.ones(tokens.shape)
+        values = [[*targets[c], REST] for c in columns]
+        codes = [np.array([v.index(cell[n]) for cell in cells]) for v, n in zip(values, names, strict=True)]
+        goals = [np.array([*targets[c].values(), max(0.0, 1 - sum(targets[c].values()))]) for c in columns]
+        factors = rake(tokens, codes, goals)
+        wanted, chances = token_share * factors, draw_chances(tokens, factors, token_share)
+        for column, value, code, goal in zip(columns, values, codes, goals, strict=True):
+            reached = np.bincount(code, tokens * chances, len(goal)) / (tokens * chances).sum()
+            for k in np.flatnonzero(reached < 0.99 * goal):
+                _LOG.warning("%s %s has %.4f of the drawn tokens, its target is %.4f", column, value[k], reached[k], goal[k])
     table = spark.createDataFrame(
-        [(*(v[i] for v, i in zip(values, at, strict=True)), float(p)) for at, p in np.ndenumerate(chances)],
-        ", ".join(f"{n} string" for n in names) + ", probability double")
+        [(*(cell[n] for n in names), float(w), float(p)) for cell, w, p in zip(cells, wanted, chances, strict=True)],
+        ", ".join(f"{n} string" for n in names) + ", wanted double, probability double")
     uniform = (F.shiftrightunsigned("draw", 11) / F.lit(float(1 << 53)))
     return rows.join(F.broadcast(table), names).select(
-        "doc_id", "n_tokens", "probability", (uniform < F.col("probability")).alias("sampled"))
+        "doc_id", "n_tokens", "wanted", "probability", (uniform < F.col("probability")).alias("sampled"))

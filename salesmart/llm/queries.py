@@ -25,6 +25,8 @@ MIX = {
     "lang": {"en": 0.58, "de": 0.15, "fr": 0.15, "es": 0.12},
     "topic": {"prose": 0.9},
 }
+# Share of all tokens that the mix draws.
+MIX_TOKENS = 0.6
 # Url rules as verdict, host and path.
 URL_RULES = [
     ("allow", "com", "/"),
@@ -76,7 +78,7 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with the probability that gives sources, languages and text forms their shares."""
     documents = _table(spark, folder, "documents")
-    return mix_to_targets(spark, documents.withColumn("topic", text_form(F.col("text"))), MIX)
+    return mix_to_targets(spark, documents.withColumn("topic", text_form(F.col("text"))), MIX, MIX_TOKENS)
 
 
 def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

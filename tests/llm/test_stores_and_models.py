@@ -123,6 +123,16 @@ def test_mix_reaches_its_targets(spark):
     assert mix_to_targets(spark, table.where("false"), {"source": {"big": 0.5}}).count() == 0
 
 
+def test_mix_keeps_scarce_languages_whole_and_the_rest_at_its_amount(spark, caplog):
+    rows = [(k, "w " * 10, "es" if k % 1000 == 0 else "en") for k in range(5000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    drawn = mix_to_targets(spark, table, {"lang": {"en": 0.8, "es": 0.2}}, token_share=0.6).join(table, "doc_id")
+    chances = {r["lang"]: r["p"] for r in drawn.groupBy("lang").agg(F.max("probability").alias("p")).collect()}
+    assert chances["es"] == 1 and np.isclose(chances["en"], (0.6 * 5000 - 5) / 4995)
+    assert drawn.where("lang = 'es' and wanted > 1").count() == 5
+    assert "lang es" in caplog.text
+
+
 def test_urls_by_rule_and_reputation(spark):
     rows = [(k, f"http://bad{k % 3}.spam.org/x?{k}", True) for k in range(300)]
     rows += [(1000 + k, f"http://h{k % 20}.fine.org/", k % 50 == 0) for k in range(1000)]
