@@ -41,6 +41,18 @@ def rake(tokens: np.ndarray, codes: list[np.ndarray], targets: list[np.ndarray],
     return factors
 
 
+def share_targets(tokens: np.ndarray, named: list[float]) -> np.ndarray:
+    """Target shares of a column's values: the named ones, then the group of all others.
+
+    The others get what the named ones leave of 1. If that is nothing, they keep their own share of
+    the tokens and the named ones divide the rest."""
+    left = 1 - sum(named)
+    if left < 1e-9:
+        left = tokens[len(named):].sum() / tokens.sum()
+        named = [share * (1 - left) for share in named]
+    return np.array([*named, left])
+
+
 def draw_chances(tokens: np.ndarray, factors: np.ndarray, token_share: float) -> np.ndarray:
     """Probabilities in proportion to the factors that draw that share of all tokens.
 
@@ -76,7 +88,8 @@ def mix_to_targets(spark: SparkSession, documents: DataFrame, targets: Mapping[s
     """Draw documents so that their tokens have the target shares in every given column.
 
     ``targets`` maps a column to shares per value. Values that it does not name, and null, share what
-    is left of 1, so the table to rake is bounded by the targets and not by the data. In expectation
+    is left of 1, so the table to rake is bounded by the targets and not by the data. Where nothing is
+    left they keep their own share of the tokens. In expectation
     ``token_share`` of all tokens is drawn. A combination too scarce for its target is kept whole, and
     values that miss their target for it are logged. Tokens are runs of non-blank characters.
 
@@ -103,7 +116,8 @@ def mix_to_targets(spark: SparkSession, documents: DataFrame, targets: Mapping[s
     if tokens.sum():
         values = [[*targets[c], REST] for c in columns]
         codes = [np.array([v.index(cell[n]) for cell in cells]) for v, n in zip(values, names, strict=True)]
-        goals = [np.array([*targets[c].values(), max(0.0, 1 - sum(targets[c].values()))]) for c in columns]
+        goals = [share_targets(np.bincount(code, tokens, len(v)), list(targets[c].values()))
+                 for c, v, code in zip(columns, values, codes, strict=True)]
         factors = rake(tokens, codes, goals)
         wanted, chances = token_share * factors, draw_chances(tokens, factors, token_share)
         for column, value, code, goal in zip(columns, values, codes, goals, strict=True):

@@ -133,6 +133,14 @@ def test_mix_keeps_scarce_languages_whole_and_the_rest_at_its_amount(spark, capl
     assert "lang es" in caplog.text
 
 
+def test_mix_keeps_the_share_of_languages_without_a_target(spark):
+    rows = [(k, "w " * 10, ["en", "de", "en", None, "it"][k % 5]) for k in range(1000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    drawn = mix_to_targets(spark, table, {"lang": {"en": 0.5, "de": 0.5}}, token_share=0.5).join(table, "doc_id")
+    chances = {r["lang"]: r["p"] for r in drawn.groupBy("lang").agg(F.max("probability").alias("p")).collect()}
+    assert np.allclose([chances[k] for k in ("en", "de", "it", None)], [0.375, 0.75, 0.5, 0.5])
+
+
 def test_urls_by_rule_and_reputation(spark):
     rows = [(k, f"http://bad{k % 3}.spam.org/x?{k}", True) for k in range(300)]
     rows += [(1000 + k, f"http://h{k % 20}.fine.org/", k % 50 == 0) for k in range(1000)]
