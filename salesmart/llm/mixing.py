@@ -41,16 +41,18 @@ def rake(tokens: np.ndarray, codes: list[np.ndarray], targets: list[np.ndarray],
     return factors
 
 
-def share_targets(tokens: np.ndarray, named: list[float]) -> np.ndarray:
-    """Target shares of a column's values: the named ones, then the group of all others.
+def share_targets(tokens: np.ndarray, named: list[float], power: float = 1.0) -> np.ndarray:
+    """Target shares of a column's values: the named ones, then all others.
 
-    The others get what the named ones leave of 1. If that is nothing, they keep their own share of
-    the tokens and the named ones divide the rest."""
+    The others get what the named ones leave of 1, in proportion to their tokens raised to ``power``.
+    If nothing is left, they keep their own share of the tokens and the named ones divide the rest."""
+    others = tokens[len(named):]
     left = 1 - sum(named)
     if left < 1e-9:
-        left = tokens[len(named):].sum() / tokens.sum()
+        left = others.sum() / tokens.sum()
         named = [share * (1 - left) for share in named]
-    return np.array([*named, left])
+    weights = others**power * (others > 0)
+    return np.array([*named, *(left * weights / (weights.sum() or 1))])
 
 
 def draw_chances(tokens: np.ndarray, factors: np.ndarray, token_share: float) -> np.ndarray:
@@ -84,12 +86,14 @@ def text_form(text: Column) -> Column:
 
 def mix_to_targets(spark: SparkSession, documents: DataFrame, targets: Mapping[str, Mapping[str, float]],
                    token_share: float = 0.5, seed: int = 0, id_column: str = "doc_id",
-                   text_column: str = "text") -> DataFrame:
+                   text_column: str = "text", tempered: Mapping[str, float] | None = None) -> DataFrame:
     """Draw documents so that their tokens have the target shares in every given column.
 
     ``targets`` maps a column to shares per value. Values that it does not name, and null, share what
-    is left of 1, so the table to rake is bounded by the targets and not by the data. Where nothing is
-    left they keep their own share of the tokens. In expectation
+    is left of 1. Where nothing is left they keep their own share of the tokens. They are one group,
+    unless ``tempered`` has a power for the column: then each of them, and null, has a target of its own,
+    its tokens raised to that power. A power below 1 cuts back values that hold much of the text. The
+    table to rake has a row per combination that occurs, so such a column names sources, not pages. In expectation
     ``token_share`` of all tokens is drawn. A combination too scarce for its target is kept whole, and
     values that miss their target for it are logged. Tokens are runs of non-blank characters.
 
@@ -102,7 +106,9 @@ def mix_to_targets(spark: SparkSession, documents: DataFrame, targets: Mapping[s
     for column, shares in targets.items():
         if any(v < 0 for v in shares.values()) or sum(shares.values()) > 1 + 1e-9:
             raise ValueError(f"the target shares of {column} must not exceed 1")
-    groups = [F.when(F.col(c).cast("string").isin(*targets[c]), F.col(c).cast("string")).otherwise(REST).alias(f"group_{k}")
+    tempered = tempered or {}
+    groups = [(F.coalesce(F.col(c).cast("string"), F.lit(REST)) if c in tempered else
+               F.when(F.col(c).cast("string").isin(*targets[c]), F.col(c).cast("string")).otherwise(REST)).alias(f"group_{k}")
               for k, c in enumerate(columns)]
     names = [f"group_{k}" for k in range(len(columns))]
     # Texts are read once; both the sums and the draw work on these narrow rows.
@@ -114,9 +120,11 @@ def mix_to_targets(spark: SparkSession, documents: DataFrame, targets: Mapping[s
     tokens = np.array([cell["n"] for cell in cells], dtype=float)
     wanted = chances = np.ones(len(cells))
     if tokens.sum():
-        values = [[*targets[c], REST] for c in columns]
-        codes = [np.array([v.index(cell[n]) for cell in cells]) for v, n in zip(values, names, strict=True)]
-        goals = [share_targets(np.bincount(code, tokens, len(v)), list(targets[c].values()))
+        values = [[*targets[c], *sorted({cell[n] for cell in cells} - set(targets[c]))]
+                  for c, n in zip(columns, names, strict=True)]
+        places = [{value: k for k, value in enumerate(v)} for v in values]
+        codes = [np.array([place[cell[n]] for cell in cells]) for place, n in zip(places, names, strict=True)]
+        goals = [share_targets(np.bincount(code, tokens, len(v)), list(targets[c].values()), tempered.get(c, 1.0))
                  for c, v, code in zip(columns, values, codes, strict=True)]
         factors = rake(tokens, codes, goals)
         wanted, chances = token_share * factors, draw_chances(tokens, factors, token_share)

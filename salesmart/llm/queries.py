@@ -20,11 +20,13 @@ from salesmart.llm.warc import read_warc, write_warc
 from salesmart.session import new_work_path
 
 # Shares of all tokens that a training mix should have; sources and forms not named share the rest.
+# Those sources divide it by the square roots of their tokens, so that no large one crowds out others.
 MIX = {
     "source": {"src0": 0.05},
     "lang": {"en": 0.58, "de": 0.15, "fr": 0.15, "es": 0.12},
     "topic": {"prose": 0.9},
 }
+MIX_TEMPERED = {"source": 0.5}
 # Share of all tokens that the mix draws.
 MIX_TOKENS = 0.6
 # Url rules as verdict, host and path.
@@ -78,7 +80,8 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with the probability that gives sources, languages and text forms their shares."""
     documents = _table(spark, folder, "documents")
-    return mix_to_targets(spark, documents.withColumn("topic", text_form(F.col("text"))), MIX, MIX_TOKENS)
+    return mix_to_targets(spark, documents.withColumn("topic", text_form(F.col("text"))), MIX, MIX_TOKENS,
+                          tempered=MIX_TEMPERED)
 
 
 def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -141,6 +141,15 @@ def test_mix_keeps_the_share_of_languages_without_a_target(spark):
     assert np.allclose([chances[k] for k in ("en", "de", "it", None)], [0.375, 0.75, 0.5, 0.5])
 
 
+def test_mix_cuts_back_any_source_that_holds_much(spark):
+    rows = [(k, "w " * 10, "c" if k % 10 == 0 else "a" if k % 10 == 1 else None if k % 10 == 2 else "b") for k in range(1000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    drawn = mix_to_targets(spark, table, {"source": {"a": 0.1}}, token_share=0.2, tempered={"source": 0.5}).join(table, "doc_id")
+    found = {r["source"]: r["p"] for r in drawn.groupBy("source").agg((F.sum("probability") / 200).alias("p")).collect()}
+    roots = 0.9 / (0.7**0.5 + 2 * 0.1**0.5)
+    assert np.allclose([found[k] for k in ("a", "b", "c", None)], [0.1, roots * 0.7**0.5, roots * 0.1**0.5, roots * 0.1**0.5])
+
+
 def test_urls_by_rule_and_reputation(spark):
     rows = [(k, f"http://bad{k % 3}.spam.org/x?{k}", True) for k in range(300)]
     rows += [(1000 + k, f"http://h{k % 20}.fine.org/", k % 50 == 0) for k in range(1000)]
