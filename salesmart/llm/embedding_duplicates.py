@@ -1,7 +1,7 @@
 """Near-duplicate embeddings: exact threshold pairs from a dual traversal of a cover tree.
 
 Each label's unit vectors hang under one root, a ball around the origin. A node with more than
-``LEAF`` vectors is split over up to ``FAN`` of its own members, each vector going to the nearest, and
+``LEAF`` vectors, not all in one spot, is split over up to ``FAN`` of its own members, each vector going to the nearest, and
 every node keeps the largest distance from its centre to a vector below. Two nodes can hold a pair only
 if their centres are no further apart than both radii and the threshold distance together. The tree is
 compared with itself from the roots down, and only pairs of leaves that pass this test are searched.
@@ -22,6 +22,8 @@ from salesmart.llm.workspace import Workspace
 LEAF = 512
 FAN = 16
 _SLACK = 1e-6
+#: Unit vectors are grouped by their components in steps of this size; multiples of a vector differ by less.
+_STEP = 2.0**-46
 
 
 def _vectors(column: pa.Array) -> np.ndarray:
@@ -102,7 +104,8 @@ def embedding_duplicates(spark: SparkSession, embeddings: DataFrame, cosine: flo
     Returns one row per vector: ``vec_id``, ``n_links`` (other vectors linked directly),
     ``component_id`` (smallest id reachable, itself included) and ``kept`` (it is that smallest one).
 
-    Equal vectors take part once and count as often as they occur, so copies cost no pairs. Vectors
+    Vectors of one direction take part once and count as often as they occur, so copies and multiples
+    of a vector cost no pairs. Vectors
     that are null, empty or zero or hold null, infinite or undefined numbers link with nothing, nor do
     those without a label or of another length than the label's others. A row without an id is kept.
     """
@@ -113,9 +116,15 @@ def embedding_duplicates(spark: SparkSession, embeddings: DataFrame, cosine: flo
     usable = (F.col("label").isNotNull() & F.col("vec_id").isNotNull() & (F.size("raw") > 0)
               & F.forall("raw", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
               & (norm > 0) & (norm < float("inf")))
+    # Adding 0.0 turns a rounded -0.0 into 0.0.
+    direction = F.transform("raw", lambda v: F.rint(v / F.col("norm") / _STEP) * _STEP + 0.0)
+    rows = rows.withColumn("usable", usable).withColumn("norm", norm).withColumn(
+        "direction", F.when(F.col("usable"), direction))
     classes = space.write(
-        rows.where(usable).groupBy("label", "raw").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
-        .withColumn("norm", norm).withColumn("vector", F.transform("raw", lambda v: v / F.col("norm"))), "classes")
+        rows.where("usable").groupBy("label", "direction")
+        .agg(F.min_by(F.struct("raw", "norm"), "vec_id").alias("first"), F.min("vec_id").alias("vec_id"),
+             F.count("*").alias("copies"))
+        .withColumn("vector", F.transform("first.raw", lambda v: v / F.col("first.norm"))).drop("first"), "classes")
     members = space.write(classes.select(
         "vec_id", "copies", "vector", F.xxhash64("label", F.size("vector")).alias("node"),
         F.lit(1.0).alias("distance")), "members-0")
@@ -125,7 +134,8 @@ def embedding_duplicates(spark: SparkSession, embeddings: DataFrame, cosine: flo
         F.array_repeat(F.lit(0.0), F.col("width")).alias("centre"), F.lit(1.0).alias("radius"))
     levels, step = [space.write(tree, "tree-0")], 0
     while True:
-        large = members.groupBy("node").count().where(F.col("count") > LEAF).select("node")
+        large = members.groupBy("node").agg(F.count("*").alias("size"), F.max("distance").alias("radius")).where(
+            (F.col("size") > LEAF) & (F.col("radius") > _SLACK)).select("node")
         spread = F.xxhash64("vec_id", F.lit(step))
         centres = space.write(
             members.join(large, "node", "left_semi").groupBy("node", F.pmod(spread, F.lit(FAN)).alias("slot"))
@@ -168,10 +178,9 @@ def embedding_duplicates(spark: SparkSession, embeddings: DataFrame, cosine: flo
     labels = connected_components(space, found.select(F.col("vec_id").alias("a"), F.col("near").alias("b")), "components")
     counts = found.groupBy("vec_id").agg(F.sum("found").alias("found"))
     groups = (classes.join(counts, "vec_id", "left").join(labels, F.col("vec_id") == labels.node, "left")
-              .select("label", "raw", (F.coalesce("found", F.lit(0)) + F.col("copies") - 1).alias("links"),
+              .select("label", "direction", (F.coalesce("found", F.lit(0)) + F.col("copies") - 1).alias("links"),
                       F.coalesce("component", "vec_id").alias("component")))
-    own = rows.withColumn("usable", usable)
-    result = own.join(groups.withColumn("usable", F.lit(True)), ["usable", "label", "raw"], "left").select(
+    result = rows.join(groups, ["label", "direction"], "left").select(
         "vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"),
         F.when(F.col("vec_id").isNotNull(), F.coalesce("component", "vec_id")).alias("component_id"))
     return space.write(result.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True))),

@@ -81,6 +81,14 @@ def test_embedding_links_equal_all_pairs(spark, monkeypatch):
     assert all(found[k]["n_links"] == 0 and found[k]["kept"] for k in range(900, 905))
 
 
+def test_multiples_of_one_vector_are_one_group(spark, monkeypatch):
+    monkeypatch.setattr("salesmart.llm.embedding_duplicates.LEAF", 30)
+    rows = [(k, [0.1 * k, 0.3 * k, -0.7 * k]) for k in range(1, 200)] + [(k, [0.0, float(k), 0.0]) for k in range(200, 300)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").withColumn("label", F.lit(1))
+    found = embedding_duplicates(spark, table).groupBy("component_id", "n_links").count().collect()
+    assert {tuple(r) for r in found} == {(1, 198, 199), (200, 99, 100)}
+
+
 def test_toxicity_learns_stems_and_reads_clauses(spark):
     # Made-up words: "grobnik" and its forms stand for an insult.
     rng = random.Random(5)
