@@ -119,6 +119,19 @@ def test_probabilities_add_up_and_clean_text_is_kept(spark):
     assert set(range(50)) <= kept and not kept & {90, 91, 92}
 
 
+def test_words_in_random_order_are_dropped(spark):
+    # Made-up sentences; the shuffled ones hold the same words.
+    rng = random.Random(4)
+    def text(shuffled):
+        said = [f"the {rng.choice(['old', 'red', 'big'])} {rng.choice(['cat', 'dog', 'fox'])} "
+                f"{rng.choice(['sat', 'ran', 'hid'])} near my {rng.choice(['house', 'tree', 'barn'])}" for _ in range(12)]
+        found = " ".join(said).split()
+        return " ".join(rng.sample(found, len(found)) if shuffled else found)
+    table = spark.createDataFrame([(k, text(k >= 300), "en") for k in range(400)], "doc_id long, text string, lang string")
+    kept = {r["doc_id"] for r in filter_by_perplexity(spark, table, table.where("doc_id < 200")).where("kept").collect()}
+    assert len(kept & set(range(200, 300))) > 90 and not kept & set(range(300, 400))
+
+
 def test_mix_reaches_its_targets(spark):
     rows = [(k, "w " * (1 + k % 7), "big" if k % 3 else "small", None if k % 11 == 0 else "en") for k in range(20000)]
     table = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
