@@ -4,7 +4,7 @@ Labelled page outcomes are counted per host. A host's rate of bad pages is then
 registered domain's, the domain's towards its suffix's, and the suffix's towards the overall rate.
 Each level is a beta-binomial prior whose weight comes from how much the rates of siblings differ
 beyond chance, so hosts with few pages are judged mostly by their family. A host is blocked when even
-the lower bound of its posterior rate is too high.
+the lower bound of its posterior rate is well above the overall rate.
 """
 
 from __future__ import annotations
@@ -99,10 +99,12 @@ def host_reputation(spark: SparkSession, outcomes: DataFrame, second_level: Sequ
 
 
 def judge_urls(spark: SparkSession, pages: DataFrame, outcome: Column, rules: Sequence[tuple[str, str, str]] = (),
-               limit: float = 0.5, id_column: str = "page_id", url_column: str = "url") -> DataFrame:
+               limit: float = 0.5, id_column: str = "page_id", url_column: str = "url",
+               excess: float = 2.0) -> DataFrame:
     """Allow or block every page: by the longest rule that fits, else by its host's reputation.
 
-    ``outcome`` is a boolean expression over ``pages``, true for a bad page and null for one without a
+    A host is blocked when the lower bound of its rate of bad pages is over ``limit``, or when the odds at
+    that bound are over ``excess`` times those of all pages. ``outcome`` is a boolean expression over ``pages``, true for a bad page and null for one without a
     label. Returns ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``low``, the bound that
     the verdict rests on. A null url, or one without ``://``, has an empty host and path; such pages
     share one reputation. A host without labelled pages is allowed.
@@ -111,6 +113,9 @@ def judge_urls(spark: SparkSession, pages: DataFrame, outcome: Column, rules: Se
                           url_path(F.col(url_column)).alias("path"), outcome.alias("bad"))
     known = host_reputation(spark, placed.select("host", "bad"))
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
-    own = F.when(F.col("low") > limit, "block").otherwise("allow")
+    total = known.agg(F.sum("bad").alias("bad"), F.sum("pages").alias("pages")).first()
+    overall = (total["bad"] or 0) / (total["pages"] or 1)
+    usual = excess * overall / (1 - overall + excess * overall)
+    own = F.when(F.col("low") > min(limit, usual), "block").otherwise("allow")
     return placed.drop("bad").join(known.select("host", "low"), "host", "left").select(
         "page_id", "host", "path", rule.alias("rule"), F.coalesce(verdict, own).alias("verdict"), "low")

@@ -180,3 +180,12 @@ def test_urls_by_rule_and_reputation(spark):
     assert found[0]["verdict"] == "block" and found[1000]["verdict"] == "allow"
     assert (found[3000]["rule"], found[3000]["verdict"]) == ("spam.org/ok/", "allow")
     assert (found[3001]["host"], found[3001]["verdict"], found[3002]["host"]) == ("", "allow", "new.spam.org")
+
+
+def test_hosts_well_above_the_overall_rate_are_blocked(spark):
+    rows = [(k, f"http://www.fine{k % 20}.org/", k % 2000 < 100) for k in range(2000)]
+    rows += [(5000 + k, "http://www.planted.org/", k % 5 < 2) for k in range(500)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, bad boolean")
+    judged = judge_urls(spark, pages, F.col("bad"))
+    blocked = judged.where("verdict = 'block'").select("host", (F.col("low") < 0.5).alias("below_half")).distinct().collect()
+    assert [tuple(r) for r in blocked] == [("www.planted.org", True)]
