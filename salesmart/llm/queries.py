@@ -12,6 +12,7 @@ from salesmart.llm.embedding_duplicates import embedding_duplicates
 from salesmart.llm.mixing import mix_to_targets, text_form
 from salesmart.llm.near_duplicates import near_duplicates
 from salesmart.llm.quality_model import filter_by_perplexity
+from salesmart.llm.quality_rules import apply_quality_rules
 from salesmart.llm.repeated_passages import remove_repeated_passages
 from salesmart.llm.token_store import read_tokens, write_tokens
 from salesmart.llm.toxicity import labelled_texts, learn_grammar, score_toxicity
@@ -108,3 +109,10 @@ def perplexity_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Documents kept or dropped by their perplexity under a model of documents labelled good."""
     trusted = _table(spark, folder, "labels").where("quality = 1")
     return filter_by_perplexity(spark, _table(spark, folder, "documents"), trusted)
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with the counts that quality thresholds use, and whether they pass them."""
+    return apply_quality_rules(_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "failed_rules")
