@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.llm.centroids import cluster_embeddings
+from salesmart.llm.collocations import collocations
 from salesmart.llm.decontamination import benchmark_overlap, items_digest
 from salesmart.llm.embedding_duplicates import embedding_duplicates
 from salesmart.llm.mixing import mix_to_targets, text_form
@@ -116,3 +118,16 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     return apply_quality_rules(_table(spark, folder, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "failed_rules")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words attract each other most."""
+    return collocations(spark, _table(spark, folder, "documents"), least=100, longest=5, top=2000)
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings in 16 clusters, with a checksum of each cluster's centroid."""
+    clustered = cluster_embeddings(spark, _table(spark, folder, "embeddings"))
+    listed = F.array_join(F.transform("centroid", lambda x: x.cast("string")), ",")
+    return clustered.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                            F.sha2(listed, 256).alias("centroid_sha256"))
