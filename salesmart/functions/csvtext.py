@@ -18,20 +18,20 @@ from salesmart.schemas import LINE_FIELDS, PRICE_TYPE
 # linear.
 FIELD_PATTERN = r',((?:"[^"]*+"|[^,"]++)*+(?:"[^,]*+)?+)'
 # A field that its quotes enclose whole, with the quotes inside doubled.
-QUOTED_PATTERN = r'^"[^"]*+(?:""[^"]*+)*+"$'
+QUOTED_PATTERN = r'^"[^"]*+(?:""[^"]*+)*+"\z'
 
-# Strict field formats.
-QUANTITY_PATTERN = r"^[+-]?[0-9]+$"
-INVOICE_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-PRICE_PATTERN = r"^[+-]?[0-9]+(\.[0-9]{1,4})?$"
-CUSTOMER_ID_PATTERN = r"^[+-]?[0-9]+(\.0+)?$"
+# Strict field formats. They end at the very end of the field; ``$`` would let a carriage return follow.
+QUANTITY_PATTERN = r"^[+-]?[0-9]+\z"
+INVOICE_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+PRICE_PATTERN = r"^[+-]?[0-9]+(\.[0-9]{1,4})?\z"
+CUSTOMER_ID_PATTERN = r"^[+-]?[0-9]+(\.0+)?\z"
 
 TYPED_FIELDS = ("quantity", "invoice_date", "price", "customer_id")
 
 
 def strip_line_end(line: Column) -> Column:
     """Drop one trailing carriage return (the CR of a CRLF line end)."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def is_blank_line(line: Column) -> Column:

@@ -20,6 +20,7 @@ from salesmart.plans import dimensions as dims_plan
 from salesmart.plans import facts as facts_plan
 from salesmart.plans import marts as marts_plan
 from salesmart.plans import rfm as rfm_plan
+from salesmart.session import scratch
 
 # Load time stamped on rows by jobs that are not given one.
 DEFAULT_LOAD_TS = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
@@ -85,8 +86,9 @@ def _stored(spark: SparkSession, name: str, df: DataFrame, **layout) -> DataFram
 
 def fact_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the fact, write it partitioned by invoice day and return the stored rows."""
-    _, facts = star_schema(spark, data_dir)
-    return _stored(spark, "fact_transaction", facts_plan.with_transaction_key(facts))
+    with scratch(spark):
+        _, facts = star_schema(spark, data_dir)
+        return _stored(spark, "fact_transaction", facts_plan.with_transaction_key(facts))
 
 
 def join_star(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,9 +136,10 @@ def rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rfm_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    dims, facts = star_schema(spark, data_dir, names=RFM_DIMENSIONS)
-    return _stored(spark, "rfm_analysis", rfm_plan.rfm_analysis(
-        facts, dims["dim_date"], dims["dim_customer"], "recent_high"))
+    with scratch(spark):
+        dims, facts = star_schema(spark, data_dir, names=RFM_DIMENSIONS)
+        return _stored(spark, "rfm_analysis", rfm_plan.rfm_analysis(
+            facts, dims["dim_date"], dims["dim_customer"], "recent_high"))
 
 
 def rfm_analysis_recent_low(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -401,8 +404,9 @@ def _scd2(spark, data_dir, target_name, spec, mode):
 
 
 def scd2_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    merged = _scd2(spark, data_dir, "customer_versions", dims_plan.CUSTOMER, "always")
-    return _stored(spark, "dim_customer", merged, spread_by=("customer_id",))
+    with scratch(spark):
+        merged = _scd2(spark, data_dir, "customer_versions", dims_plan.CUSTOMER, "always")
+        return _stored(spark, "dim_customer", merged, spread_by=("customer_id",))
 
 
 def scd2_upsert_on_change(spark: SparkSession, data_dir: str) -> DataFrame:

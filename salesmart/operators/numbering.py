@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.session import new_work_path
+from salesmart.session import store
 
 _LOCAL_BITS = 33  # monotonically_increasing_id(): partition index << 33 | row index within it
 _LOCAL_MASK = (1 << _LOCAL_BITS) - 1
@@ -31,17 +31,9 @@ def number_rows(
 
     ``start`` may be a column expression such as a scalar subquery. If ``total_name`` is given,
     also add the total number of rows as that column. The result reads a sorted run written under
-    ``spark.checkpoint.dir``, so its lineage starts there.
+    ``spark.checkpoint.dir``, so its lineage starts there; inside ``session.scratch`` it is deleted later.
     """
-    spark = df.sparkSession
-    path = new_work_path(spark, f"numbered-{name}")
-    (
-        df.orderBy(*order)
-        .withColumn("_rid", F.monotonically_increasing_id())
-        .write.mode("errorifexists")
-        .parquet(path)
-    )
-    run = spark.read.parquet(path)
+    run = store(df.orderBy(*order).withColumn("_rid", F.monotonically_increasing_id()), f"numbered-{name}")
     part = F.shiftright(F.col("_rid"), _LOCAL_BITS)
     counts = run.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -27,6 +27,7 @@ from salesmart.plans import rfm as rfm_plan
 from salesmart.operators.broadcast import join_dimension
 from salesmart.sources.csv import read_csv_files, scan_lines
 from salesmart.sources.sinks import conform_schema, publish_table
+from salesmart.session import scratch
 from salesmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -169,14 +170,16 @@ def silver_load(wh: Warehouse, bronze: DataFrame, load_ts: dt.datetime, mode: st
     def dimension(name: str) -> Callable[[], DataFrame]:
         def build() -> DataFrame:
             base = (base_versions or {}).get(name)
-            new_state = load_dimension(wh, name, bronze, load_ts, mode, base,
-                                       use_latest=base_versions is None)
-            return _store(wh, name, new_state, result, catalog, count)
+            with scratch(wh.spark):
+                new_state = load_dimension(wh, name, bronze, load_ts, mode, base,
+                                           use_latest=base_versions is None)
+                return _store(wh, name, new_state, result, catalog, count)
         return build
 
     stored = run_concurrently({name: dimension(name) for name in schemas.DIMENSIONS})
-    fact = facts_plan.fact_transaction(bronze, stored)
-    _store(wh, "fact_transaction", fact, result, catalog, count)
+    with scratch(wh.spark):
+        fact = facts_plan.fact_transaction(bronze, stored)
+        _store(wh, "fact_transaction", fact, result, catalog, count)
     return result
 
 
@@ -200,10 +203,14 @@ def gold_load(wh: Warehouse, catalog: Catalog | None = None,
     read = {n: wh.read(n, versions.get(n), schema=schemas.TABLES[n].schema) for n in SILVER_TABLES}
     result = LoadResult()
     marts = gold_marts(read["fact_transaction"], read)
-    run_concurrently({
-        name: (lambda name=name, build=build: _store(wh, name, build(), result, catalog, count))
-        for name, build in marts.items()
-    })
+
+    def mart(name: str) -> Callable[[], DataFrame]:
+        def build() -> DataFrame:
+            with scratch(wh.spark):
+                return _store(wh, name, marts[name](), result, catalog, count)
+        return build
+
+    run_concurrently({name: mart(name) for name in marts})
     return LoadResult({n: result.counts[n] for n in marts if n in result.counts},
                       {n: result.versions[n] for n in marts})
 

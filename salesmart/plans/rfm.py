@@ -2,8 +2,8 @@
 
 Metrics come from the fact joined to its dates and to every customer version (each version has
 its own key). Anonymous lines form one customer with a NULL id, which is scored like any other.
-Scores are exact quintiles over all customers, computed with distributed numbering rather than a
-single-task ``ntile`` window.
+Scores are exact quintiles over all customers. The rows that open each quintile are searched for in a few
+passes, so no task and no sort sees all customers.
 """
 
 from __future__ import annotations
@@ -15,9 +15,10 @@ from pyspark.sql import types as T
 from salesmart.functions.money import round_money
 from salesmart.functions.segments import DEFAULT_RULES, SegmentRule, segment_expr
 from salesmart.operators.broadcast import join_dimension
-from salesmart.operators.numbering import exact_tiles
+from salesmart.operators.cutoffs import exact_tiles_by
 from salesmart.plans.dimensions import current_rows
 from salesmart.plans.facts import STAR_SCHEMA_SQL
+from salesmart.session import store
 
 RECENCY_DIRECTIONS = ("recent_high", "recent_low")
 METRIC_COLUMNS = ["customer_id", "recency", "frequency", "monetary"]
@@ -55,11 +56,12 @@ def rfm_metrics(fact: DataFrame, dim_date: DataFrame, dim_customer: DataFrame) -
 
 
 def recency_order(direction: str) -> Column:
-    """``recent_high``: most recent buyers get the top score; ``recent_low``: the bottom one."""
+    """The ascending key of the recency score. ``recent_high``: most recent buyers get the top score;
+    ``recent_low``: the bottom one."""
     if direction == "recent_high":
-        return F.col("recency").desc_nulls_first()
+        return -F.col("recency")
     if direction == "recent_low":
-        return F.col("recency").asc_nulls_first()
+        return F.col("recency")
     raise ValueError(f"recency must be one of {RECENCY_DIRECTIONS}, not {direction!r}")
 
 
@@ -68,10 +70,8 @@ def rfm_scores(metrics: DataFrame, recency: str = "recent_high", tiles: int = 5)
 
     A NULL metric sorts first and ties are broken by customer_id ascending, NULL first.
     """
-    tie = F.col("customer_id").asc_nulls_first()
-    scored = exact_tiles(metrics, [recency_order(recency), tie], "r_score", tiles)
-    scored = exact_tiles(scored, [F.col("frequency").asc_nulls_first(), tie], "f_score", tiles)
-    return exact_tiles(scored, [F.col("monetary").asc_nulls_first(), tie], "m_score", tiles)
+    orders = {"r_score": recency_order(recency), "f_score": F.col("frequency"), "m_score": F.col("monetary")}
+    return exact_tiles_by(store(metrics, "rfm-metrics"), orders, "customer_id", tiles)
 
 
 def rfm_analysis(

@@ -7,8 +7,11 @@ the cluster names in ``spark.checkpoint.dir``, which must be shared storage on a
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Session settings the jobs are written for: ANSI semantics, adaptive execution with skew-join
 # splitting, UTC as the session zone, and no web UI.
@@ -53,3 +56,29 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique path under the shared folder for one intermediate table."""
     return f"{shared_dir(spark)}/salesmart/{purpose}-{uuid.uuid4().hex}"
+
+
+_scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Delete the intermediate tables made inside the block when it ends.
+
+    Write or collect what is read from them inside the block too."""
+    folder = new_work_path(spark, "scratch")
+    outer = _scratch.set(folder)
+    try:
+        yield
+    finally:
+        _scratch.reset(outer)
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def store(df: DataFrame, purpose: str) -> DataFrame:
+    """Write an intermediate table to the shared folder and return it read back."""
+    folder = _scratch.get()
+    path = f"{folder}/{purpose}-{uuid.uuid4().hex}" if folder else new_work_path(df.sparkSession, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import types as T
 
+from salesmart.plans.analytics import cancellation_rate_by_product, net_revenue_monthly
 from salesmart.plans.baskets import frequent_itemsets
 from salesmart.plans.quality import quarantine_summary
 from salesmart.sources.csv import scan_lines
@@ -45,3 +49,24 @@ def test_quarantine_summary_adds_up(spark, small):
     from salesmart.sources.csv import mark_lines
     assert sum(r["quarantined"] for r in found) == mark_lines(raw).where("reason is not null").count()
     assert all(0 < r["share"] <= 1 for r in found)
+
+
+def test_a_carriage_return_in_a_number_is_not_a_number(spark):
+    # A line made up for the test, with a carriage return inside three fields and at its end.
+    line = "536365,85123A,Mug,6\r,2024-01-02 03:04:05\r,2.5\r,17850.0,France\r"
+    row = scan_lines(spark.createDataFrame([(1, 2, line)], "batch_id long, line_no long, line string")).first()
+    assert (row["quantity"], row["invoice_date"], row["price"]) == (None, None, None)
+    assert (row["customer_id"], row["country"]) == (17850, "France")
+
+
+def test_lines_without_an_invoice_are_neither_sold_nor_cancelled(spark):
+    day = dt.datetime(2024, 1, 2)
+    rows = [("1", "a", 3, day), (None, "a", 5, day), ("C1", "a", -1, day), ("2", "b", 4, day), (None, "c", 9, day),
+            (None, "c", 2, dt.datetime(2024, 2, 1))]
+    lines = spark.createDataFrame(rows, "invoice string, stock_code string, quantity int, invoice_date timestamp_ntz")
+    lines = lines.selectExpr("*", "cast(1.5 as decimal(12,4)) price")
+    money = Decimal
+    assert {tuple(r) for r in net_revenue_monthly(lines).collect()} == {
+        (2024, 1, money("10.50"), money("-1.50"), money("9.00"), 1), (2024, 2, money(0), money(0), money(0), 0)}
+    assert {tuple(r) for r in cancellation_rate_by_product(lines).collect()} == {
+        ("a", 3, 1, 1 / 3), ("b", 4, 0, 0.0), ("c", 0, 0, None)}
