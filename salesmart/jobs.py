@@ -350,6 +350,14 @@ def monthly_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def incremental_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply all deliveries month by month and return the customer segments over all sales."""
+    from salesmart.plans.cumulative import apply_deliveries
+
+    wh = _warehouse(spark, "incremental_marts")
+    return apply_deliveries(wh, read_input(spark, data_dir, "retail_lines"), read_input(spark, data_dir, "deliveries"))
+
+
 class StopRequested(RuntimeError):
     """Raised by a restart drill to stop a load at a chosen write."""
 

@@ -80,8 +80,9 @@ class LoadResult:
         )
 
 
-def _store(wh: Warehouse, name: str, df: DataFrame, result: LoadResult,
-           catalog: Catalog | None, count: bool = True) -> DataFrame:
+def store_table(wh: Warehouse, name: str, df: DataFrame, result: LoadResult,
+                catalog: Catalog | None, count: bool = True) -> DataFrame:
+    """Replace a layer table by ``df``, publish it if there is a catalog, and return the stored rows."""
     spec = schemas.TABLES[name]
     # Columns that spread a hot value of the layout columns over several tasks.
     spread = {"bronze": ("invoice",), "dim_customer": ("customer_id",)}.get(name, ())
@@ -122,7 +123,7 @@ def bronze_load(wh: Warehouse, raw_csv: DataFrame, load_ts: dt.datetime,
 def _store_bronze(wh: Warehouse, typed_lines: DataFrame, load_ts: dt.datetime,
                   catalog: Catalog | None) -> LoadResult:
     result = LoadResult()
-    _store(wh, "bronze", bronze_rows(typed_lines, load_ts), result, catalog)
+    store_table(wh, "bronze", bronze_rows(typed_lines, load_ts), result, catalog)
     return result
 
 
@@ -173,13 +174,13 @@ def silver_load(wh: Warehouse, bronze: DataFrame, load_ts: dt.datetime, mode: st
             with scratch(wh.spark):
                 new_state = load_dimension(wh, name, bronze, load_ts, mode, base,
                                            use_latest=base_versions is None)
-                return _store(wh, name, new_state, result, catalog, count)
+                return store_table(wh, name, new_state, result, catalog, count)
         return build
 
     stored = run_concurrently({name: dimension(name) for name in schemas.DIMENSIONS})
     with scratch(wh.spark):
         fact = facts_plan.fact_transaction(bronze, stored)
-        _store(wh, "fact_transaction", fact, result, catalog, count)
+        store_table(wh, "fact_transaction", fact, result, catalog, count)
     return result
 
 
@@ -207,7 +208,7 @@ def gold_load(wh: Warehouse, catalog: Catalog | None = None,
     def mart(name: str) -> Callable[[], DataFrame]:
         def build() -> DataFrame:
             with scratch(wh.spark):
-                return _store(wh, name, marts[name](), result, catalog, count)
+                return store_table(wh, name, marts[name](), result, catalog, count)
         return build
 
     run_concurrently({name: mart(name) for name in marts})
@@ -304,7 +305,7 @@ def monthly_incremental_load(wh: Warehouse, lines: DataFrame, deliveries: DataFr
                 *schemas.LINE_FIELDS, "batch_id"
             )
             landed = LoadResult()
-            bronze = _store(wh, "bronze", bronze_rows(month_lines, load_ts, "parquet"), landed,
+            bronze = store_table(wh, "bronze", bronze_rows(month_lines, load_ts, "parquet"), landed,
                             catalog, count=False)
             silver = silver_load(wh, bronze, load_ts, "always", catalog, base_versions=dims,
                                  count=False)

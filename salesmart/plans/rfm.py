@@ -94,7 +94,13 @@ def rfm_segmented(
     rules: tuple[SegmentRule, ...] | list[SegmentRule] = DEFAULT_RULES,
 ) -> DataFrame:
     """As ``rfm_analysis`` but with ``monetary`` still exact and unrounded."""
-    scored = rfm_scores(rfm_metrics(fact, dim_date, dim_customer), recency)
+    return score_customers(rfm_metrics(fact, dim_date, dim_customer), recency, rules)
+
+
+def score_customers(metrics: DataFrame, recency: str = "recent_high",
+                    rules: tuple[SegmentRule, ...] | list[SegmentRule] = DEFAULT_RULES) -> DataFrame:
+    """Scores and the first matching segment for the metrics of all customers."""
+    scored = rfm_scores(metrics, recency)
     return scored.select(
         "customer_id", "recency", "frequency", "monetary",
         "r_score", "f_score", "m_score", segment_expr(rules).alias("segment"),
