@@ -317,6 +317,24 @@ def warehouse_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
+#: Customers that the erasure job removes.
+ERASED_CUSTOMERS = (10000,)
+
+
+def erase_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load and publish a warehouse, remove ``ERASED_CUSTOMERS`` from all of it, and return the segments left."""
+    from salesmart.plans import erasure, pipeline
+
+    wh = _warehouse(spark, "erase_customers")
+    catalog = _catalog(wh)
+    result = pipeline.LoadResult()
+    bronze = pipeline.store_table(wh, "bronze", _lines_as_bronze(spark, data_dir), result, catalog)
+    silver = pipeline.silver_load(wh, bronze, DEFAULT_LOAD_TS, catalog=catalog)
+    pipeline.gold_load(wh, catalog, silver.versions)
+    erasure.erase_customers(wh, ERASED_CUSTOMERS, catalog)
+    return wh.read("rfm_analysis", schema=schemas.TABLES["rfm_analysis"].schema)
+
+
 def replace_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write bronze without the lines that re-sent files replace; return the effect on revenue."""
     from salesmart.plans import quality

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -130,23 +131,51 @@ def apply_deliveries(wh: Warehouse, lines: DataFrame, deliveries: DataFrame, cat
         kinds.setdefault(month, set()).add(kind)
     for month in sorted(kinds, key=lambda m: (m is None, m or dt.date.min)):
         applied[month] = (version, stored, tuple(sorted(kinds[month])))
-        result = LoadResult()
-        builders = marts(lambda kind: _read_parts(wh, applied, kind))
-
-        def mart(name: str, build: Callable[[], DataFrame], result: LoadResult = result) -> Callable[[], DataFrame]:
-            def run() -> DataFrame:
-                with scratch(wh.spark):
-                    return store_table(wh, name, build(), result, catalog, count=False)
-            return run
-
-        run_concurrently({name: mart(name, build) for name, build in builders.items()})
-        versions = result.versions
+        versions = _store_marts(wh, applied, catalog)
         _log(wh, applied, versions)
     if not versions:
         return wh.spark.createDataFrame([], schemas.TABLES["rfm_analysis"].schema)
     return wh.read("rfm_analysis", versions["rfm_analysis"], schema=schemas.TABLES["rfm_analysis"].schema)
 
 
+def _store_marts(wh: Warehouse, applied: dict, catalog: Catalog | None) -> dict[str, int]:
+    """Replace the four marts by those of the applied months; returns their versions."""
+    result = LoadResult()
+    builders = marts(lambda kind: _read_parts(wh, applied, kind))
+
+    def mart(name: str) -> Callable[[], DataFrame]:
+        def run() -> DataFrame:
+            with scratch(wh.spark):
+                return store_table(wh, name, builders[name](), result, catalog, count=False)
+        return run
+
+    run_concurrently({name: mart(name) for name in builders})
+    return result.versions
+
+
+def blank_customers(wh: Warehouse, customer_ids: list[int], catalog: Catalog | None = None) -> None:
+    """Turn the given ids into NULL in the sales and sums of all applied months, and renew the marts."""
+    applied, _ = _applied(wh)
+    if not _read_parts(wh, applied, "invoice").where(F.col("customer_id").isin(customer_ids)).limit(1).count():
+        return
+
+    def rewritten(table: str, place: int, layout: tuple[str, ...]) -> int:
+        kept = []
+        for version in sorted({months[place] for months in applied.values()}):
+            own = [m for m, months in applied.items() if months[place] == version]
+            month = F.col("delivery_month").cast("date")
+            kept.append(wh.read(table, version).where(
+                F.coalesce(month.isin([m for m in own if m]), F.lit(None in own))).withColumn("delivery_month", month))
+        blank = F.when(~F.col("customer_id").isin(customer_ids), F.col("customer_id"))
+        return wh.write(table, reduce(DataFrame.unionByName, kept).withColumn("customer_id", blank),
+                        partition_by=layout, in_place=True)
+
+    sums = rewritten(PARTS, 0, ("delivery_month", "kind"))
+    sales = rewritten(SALES, 1, ("delivery_month",))
+    applied = {month: (sums, sales, kinds) for month, (_, _, kinds) in applied.items()}
+    _log(wh, applied, _store_marts(wh, applied, catalog))
+
+
 def all_sales(wh: Warehouse) -> DataFrame:
     """The fact: the sales of all applied months, repeats included."""
     applied, _ = _applied(wh)
@@ -173,6 +202,12 @@ def _applied(wh: Warehouse) -> tuple[dict, dict[str, int]]:
     return months, {r["mart"]: r["version"] for r in rows if r["mart"] is not None}
 
 
+def versions_in_use(wh: Warehouse) -> dict[str, set[int]]:
+    """The versions of each table that applied months are read from."""
+    applied, _ = _applied(wh)
+    return {PARTS: {sums for sums, _, _ in applied.values()}, SALES: {sales for _, sales, _ in applied.values()}}
+
+
 def _log(wh: Warehouse, applied: dict, versions: dict[str, int]) -> None:
     rows = [(None, month, version, stored, list(kinds)) for month, (version, stored, kinds) in applied.items()]
     rows += [(mart, None, version, None, None) for mart, version in versions.items()]

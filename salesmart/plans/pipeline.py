@@ -81,14 +81,14 @@ class LoadResult:
 
 
 def store_table(wh: Warehouse, name: str, df: DataFrame, result: LoadResult,
-                catalog: Catalog | None, count: bool = True) -> DataFrame:
+                catalog: Catalog | None, count: bool = True, in_place: bool = False) -> DataFrame:
     """Replace a layer table by ``df``, publish it if there is a catalog, and return the stored rows."""
     spec = schemas.TABLES[name]
     # Columns that spread a hot value of the layout columns over several tasks.
     spread = {"bronze": ("invoice",), "dim_customer": ("customer_id",)}.get(name, ())
     rows = Observation(f"rows_{name}_{uuid.uuid4().hex}")
     version = wh.write(name, conform_schema(df, spec.schema), spec.partition_by, spec.cluster_by,
-                       spread_by=spread, single_file=spec.bounded, row_count=rows)
+                       spread_by=spread, single_file=spec.bounded, in_place=in_place, row_count=rows)
     stored = wh.read(name, version, schema=spec.schema)
     result.versions[name] = version
     if count:
@@ -253,7 +253,17 @@ def remove_replaced_versions(wh: Warehouse) -> int:
     """Delete the table versions that loads of this run have replaced; return how many.
 
     Versions that the log of a month-by-month load names stay, so a stopped load can resume."""
-    return wh.remove_replaced(keep=_read_log(wh)[1])
+    from salesmart.plans.cumulative import versions_in_use
+
+    logged = {name: {version} for name, version in _read_log(wh)[1].items()}
+    return wh.remove_replaced(keep=logged | versions_in_use(wh))
+
+
+def relog_versions(wh: Warehouse, versions: dict[str, int]) -> None:
+    """Let the log of a month-by-month load, if there is one, name newer versions of its tables."""
+    if wh.exists(LOAD_LOG) and versions:
+        done, logged = _read_log(wh)
+        _write_log(wh, done, logged | {name: v for name, v in versions.items() if name in logged})
 
 
 def delivery_months(lines: DataFrame, deliveries: DataFrame) -> DataFrame:

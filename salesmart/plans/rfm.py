@@ -186,6 +186,10 @@ FROM scored
 RFM_ANALYSIS_SQL = _rfm_analysis_sql("DESC NULLS FIRST")
 RFM_ANALYSIS_RECENT_LOW_SQL = _rfm_analysis_sql("ASC NULLS FIRST")
 
+# The segments once customer 10000 is erased and its sales count as anonymous.
+RFM_WITHOUT_CUSTOMER_SQL = RFM_ANALYSIS_SQL.replace(
+    "FROM retail_lines", "FROM (SELECT * REPLACE (nullif(customer_id, 10000) AS customer_id) FROM retail_lines)")
+
 RFM_SEGMENT_SUMMARY_SQL = RFM_METRICS_CTES + f"""
 , scored AS (
   SELECT *,

@@ -14,7 +14,7 @@ log = logging.getLogger(__name__)
 def laid_out(df: DataFrame, partition_by: tuple[str, ...] | list[str] = (),
              cluster_by: tuple[str, ...] | list[str] = (),
              spread_by: tuple[str, ...] | list[str] = (),
-             single_file: bool = False) -> DataFrame:
+             single_file: bool = False, in_place: bool = False) -> DataFrame:
     """Arrange rows for a write: range-partition on the partition and clustering columns, then
     sort each task's rows by them.
 
@@ -22,9 +22,12 @@ def laid_out(df: DataFrame, partition_by: tuple[str, ...] | list[str] = (),
     hot value still spreads over several tasks through the clustering or ``spread_by`` columns.
     Sorted files carry tight min/max statistics, so readers skip row groups by those columns.
     ``single_file`` is for tables whose size is bounded by construction: one shuffle into one
-    sorted file, without the sampling pass of range partitioning.
+    sorted file, without the sampling pass of range partitioning. ``in_place`` is for a stored table whose
+    rows changed a little: each task writes what it read, and nothing is shuffled.
     """
     keys = [*partition_by, *cluster_by]
+    if in_place:
+        return df.sortWithinPartitions(*keys) if keys else df
     if single_file:
         out = df.repartition(1)
         return out.sortWithinPartitions(*keys) if keys else out
@@ -44,6 +47,7 @@ def write_table(
     spread_by: tuple[str, ...] | list[str] = (),
     options: dict[str, str] | None = None,
     single_file: bool = False,
+    in_place: bool = False,
     row_count: Observation | None = None,
 ) -> None:
     """Write ``df`` to ``path`` with the given layout; ``mode`` is a Spark save mode.
@@ -52,7 +56,7 @@ def write_table(
     the write itself. The count sits after the layout's shuffle, so the sampling pass of range
     partitioning is not counted.
     """
-    arranged = laid_out(df, partition_by, cluster_by, spread_by, single_file)
+    arranged = laid_out(df, partition_by, cluster_by, spread_by, single_file, in_place)
     if row_count is not None:
         arranged = arranged.observe(row_count, F.count(F.lit(1)).alias("rows"))
     writer = arranged.write.format(fmt).mode(mode)

@@ -66,7 +66,7 @@ class Warehouse:
         return f"{self.table_path(name)}/version-{version:08d}"
 
     def write(self, name: str, df: DataFrame, partition_by=(), cluster_by=(), spread_by=(),
-              fmt: str = "parquet", single_file: bool = False, row_count=None) -> int:
+              fmt: str = "parquet", single_file: bool = False, in_place: bool = False, row_count=None) -> int:
         """Write ``df`` as the next version of ``name`` and return that version number.
 
         ``row_count`` (an ``Observation``) receives the number of rows written."""
@@ -78,7 +78,7 @@ class Warehouse:
             self.on_write("start", name)
         write_table(df, target, partition_by, cluster_by,
                     mode="errorifexists", fmt=fmt,
-                    spread_by=spread_by, single_file=single_file, row_count=row_count)
+                    spread_by=spread_by, single_file=single_file, in_place=in_place, row_count=row_count)
         if self.on_write:
             self.on_write("done", name)
         return version
@@ -90,13 +90,13 @@ class Warehouse:
         self._written.discard((name, version))
         return self._fs.delete(self._Path(self.version_path(name, version)), True)
 
-    def remove_replaced(self, keep: dict[str, int] | None = None) -> int:
+    def remove_replaced(self, keep: dict[str, set[int]] | None = None) -> int:
         """Delete what this object wrote and no current table needs; return how many versions.
 
-        The latest version of each table stays, and so does the one named in ``keep``. Unfinished
+        The latest version of each table stays, and so do those named in ``keep``. Unfinished
         writes go too, so call this between loads, not during one.
         """
-        current = {name: {self.latest(name), (keep or {}).get(name)} for name, _ in self._written}
+        current = {name: {self.latest(name), *(keep or {}).get(name, ())} for name, _ in self._written}
         replaced = [(n, v) for n, v in sorted(self._written) if v not in current[n]]
         return sum(self.remove(name, version) for name, version in replaced)
 
