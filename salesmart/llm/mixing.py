@@ -84,6 +84,11 @@ def text_form(text: Column) -> Column:
             .when(over(0.05, "!"), "shouting").otherwise("prose"))
 
 
+def with_topic(documents: DataFrame) -> DataFrame:
+    """The documents with their own ``topic``, or with the form of the text where there is no such column."""
+    return documents if "topic" in documents.columns else documents.withColumn("topic", text_form(F.col("text")))
+
+
 def mix_to_targets(spark: SparkSession, documents: DataFrame, targets: Mapping[str, Mapping[str, float]],
                    token_share: float = 0.5, seed: int = 0, id_column: str = "doc_id",
                    text_column: str = "text", tempered: Mapping[str, float] | None = None) -> DataFrame:

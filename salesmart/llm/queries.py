@@ -11,7 +11,7 @@ from salesmart.llm.centroids import cluster_embeddings
 from salesmart.llm.collocations import collocations
 from salesmart.llm.decontamination import benchmark_overlap, items_digest
 from salesmart.llm.embedding_duplicates import embedding_duplicates
-from salesmart.llm.mixing import mix_to_targets, text_form
+from salesmart.llm.mixing import mix_to_targets, with_topic
 from salesmart.llm.near_duplicates import near_duplicates
 from salesmart.llm.quality_model import filter_by_perplexity
 from salesmart.llm.quality_rules import apply_quality_rules
@@ -83,7 +83,7 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with the probability that gives sources, languages and text forms their shares."""
     documents = _table(spark, folder, "documents")
-    return mix_to_targets(spark, documents.withColumn("topic", text_form(F.col("text"))), MIX, MIX_TOKENS,
+    return mix_to_targets(spark, with_topic(documents), MIX, MIX_TOKENS,
                           tempered=MIX_TEMPERED)
 
 

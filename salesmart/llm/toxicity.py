@@ -1,9 +1,10 @@
 """Score toxic language with a weighted finite-state grammar over clauses.
 
 Insults are learned from labelled documents as word stems with weights. An automaton finds them in a
-text, and small machines then read the clause around each match: a target makes an insult weigh more, a
-negation shortly before it or a verb of reported speech weighs it down, and a threat counts when it
-stands near a target. The clauses' weights add up to the document's score.
+text, and the clause around each match is then read by small transducers for targets, negation and reported
+speech, composed into one: a target makes an insult weigh more, a negation shortly before it or a verb of
+reported speech weighs it down, and a threat counts when it stands near a target. The clauses' weights add
+up to the document's score. Reading takes time in proportion to a text's length.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ THREATS = frozenset("kill hurt destroy murder töten umbringen vernichten tuer d
 
 NEGATED, REPORTED, TARGETED, THREAT = 0.4, 0.5, 1.1, 0.8
 NEGATION_REACH, TARGET_REACH = 3, 3
+_ROLES = {word: role for role, words in (("target", TARGETS), ("negation", NEGATIONS), ("report", REPORTS))
+          for word in words}
 STEM_LENGTHS = (4, 5, 6)
 _WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 _CLAUSE_END = re.compile(r"[.!?;:,\n]")
@@ -83,7 +86,7 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, most_rows: int = 10_
     bounds what is sent to the tasks, and the texts are not shuffled."""
     some = (labels.where("toxic is not null").select("doc_id", "toxic")
             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows))
-    return documents.join(F.broadcast(some), "doc_id").select("text", "toxic")
+    return documents.select("doc_id", "text").join(F.broadcast(some), "doc_id").select("text", "toxic")
 
 
 def learn_grammar(spark: SparkSession, labelled: DataFrame, least_share: float = 0.01) -> Grammar:
@@ -120,6 +123,45 @@ def learn_grammar(spark: SparkSession, labelled: DataFrame, least_share: float =
     return Grammar(insults)
 
 
+@dataclass(frozen=True)
+class Reach:
+    """A transducer that marks the ``words`` words after one of its ``role``; None marks all that follow.
+
+    Its state is how many words are still to be marked, or -1 for all."""
+
+    role: str
+    words: int | None
+
+    def step(self, state: int, role: str | None) -> tuple[int, bool]:
+        if role == self.role:
+            return self.words or -1, state != 0
+        return state - (state > 0), state != 0
+
+
+class Composed:
+    """Transducers that read the same words side by side, as one. Arcs are built when first taken."""
+
+    def __init__(self, *parts: Reach):
+        self._parts = parts
+        self._arcs: dict[tuple, tuple[tuple[int, ...], tuple[bool, ...]]] = {}
+
+    def read(self, roles: list[str | None]) -> list[tuple[bool, ...]]:
+        """The marks of every word, one from each transducer."""
+        state, out = (0,) * len(self._parts), []
+        for role in roles:
+            arc = self._arcs.get((state, role))
+            if arc is None:
+                steps = [part.step(s, role) for part, s in zip(self._parts, state, strict=True)]
+                arc = self._arcs[state, role] = (tuple(s for s, _ in steps), tuple(m for _, m in steps))
+            state, marks = arc
+            out.append(marks)
+        return out
+
+
+_AFTER = Composed(Reach("target", TARGET_REACH), Reach("negation", NEGATION_REACH), Reach("report", None))
+_BEFORE = Composed(Reach("target", TARGET_REACH))
+
+
 class Scorer:
     """A grammar compiled for reading texts."""
 
@@ -136,19 +178,17 @@ class Scorer:
     def clause(self, text: str) -> float:
         """The weight of one clause: how likely its matches, taken together, are toxic."""
         words = _WORD.findall(text)
-        targets = [i for i, word in enumerate(words) if word in TARGETS]
-        left, negated, reported = 1.0, -1, False
-        for i, word in enumerate(words):
-            near = any(abs(i - t) <= TARGET_REACH for t in targets)
+        roles = [_ROLES.get(word) for word in words]
+        left = 1.0
+        for word, role, (after, negated, reported), (before,) in zip(
+                words, roles, _AFTER.read(roles), reversed(_BEFORE.read(roles[::-1])), strict=True):
+            near = after or before or role == "target"
             weight = min(self._weight(word) * (TARGETED if near else 1), 0.98)
             if word in THREATS and near:
                 weight = max(weight, THREAT)
             if weight:
-                weight *= (NEGATED if i <= negated else 1) * (REPORTED if reported else 1)
+                weight *= (NEGATED if negated else 1) * (REPORTED if reported else 1)
                 left *= 1 - weight
-            if word in NEGATIONS:
-                negated = i + NEGATION_REACH
-            reported |= word in REPORTS
         return 1 - left
 
     def clauses(self, text: str) -> list[tuple[str, float]]:

@@ -15,7 +15,7 @@ from salesmart.llm.embedding_duplicates import embedding_duplicates
 from salesmart.llm.mixing import mix_to_targets
 from salesmart.llm.quality_model import filter_by_perplexity, kneser_ney
 from salesmart.llm.token_store import read_tokens, write_tokens
-from salesmart.llm.toxicity import Scorer, learn_grammar, score_toxicity
+from salesmart.llm.toxicity import Composed, Reach, Scorer, labelled_texts, learn_grammar, score_toxicity
 from salesmart.llm.url_reputation import judge_urls
 from salesmart.llm.warc import read_warc, record, records, write_warc
 from salesmart.llm.wavelet import WaveletMatrix
@@ -109,6 +109,20 @@ def test_toxicity_learns_stems_and_reads_clauses(spark):
     assert learn_grammar(spark, table.where("toxic = 0")).insults == {}
 
 
+def test_composed_transducers_mark_what_follows():
+    rng = random.Random(2)
+    roles = [rng.choice(["target", "negation", "report", None, None, None]) for _ in range(60)]
+    after = lambda role, reach, i: any(r == role for r in roles[max(0, i - reach) : i])
+    found = Composed(Reach("target", 3), Reach("negation", 2), Reach("report", None)).read(roles)
+    assert found == [(after("target", 3, i), after("negation", 2, i), after("report", 60, i)) for i in range(60)]
+
+
+def test_labels_join_documents_with_a_column_of_that_name(spark):
+    documents = spark.createDataFrame([(1, "a", "x"), (2, "b", "y")], "doc_id long, text string, toxic string")
+    labels = spark.createDataFrame([(1, 1), (3, 0), (None, 1)], "doc_id long, toxic int")
+    assert [tuple(r) for r in labelled_texts(documents, labels).collect()] == [("a", 1)]
+
+
 def test_probabilities_add_up_and_clean_text_is_kept(spark):
     counts = np.random.default_rng(2).poisson(0.4, (6, 6, 6))
     assert np.allclose(np.exp(kneser_ney(counts)).sum(axis=-1), 1)
