@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm.decontamination import benchmark_overlap
-from salesmart.llm.mixing import mix_to_targets, text_form
+from salesmart.llm.mixing import mix_to_targets, with_topic
 from salesmart.llm.near_duplicates import near_duplicates
 from salesmart.llm.queries import MIX, MIX_TEMPERED, MIX_TOKENS
 from salesmart.llm.token_store import read_tokens, write_tokens
@@ -47,7 +47,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample documents to the target shares of sources, languages and text forms."""
-    drawn = mix_to_targets(spark, docs.withColumn("topic", text_form(F.col("text"))), MIX, MIX_TOKENS,
+    drawn = mix_to_targets(spark, with_topic(docs), MIX, MIX_TOKENS,
                            tempered=MIX_TEMPERED)
     return _without(docs, drawn.where(~F.col("sampled")))
 
