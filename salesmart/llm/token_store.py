@@ -27,7 +27,8 @@ from salesmart.llm.words import NOT_SPACE, words
 from salesmart.llm.workspace import Workspace
 
 SHARD_TOKENS = 4 << 20
-CACHED_WORDS = 2 << 20
+#: Words that a Python worker remembers between texts and tasks, about 40 bytes each.
+CACHED_WORDS = 1 << 19
 _MAGIC = b"TOKWM001"
 _MARK = "\x01"
 _MANIFEST = "path string, first_id long, part int, n_docs long, n_tokens long"
@@ -46,13 +47,24 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self.size = self._tokenizer.get_vocab_size()
         self._mark = self._encode(_MARK)
-        self._forget()
-
-    def _forget(self) -> None:
         self._known = np.zeros(0, np.uint64)
-        self._begin, self._length = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self._begin, self._length, self._uses = (np.zeros(0, np.int64) for _ in range(3))
         self._pool = np.zeros(0, np.uint32)
 
+    def _ids(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of known words one after another, and where each word's end."""
+        lengths = self._length[slots]
+        ends = np.cumsum(lengths)
+        total = int(ends[-1]) if len(ends) else 0
+        return self._pool[np.arange(total) + np.repeat(self._begin[slots] - ends + lengths, lengths)], ends
+
+    def _forget_rare(self) -> None:
+        """Keep the more used half of a full table."""
+        kept = np.sort(np.argsort(-self._uses, kind="stable")[: CACHED_WORDS // 2])
+        self._pool, ends = self._ids(kept)
+        self._known, self._length, self._uses = self._known[kept], self._length[kept], self._uses[kept] // 2
+        self._begin = ends - self._length
+
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
 
@@ -75,6 +87,8 @@ class WordEncoder:
     def encode(self, column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For runs of texts: the first row, all their ids, and where each text's ids begin."""
         for part in words(column, NOT_SPACE, lower=False):
+            if len(self._known) > CACHED_WORDS:
+                self._forget_rare()
             distinct, where, back = np.unique(part.hashes, return_index=True, return_inverse=True)
             slot = np.searchsorted(self._known, distinct)
             slot[slot == len(self._known)] = 0
@@ -83,23 +97,16 @@ class WordEncoder:
                 raw = part.data.tobytes()
                 spans = zip(part.starts[where[missing]].tolist(), part.ends[where[missing]].tolist(), strict=True)
                 ids, lengths = self._encode_all([raw[a:b].decode() for a, b in spans])
-                if len(self._known) > CACHED_WORDS:
-                    self._forget()
-                    ids, lengths = self._encode_all([raw[a:b].decode() for a, b in zip(
-                        part.starts[where].tolist(), part.ends[where].tolist(), strict=True)])
-                    missing[:] = True
                 known = np.concatenate([self._known, distinct[missing]])
                 begin = np.concatenate([self._begin, len(self._pool) + np.cumsum(lengths) - lengths])
                 order = np.argsort(known, kind="stable")
                 self._known, self._begin = known[order], begin[order]
                 self._length = np.concatenate([self._length, lengths])[order]
+                self._uses = np.concatenate([self._uses, np.zeros(len(lengths), np.int64)])[order]
                 self._pool = np.concatenate([self._pool, ids])
                 slot = np.searchsorted(self._known, distinct)
-            slot = slot[back]
-            lengths = self._length[slot]
-            ends = np.cumsum(lengths)
-            total = int(ends[-1]) if len(ends) else 0
-            ids = self._pool[np.arange(total) + np.repeat(self._begin[slot] - ends + lengths, lengths)]
+            self._uses[slot] += 1
+            ids, ends = self._ids(slot[back])
             yield part.row, ids, np.concatenate([[0], ends])[part.first]
 
 

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart.llm.embedding_duplicates import embedding_duplicates
+from salesmart.llm import token_store
 from salesmart.llm.mixing import mix_to_targets
 from salesmart.llm.quality_model import filter_by_perplexity, kneser_ney
 from salesmart.llm.token_store import read_tokens, write_tokens
@@ -50,6 +51,19 @@ def test_tokens_survive_the_files(spark):
     assert not found
 
 
+def test_a_full_word_table_forgets_rare_words_only(monkeypatch):
+    import pyarrow as pa
+
+    monkeypatch.setattr(token_store, "CACHED_WORDS", 40)
+    encoder = token_store.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    for k in range(12):
+        text = "the same words " + " ".join(f"new{k}x{j}" for j in range(15))
+        (_, ids, bounds), = encoder.encode(pa.array([text, None, ""]))
+        assert ids.tolist() == encoder._encode(text).tolist() and bounds.tolist() == [0, len(ids), len(ids), len(ids)]
+        assert len(encoder._known) <= 40 + 18
+    assert encoder._uses.max() > 1
+
+
 def test_warc_round_trip_and_damage(spark):
     pages = spark.createDataFrame([(1, "http://a/\r\nx", "same"), (2, None, "same"), (3, "u", None), (4, "u", "ü\r\n\r\n")],
                                   "page_id long, url string, html string")
