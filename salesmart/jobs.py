@@ -335,6 +335,17 @@ def erase_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read("rfm_analysis", schema=schemas.TABLES["rfm_analysis"].schema)
 
 
+#: Day from which the return of customers is estimated.
+RETURN_CUTOFF = dt.date(2024, 7, 1)
+
+
+def return_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each customer is to buy in the half year after ``RETURN_CUTOFF``, and whether they did."""
+    from salesmart.plans import returning
+
+    return returning.return_probability(_lines(spark, data_dir), RETURN_CUTOFF)
+
+
 def replace_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write bronze without the lines that re-sent files replace; return the effect on revenue."""
     from salesmart.plans import quality
