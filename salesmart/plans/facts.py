@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.calendar import invoice_day
 from salesmart.functions.money import is_sale, line_revenue
 from salesmart.operators.broadcast import join_dimension
+from salesmart.operators.lookup import frequent_values, join_lookup
 from salesmart.operators.numbering import number_rows
 from salesmart.plans.dimensions import (
     DIM_COUNTRY_SQL,
@@ -95,7 +96,8 @@ def lookup_keys(lines: DataFrame, customer_versions: DataFrame,
     """Attach stored customer and product keys to every line, keeping unmatched lines.
 
     The key is that of the current stored version; if a member has several current rows, the
-    largest key wins. Matching is exact on the value as written.
+    largest key wins. Matching is exact on the value as written. One customer or product may hold
+    most lines, and many lines have none.
     """
     cust = (
         customer_versions.where(F.col("is_current"))
@@ -105,8 +107,8 @@ def lookup_keys(lines: DataFrame, customer_versions: DataFrame,
         product_versions.where(F.col("is_current"))
         .groupBy("stock_code").agg(F.max("product_key").alias("product_key"))
     )
-    out = join_dimension(lines, cust, "customer_id")
-    out = join_dimension(out, prod, "stock_code")
+    out = join_lookup(lines, cust, "customer_id", frequent_values(lines, "customer_id"))
+    out = join_lookup(out, prod, "stock_code", frequent_values(lines, "stock_code"))
     return out.select(
         "invoice", "stock_code", "description", "quantity", "invoice_date", "price",
         "customer_id", "country", "batch_id", "customer_key", "product_key",
