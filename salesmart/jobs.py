@@ -346,6 +346,37 @@ def return_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     return returning.return_probability(_lines(spark, data_dir), RETURN_CUTOFF)
 
 
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten products for each customer that they have not bought and that similar customers buy."""
+    from salesmart.plans import recommendations
+
+    return recommendations.recommend_products(_lines(spark, data_dir), 10)
+
+
+def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products classed A, B or C by their part in all revenue."""
+    from salesmart.plans import analytics
+
+    return analytics.product_abc_classes(_lines(spark, data_dir))
+
+
+def repair_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the stored customer and product dimensions with one current version per member; return every
+    version and whether it had to change."""
+    from salesmart.operators.scd2 import repair_versions
+
+    wh = _warehouse(spark, "repair_dimensions")
+    out = []
+    for name, spec in (("customer_versions", dims_plan.CUSTOMER), ("product_versions", dims_plan.PRODUCT)):
+        fixed = repair_versions(read_input(spark, data_dir, name), spec.key, spec.natural_key)
+        marked = wh.read(f"{name}_repaired", wh.write(f"{name}_repaired", fixed))
+        wh.write(name, marked.drop("repaired"))
+        out.append(marked.select(
+            F.lit(name).alias("table_name"), F.col(spec.key).alias("surrogate_key"),
+            F.col(spec.natural_key).cast("string").alias("natural_key"), "is_current", "start_date", "end_date", "repaired"))
+    return reduce(DataFrame.unionByName, out)
+
+
 def replace_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write bronze without the lines that re-sent files replace; return the effect on revenue."""
     from salesmart.plans import quality

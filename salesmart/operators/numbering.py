@@ -52,6 +52,20 @@ def number_rows(
     return numbered.drop("_rid", "_part", "_offset", "_total")
 
 
+def running_total(df: DataFrame, order: list[Column], value: str, name: str) -> DataFrame:
+    """Add ``name`` = the sum of ``value`` over all rows before this one in ``order``; 0 for the first.
+
+    Each task adds up its own part of the sorted rows, on top of the sums of the parts before."""
+    run = store(df.orderBy(*order).withColumn("_rid", F.monotonically_increasing_id()), f"summed-{name}")
+    run = run.withColumn("_part", F.shiftright("_rid", _LOCAL_BITS))
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    parts = run.groupBy("_part").agg(F.sum(value).alias("_sum")).select(
+        "_part", F.sum("_sum").over(earlier.orderBy("_part")).alias("_offset"))
+    inside = F.sum(value).over(earlier.partitionBy("_part").orderBy("_rid"))
+    return run.join(F.broadcast(parts), "_part").withColumn(
+        name, F.coalesce("_offset", F.lit(0)) + F.coalesce(inside, F.lit(0))).drop("_rid", "_part", "_offset")
+
+
 def small_row_number(df: DataFrame, order: list[Column], name: str,
                      start: int | Column = 1) -> DataFrame:
     """Numbering for inputs whose size is bounded by construction (countries, calendar dates).

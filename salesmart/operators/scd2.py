@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from typing import TYPE_CHECKING
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.operators.numbering import number_rows, small_row_number
@@ -75,6 +75,37 @@ def expire_current(
     )
 
 
+def repair_versions(target: DataFrame, key: str, natural_key: str) -> DataFrame:
+    """Let the versions of each member adjoin again, with the latest one current, and add ``repaired``.
+
+    A load that stopped or ran twice can leave a member with no current version or with two. Versions
+    follow each other by start, then surrogate key. Each ends where the next one starts, whatever was
+    stored. No row, key or attribute changes, and a second repair changes nothing.
+    """
+    next_start = F.lead("start_date").over(Window.partitionBy(natural_key).orderBy("start_date", key))
+    last = F.lead(F.lit(True), 1, False).over(Window.partitionBy(natural_key).orderBy("start_date", key))
+    found = target.withColumn("_end", next_start).withColumn("_current", ~last)
+    same = F.col("_end").eqNullSafe(F.col("end_date")) & F.col("_current").eqNullSafe(F.col("is_current"))
+    fixed = {"end_date": F.col("_end"), "is_current": F.col("_current")}
+    return found.select(*(fixed.get(c, F.col(c)).alias(c) for c in target.columns), (~same).alias("repaired"))
+
+
+REPAIR_DIMENSIONS_SQL = """
+WITH stored AS (
+  SELECT 'customer_versions' AS table_name, customer_key AS surrogate_key, customer_id::VARCHAR AS natural_key,
+         is_current, start_date, end_date FROM customer_versions
+  UNION ALL
+  SELECT 'product_versions', product_key, stock_code, is_current, start_date, end_date FROM product_versions
+), follow AS (
+  SELECT *, lead(start_date) OVER w AS next_start, row_number() OVER w = count(*) OVER (PARTITION BY table_name, natural_key) AS newest
+  FROM stored WINDOW w AS (PARTITION BY table_name, natural_key ORDER BY start_date, surrogate_key)
+)
+SELECT table_name, surrogate_key, natural_key, newest AS is_current, start_date, next_start AS end_date,
+       next_start IS DISTINCT FROM end_date OR newest IS DISTINCT FROM is_current AS repaired
+FROM follow
+"""
+
+
 def changed_members(target: DataFrame, staged: DataFrame, spec: DimensionSpec) -> DataFrame:
     """Staged members that need a new version under ``on_change``.
 
