@@ -27,7 +27,7 @@ from salesmart.plans import rfm as rfm_plan
 from salesmart.operators.broadcast import join_dimension
 from salesmart.sources.csv import read_csv_files, scan_lines
 from salesmart.sources.sinks import conform_schema, publish_table
-from salesmart.session import scratch
+from salesmart.session import scratch, store
 from salesmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -186,32 +186,56 @@ def silver_load(wh: Warehouse, bronze: DataFrame, load_ts: dt.datetime, mode: st
 
 # -- gold -------------------------------------------------------------------------------------
 
-def gold_marts(fact: DataFrame, dims: dict[str, DataFrame]) -> dict[str, Callable[[], DataFrame]]:
-    """Builders of the four marts from stored silver tables; RFM scores recent buyers high."""
+# The keys that each mart groups the fact by.
+MART_KEYS = {
+    "revenue_monthly": ["date_key"],
+    "product_revenue_performance": ["product_key"],
+    "revenue_country": ["country_key"],
+    "rfm_analysis": ["customer_key", "invoice", "date_key"],
+}
+
+
+def fact_by_mart(fact: DataFrame) -> dict[str, DataFrame]:
+    """The fact summed by the keys of each mart, in one scan and one shuffle, as input for the marts.
+
+    A mart gives the same rows over these sums as over the fact itself, as it only adds them up further."""
+    keys = list(dict.fromkeys(k for names in MART_KEYS.values() for k in names))
+    # Each set has the id that grouping_id() gives it: a bit for every key that it leaves out.
+    ids = {mart: int("".join(str(int(k not in names)) for k in keys), 2) for mart, names in MART_KEYS.items()}
+    sums = store(fact.groupingSets([[F.col(k) for k in names] for names in MART_KEYS.values()], *keys).agg(
+        F.grouping_id().alias("_set"), F.sum("revenue").alias("revenue"),
+        F.max("invoice_date_date").alias("invoice_date_date")), "fact-by-mart")
+    return {mart: sums.where(F.col("_set") == ids[mart]).select(*names, "revenue", "invoice_date_date")
+            for mart, names in MART_KEYS.items()}
+
+
+def gold_marts(sums: dict[str, DataFrame], dims: dict[str, DataFrame]) -> dict[str, Callable[[], DataFrame]]:
+    """Builders of the four marts from the fact's sums and the stored dimensions; RFM scores recent buyers high."""
     return {
-        "revenue_monthly": lambda: marts_plan.revenue_monthly(fact, dims["dim_date"]),
+        "revenue_monthly": lambda: marts_plan.revenue_monthly(sums["revenue_monthly"], dims["dim_date"]),
         "product_revenue_performance": lambda: marts_plan.product_revenue_performance(
-            fact, dims["dim_product"]),
-        "revenue_country": lambda: marts_plan.revenue_country(fact, dims["dim_country"]),
-        "rfm_analysis": lambda: rfm_plan.rfm_analysis(fact, dims["dim_date"], dims["dim_customer"]),
+            sums["product_revenue_performance"], dims["dim_product"]),
+        "revenue_country": lambda: marts_plan.revenue_country(sums["revenue_country"], dims["dim_country"]),
+        "rfm_analysis": lambda: rfm_plan.rfm_analysis(sums["rfm_analysis"], dims["dim_date"], dims["dim_customer"]),
     }
 
 
 def gold_load(wh: Warehouse, catalog: Catalog | None = None,
               versions: dict[str, int] | None = None, count: bool = True) -> LoadResult:
-    """Replace the four marts from the stored silver tables."""
+    """Replace the four marts from the stored silver tables, reading the fact once."""
     versions = versions or {}
     read = {n: wh.read(n, versions.get(n), schema=schemas.TABLES[n].schema) for n in SILVER_TABLES}
     result = LoadResult()
-    marts = gold_marts(read["fact_transaction"], read)
+    with scratch(wh.spark):
+        marts = gold_marts(fact_by_mart(read["fact_transaction"]), read)
 
-    def mart(name: str) -> Callable[[], DataFrame]:
-        def build() -> DataFrame:
-            with scratch(wh.spark):
-                return store_table(wh, name, marts[name](), result, catalog, count)
-        return build
+        def mart(name: str) -> Callable[[], DataFrame]:
+            def build() -> DataFrame:
+                with scratch(wh.spark):
+                    return store_table(wh, name, marts[name](), result, catalog, count)
+            return build
 
-    run_concurrently({name: mart(name) for name in marts})
+        run_concurrently({name: mart(name) for name in marts})
     return LoadResult({n: result.counts[n] for n in marts if n in result.counts},
                       {n: result.versions[n] for n in marts})
 

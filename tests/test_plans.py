@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from salesmart import jobs
+from salesmart.plans import marts, pipeline, rfm
 
 PYTHON_OPERATORS = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas",
                     "MapInPandas", "PythonUDF")
@@ -56,3 +57,20 @@ def test_marts_filter_and_prune_at_the_scan(spark, small):
     for line in scans:
         read = line.split("ReadSchema:")[1]
         assert "description" not in read and "received_at" not in read
+
+
+def test_marts_share_one_scan_of_the_fact(spark, odd):
+    dims, fact = jobs.star_schema(spark, odd)
+    sums = pipeline.fact_by_mart(fact)
+    built = pipeline.gold_marts(sums, dims)
+    direct = {
+        "revenue_monthly": marts.revenue_monthly(fact, dims["dim_date"]),
+        "product_revenue_performance": marts.product_revenue_performance(fact, dims["dim_product"]),
+        "revenue_country": marts.revenue_country(fact, dims["dim_country"]),
+        "rfm_analysis": rfm.rfm_analysis(fact, dims["dim_date"], dims["dim_customer"]),
+    }
+    assert built.keys() == direct.keys()
+    for name, mart in direct.items():
+        assert sorted(map(str, built[name]().collect())) == sorted(map(str, mart.collect())), name
+    # The sums are stored, so no mart goes back to the lines.
+    assert all("retail_lines" not in _plan(part) for part in sums.values())
