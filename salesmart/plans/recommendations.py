@@ -21,7 +21,10 @@ from salesmart.session import store
 
 CUSTOMERS_PER_BLOCK = 512
 PRODUCTS_PER_BLOCK = 4096
-RANK = 24
+# Few, strongly regularised dimensions: with weak tastes the order then nears that of the best sellers.
+RANK = 8
+ALPHA = 1.0
+REGULARISATION = 1.0
 
 
 def purchases(lines: DataFrame) -> DataFrame:
@@ -66,8 +69,8 @@ def recommend_products(lines: DataFrame, k: int = 10) -> DataFrame:
         F.col("user").cast("int"), F.col("item").cast("int"), F.log1p("invoices").cast("float").alias("strength")), "rated")
     if rated.isEmpty():
         return bought.select("customer_id", F.lit(0).alias("rank"), "stock_code", F.lit(0.0).alias("score"))
-    model = ALS(userCol="user", itemCol="item", ratingCol="strength", implicitPrefs=True, rank=RANK, alpha=10.0,
-                regParam=0.1, maxIter=10, seed=1).fit(rated)
+    model = ALS(userCol="user", itemCol="item", ratingCol="strength", implicitPrefs=True, rank=RANK, alpha=ALPHA,
+                regParam=REGULARISATION, maxIter=10, seed=1).fit(rated)
 
     member = F.collect_list(F.struct("id", "features", "own"))
     own = rated.groupBy(F.col("user").alias("id")).agg(F.collect_list("item").alias("own"))
