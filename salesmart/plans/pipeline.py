@@ -10,8 +10,9 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
+from collections import deque
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -158,16 +159,10 @@ def run_concurrently(tasks: dict[str, Callable[[], DataFrame]]) -> dict[str, Dat
         return {name: f.result() for name, f in futures.items()}
 
 
-def silver_load(wh: Warehouse, bronze: DataFrame, load_ts: dt.datetime, mode: str = "always",
-                catalog: Catalog | None = None,
-                base_versions: dict[str, int] | None = None, count: bool = True) -> LoadResult:
-    """Version the four dimensions, then replace the fact with keys from their current rows.
-
-    With ``base_versions`` the dimensions merge into exactly those stored versions, and a
-    dimension missing from it starts empty; without it they merge into the latest versions.
-    """
-    result = LoadResult()
-
+def load_dimensions(wh: Warehouse, bronze: DataFrame, load_ts: dt.datetime, mode: str, result: LoadResult,
+                    catalog: Catalog | None = None, base_versions: dict[str, int] | None = None,
+                    count: bool = True) -> dict[str, DataFrame]:
+    """Store the next version of the four dimensions side by side and return them as stored."""
     def dimension(name: str) -> Callable[[], DataFrame]:
         def build() -> DataFrame:
             base = (base_versions or {}).get(name)
@@ -177,10 +172,27 @@ def silver_load(wh: Warehouse, bronze: DataFrame, load_ts: dt.datetime, mode: st
                 return store_table(wh, name, new_state, result, catalog, count)
         return build
 
-    stored = run_concurrently({name: dimension(name) for name in schemas.DIMENSIONS})
+    return run_concurrently({name: dimension(name) for name in schemas.DIMENSIONS})
+
+
+def load_fact(wh: Warehouse, bronze: DataFrame, dims: dict[str, DataFrame], result: LoadResult,
+              catalog: Catalog | None = None, count: bool = True) -> None:
+    """Replace the fact by the lines of ``bronze`` with keys from the dimensions' current rows."""
     with scratch(wh.spark):
-        fact = facts_plan.fact_transaction(bronze, stored)
-        store_table(wh, "fact_transaction", fact, result, catalog, count)
+        store_table(wh, "fact_transaction", facts_plan.fact_transaction(bronze, dims), result, catalog, count)
+
+
+def silver_load(wh: Warehouse, bronze: DataFrame, load_ts: dt.datetime, mode: str = "always",
+                catalog: Catalog | None = None,
+                base_versions: dict[str, int] | None = None, count: bool = True) -> LoadResult:
+    """Version the four dimensions, then replace the fact with keys from their current rows.
+
+    With ``base_versions`` the dimensions merge into exactly those stored versions, and a
+    dimension missing from it starts empty; without it they merge into the latest versions.
+    """
+    result = LoadResult()
+    stored = load_dimensions(wh, bronze, load_ts, mode, result, catalog, base_versions, count)
+    load_fact(wh, bronze, stored, result, catalog, count)
     return result
 
 
@@ -271,6 +283,8 @@ def _load_all(wh: Warehouse, typed_lines: DataFrame, load_ts: dt.datetime,
 
 LOAD_LOG = "load_log"
 LINES_BY_MONTH = "lines_by_delivery_month"
+# Months whose marts may still be under way while the next month's dimensions are built.
+MONTHS_BEHIND = 2
 
 
 def remove_replaced_versions(wh: Warehouse) -> int:
@@ -329,27 +343,26 @@ def monthly_incremental_load(wh: Warehouse, lines: DataFrame, deliveries: DataFr
         .orderBy("delivery_month").collect()
     ]
     dims = {n: versions[n] for n in schemas.DIMENSIONS if n in versions}
-    # The marts of a month do not feed the next month, so they are built while the next month's
-    # silver load runs; a month is logged (and so complete) only once its marts are stored, and
-    # months are logged in order.
-    with ThreadPoolExecutor(max_workers=1) as marts_pool:
-        pending = None
+    # Only the dimensions of a month feed the next month. Its fact and marts are built behind them, each
+    # kind by one thread, so their versions follow the months. A month is logged (and so complete) only
+    # once its marts are stored, and months are logged in order.
+    with ThreadPoolExecutor(max_workers=1) as fact_thread, ThreadPoolExecutor(max_workers=1) as mart_thread:
+        unfinished = deque()
         for month, load_ts in months:
             month_lines = tagged.where(F.col("delivery_month") == F.lit(month)).select(
                 *schemas.LINE_FIELDS, "batch_id"
             )
             landed = LoadResult()
             bronze = store_table(wh, "bronze", bronze_rows(month_lines, load_ts, "parquet"), landed,
-                            catalog, count=False)
-            silver = silver_load(wh, bronze, load_ts, "always", catalog, base_versions=dims,
-                                 count=False)
-            dims = {n: silver.versions[n] for n in schemas.DIMENSIONS}
-            if pending is not None:
-                _finish_month(wh, done, versions, *pending)
-            gold = marts_pool.submit(gold_load, wh, catalog, silver.versions, False)
-            pending = (month, {**landed.versions, **silver.versions}, gold)
-        if pending is not None:
-            _finish_month(wh, done, versions, *pending)
+                                 catalog, count=False)
+            stored = load_dimensions(wh, bronze, load_ts, "always", landed, catalog, dims, count=False)
+            dims = {n: landed.versions[n] for n in schemas.DIMENSIONS}
+            fact = fact_thread.submit(load_fact, wh, bronze, stored, landed, catalog, False)
+            unfinished.append((month, landed, mart_thread.submit(_load_marts_after, fact, wh, catalog, landed)))
+            if len(unfinished) > MONTHS_BEHIND:
+                _finish_month(wh, done, versions, *unfinished.popleft())
+        while unfinished:
+            _finish_month(wh, done, versions, *unfinished.popleft())
     wh.remove(LINES_BY_MONTH, staged)
     dims_version = versions.get("dim_customer")
     if dims_version is None:
@@ -357,12 +370,17 @@ def monthly_incremental_load(wh: Warehouse, lines: DataFrame, deliveries: DataFr
     return wh.read("dim_customer", dims_version, schema=schemas.DIM_CUSTOMER)
 
 
-def _finish_month(wh: Warehouse, done: set, versions: dict[str, int], month,
-                  month_versions: dict[str, int], gold) -> None:
+def _load_marts_after(fact: Future, wh: Warehouse, catalog: Catalog | None, silver: LoadResult) -> LoadResult:
+    """The marts of a month, once its fact is stored."""
+    fact.result()
+    return gold_load(wh, catalog, silver.versions, count=False)
+
+
+def _finish_month(wh: Warehouse, done: set, versions: dict[str, int], month, silver: LoadResult,
+                  marts: Future) -> None:
     """Wait for a month's marts, then log the month with every table version it produced."""
-    marts = gold.result()
-    versions.update(month_versions)
-    versions.update(marts.versions)
+    versions.update(marts.result().versions)
+    versions.update(silver.versions)
     done.add(month)
     _write_log(wh, done, versions)
 

@@ -14,12 +14,14 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 # Session settings the jobs are written for: ANSI semantics, adaptive execution with skew-join
-# splitting, UTC as the session zone, and no web UI.
+# splitting, UTC as the session zone, and no web UI. A load runs some hundred different generated
+# classes; with room for all of them, the next month's load compiles none again.
 RECOMMENDED_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.ui.enabled": "false",
