@@ -89,6 +89,25 @@ PARSERS = {
 }
 
 
+def mended_texts(fields: Column) -> dict[str, Column]:
+    """The eight fields as text with other ways of writing numbers and dates put into the strict formats.
+
+    A price with a decimal comma has split into two fields of digits, which become one again. A pound
+    sign before a price goes, as do a point and zeros after a quantity. ``dd/MM/yyyy HH:mm`` is a time
+    with no seconds. Anything else is left as it is written."""
+    digits = [unquote(F.get(fields, i)) for i in (5, 6)]
+    comma = (F.size(fields) == 9) & digits[0].rlike(r"^[0-9]+\z") & digits[1].rlike(r"^[0-9]+\z")
+    texts = {name: field_text(fields, i) for i, name in enumerate(LINE_FIELDS)}
+    texts["price"] = F.when(comma, F.concat_ws(".", *digits)).otherwise(
+        F.regexp_replace(texts["price"], "^£", ""))
+    for i, name in enumerate(LINE_FIELDS[6:], start=6):
+        texts[name] = F.when(comma, field_text(fields, i + 1)).otherwise(texts[name])
+    texts["quantity"] = F.regexp_replace(texts["quantity"], r"^([+-]?[0-9]+)\.0+\z", "$1")
+    texts["invoice_date"] = F.regexp_replace(
+        texts["invoice_date"], r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}:[0-9]{2})\z", "$3-$2-$1 $4:00")
+    return texts | {"_n": F.when(comma, F.lit(8)).otherwise(F.size(fields))}
+
+
 def field_texts(fields: Column) -> dict[str, Column]:
     """The eight fields as text columns (unquoted, empty as NULL), bound by position."""
     return {name: field_text(fields, i) for i, name in enumerate(LINE_FIELDS)}

@@ -177,17 +177,19 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the quarantine table and the accepted lines as bronze; return the quarantine."""
-    from salesmart.plans.pipeline import bronze_rows
-    from salesmart.sources.csv import accepted_rows, mark_lines, quarantined_lines
-
-    wh = _warehouse(spark, "csv_quarantine")
-    marked = wh.read("checked_lines", wh.write("checked_lines",
-                                               mark_lines(read_input(spark, data_dir, "retail_csv"))))
-    version = wh.write("quarantine", quarantined_lines(marked))
-    spec = schemas.TABLES["bronze"]
-    wh.write("bronze", bronze_rows(accepted_rows(marked), DEFAULT_LOAD_TS), spec.partition_by,
-             spread_by=("invoice",))
-    return wh.read("quarantine", version)
+    from salesmart.plans.quarantine import load_with_quarantine
+
+    return load_with_quarantine(_warehouse(spark, "csv_quarantine"), read_input(spark, data_dir, "retail_csv"),
+                                DEFAULT_LOAD_TS)
+
+
+def repair_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the quarantined lines whose numbers or dates are only written in another way; return them."""
+    from salesmart.plans import quarantine
+
+    wh = _warehouse(spark, "repair_quarantine")
+    quarantine.load_with_quarantine(wh, read_input(spark, data_dir, "retail_csv"), DEFAULT_LOAD_TS)
+    return quarantine.repair_quarantine(wh, DEFAULT_LOAD_TS)
 
 
 def write_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:

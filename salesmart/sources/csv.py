@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.csvtext import (
     field_texts,
     is_blank_line,
+    mended_texts,
     quarantine_reason,
     split_fields,
     typed_fields,
@@ -80,6 +81,17 @@ def quarantined_lines(marked: DataFrame) -> DataFrame:
     return marked.where(F.col("reason").isNotNull()).select("batch_id", "line_no", "line", "reason")
 
 
+def mend_lines(quarantined: DataFrame) -> DataFrame:
+    """Quarantined lines with their typed columns after mending, and ``fault``: why a line is still
+    rejected, or NULL. ``line`` and ``reason`` stay as they were."""
+    kept = ["batch_id", "line_no", "line", "reason"]
+    texts = quarantined.select(*kept, split_fields(F.col("line")).alias("_f")).select(
+        *kept, *[c.alias(n) for n, c in mended_texts(F.col("_f")).items()])
+    typed = typed_fields()
+    return texts.select(*kept, quarantine_reason(F.col("_n")).alias("fault"),
+                        *[typed[n].alias(n) for n in LINE_FIELDS])
+
+
 def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
     """Typed rows of the CSV files at ``path``: one file, or a folder with its subfolders.
 
@@ -146,6 +158,37 @@ SELECT batch_id, line_no, line, reason FROM (
 ) WHERE reason IS NOT NULL
 """
 
+# Quarantined lines that can be read once numbers and dates are put into the strict formats.
+REPAIR_QUARANTINE_SQL = _CSV_TEXT_CTES + r"""
+, rejected AS (
+  SELECT batch_id, line_no,
+    CASE WHEN n = 8 THEN t
+         WHEN n = 9 AND regexp_full_match(t[6], '[0-9]+') AND regexp_full_match(t[7], '[0-9]+')
+         THEN [t[1], t[2], t[3], t[4], t[5], t[6] || '.' || t[7], t[8], t[9]] END AS t
+  FROM typed
+  WHERE n <> 8 OR (t[4] IS NOT NULL AND quantity IS NULL) OR (t[5] IS NOT NULL AND invoice_date IS NULL)
+     OR (t[6] IS NOT NULL AND price IS NULL) OR (t[7] IS NOT NULL AND customer_id IS NULL)
+), formats AS (
+  SELECT batch_id, line_no, t,
+    CASE WHEN regexp_full_match(t[4], '[+-]?[0-9]+(\.0+)?')
+         THEN TRY_CAST(split_part(t[4], '.', 1) AS INTEGER) END AS quantity,
+    CASE WHEN regexp_full_match(t[5], '[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}')
+         THEN TRY_CAST(t[5][7:10] || '-' || t[5][4:5] || '-' || t[5][1:2] || t[5][11:] || ':00' AS TIMESTAMP)
+         WHEN regexp_full_match(t[5], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+         THEN TRY_CAST(t[5] AS TIMESTAMP) END AS invoice_date,
+    CASE WHEN regexp_full_match(t[6], '£?[+-]?[0-9]+(\.[0-9]{1,4})?')
+         THEN TRY_CAST(ltrim(t[6], '£') AS DECIMAL(12,4)) END AS price,
+    CASE WHEN regexp_full_match(t[7], '[+-]?[0-9]+(\.0+)?')
+         THEN TRY_CAST(split_part(t[7], '.', 1) AS BIGINT) END AS customer_id
+  FROM rejected WHERE t IS NOT NULL
+)
+SELECT batch_id, line_no, t[1] AS invoice, t[2] AS stock_code, t[3] AS description, quantity,
+       invoice_date, price, customer_id, t[8] AS country
+FROM formats
+WHERE (t[4] IS NULL OR quantity IS NOT NULL) AND (t[5] IS NULL OR invoice_date IS NOT NULL)
+  AND (t[6] IS NULL OR price IS NOT NULL) AND (t[7] IS NULL OR customer_id IS NOT NULL)
+"""
+
 BRONZE_LOAD_SQL = _CSV_TEXT_CTES + """
 SELECT invoice, stock_code, description, quantity, invoice_date, price, customer_id, country,
        TIMESTAMPTZ '2025-01-01 00:00:00+00' AS ingestion_time, 'csv' AS source_system,
