@@ -2,7 +2,9 @@
 
 ``ntile`` only needs the row that opens each tile. Every pass over the rows counts what lies below and inside
 the range that must hold such a row and narrows the range by approximate percentiles, for all tiles and all
-orders together. Once few rows are left in the ranges, they come to the driver and settle the exact row.
+orders together. A value that very many rows share, as invoice counts do, is told apart by counting the rows at
+both ends of a range, so every pass narrows it. Once few rows are left in the ranges, they come to the driver and
+settle the exact row.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ FEW_ROWS = 5000
 _PARTS = 100
 _ACCURACY = 2000
 _KEY = "decimal(38,4)"
+#: Least difference between two keys.
+_STEP = Decimal("0.0001")
 # Below every key a column can hold: a NULL comes first in each order.
 _LEAST = Decimal(-(10**33))
 _MOST = Decimal(10**33)
@@ -47,23 +51,36 @@ class _Range:
         return self._value().between(self.low, self.high) & (
             F.col("tie").between(self.tie_low, self.tie_high) if self._same() else F.lit(True))
 
+    def _bounds(self) -> tuple[Decimal, Decimal]:
+        return (self.tie_low, self.tie_high) if self._same() else (self.low, self.high)
+
     def measures(self, name: str) -> list[Column]:
-        """Counts below and inside the range, and percentiles of what orders the rows inside."""
+        """Counts below, inside and at both ends of the range, and percentiles of what orders the rows inside."""
         below = self._value() < self.low
         if self._same():
             below |= (self._value() == self.low) & (F.col("tie") < self.tie_low)
         x = F.when(self.holds(), F.col("tie") if self._same() else self._value())
+        low, high = self._bounds()
         parts = F.array(*(F.lit(k / _PARTS) for k in range(_PARTS + 1)))
         return [F.struct(F.count_if(below).alias("below"), F.count_if(self.holds()).alias("inside"), F.min(x).alias("least"),
-                         F.max(x).alias("most"), F.percentile_approx(x, parts, F.lit(_ACCURACY)).alias("parts")).alias(name)]
+                         F.max(x).alias("most"), F.count_if(x == low).alias("at_low"), F.count_if(x == high).alias("at_high"),
+                         F.percentile_approx(x, parts, F.lit(_ACCURACY)).alias("parts")).alias(name)]
 
     def narrow(self, found) -> None:
         self.inside = found["inside"]
         if self.inside <= FEW_ROWS:
             return
-        part = (self.position - found["below"]) * _PARTS // self.inside
-        low = found["parts"][part - 1] if part > 1 else found["least"]
-        high = found["parts"][part + 2] if part + 2 < _PARTS else found["most"]
+        place = self.position - found["below"]
+        low, high = self._bounds()
+        if place <= found["at_low"]:
+            high = low
+        elif place > self.inside - found["at_high"]:
+            low = high
+        else:
+            # The row lies between the ends, which are left out from now on.
+            part = place * _PARTS // self.inside
+            low = max(found["parts"][part - 1] if part > 1 else found["least"], low + _STEP)
+            high = min(found["parts"][part + 2] if part + 2 < _PARTS else found["most"], high - _STEP)
         if self._same():
             self.tie_low, self.tie_high = low, high
         else:

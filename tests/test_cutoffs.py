@@ -25,3 +25,21 @@ def test_tiles_equal_ntile(spark, monkeypatch, rows, few):
     expected = df.withColumns({k: F.ntile(5).over(Window.orderBy(v, F.asc_nulls_first("id"))) for k, v in order.items()})
     assert sorted(map(tuple, found.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
     df.unpersist()
+
+
+def test_ranges_narrow_between_two_common_values(spark, monkeypatch):
+    """The second tile opens near the place where one common value ends and the next begins."""
+    monkeypatch.setattr(cutoffs, "FEW_ROWS", 40)
+    asked, settled = [], cutoffs._Range.settled
+
+    def counted(self):
+        asked.append(self)
+        assert len(asked) < 200, "the ranges do not narrow"
+        return settled(self)
+
+    monkeypatch.setattr(cutoffs._Range, "settled", counted)
+    df = spark.range(2000).withColumn("n", F.when(F.col("id") < 810, 1).otherwise(2)).cache()
+    found = cutoffs.exact_tiles_by(df, {"tile": F.col("n")}, "id")
+    expected = df.withColumn("tile", F.ntile(5).over(Window.orderBy("n", "id")))
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
+    df.unpersist()
