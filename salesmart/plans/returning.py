@@ -6,7 +6,6 @@ import datetime as dt
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,5 +57,8 @@ def return_probability(lines: DataFrame, cutoff: dt.date, months: int = 6) -> Da
         return asked.select("customer_id", "returned", F.lit(share).alias("probability"))
     model = LogisticRegression(labelCol="label", regParam=0.001, maxIter=50).fit(
         assemble.transform(earlier.withColumn("label", F.col("returned").cast("double"))))
-    scored = model.transform(assemble.transform(asked))
-    return scored.select("customer_id", "returned", vector_to_array("probability")[1].alias("probability"))
+    # The fitted model keeps a summary with the session in it, which cannot be sent to tasks. Its weights can.
+    margin = F.lit(float(model.intercept))
+    for name, weight in zip(FEATURES, model.coefficients.toArray().tolist(), strict=True):
+        margin += F.col(name) * weight
+    return asked.select("customer_id", "returned", (1 / (1 + F.exp(-margin))).alias("probability"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from salesmart import jobs
@@ -39,3 +40,16 @@ def test_without_earlier_customers_all_have_the_same_chance(spark):
             ("4", 9, dt.datetime(2024, 5, 1)), ("5", 9, dt.datetime(2025, 1, 1)), ("C6", 10, dt.datetime(2024, 5, 1)), ("7", 11, None)]
     lines = spark.createDataFrame(rows, "invoice string, customer_id long, invoice_date timestamp_ntz")
     assert {tuple(r) for r in return_probability(lines, dt.date(2024, 7, 1)).collect()} == {(7, True, 0.5), (9, False, 0.5)}
+
+
+def test_estimates_work_after_rows_were_counted_while_writing(spark):
+    """Loads observe their row counts, after which the session holds an object that no task can receive."""
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 3}
+    # Made-up customers: the odd ones buy again in each half year, the others only once.
+    days = [dt.datetime(2023, 3, 1), dt.datetime(2023, 10, 1), dt.datetime(2024, 4, 1), dt.datetime(2024, 9, 1)]
+    rows = [(f"{k}-{n}", k, day) for k in range(1, 21) for n, day in enumerate(days if k % 2 else days[:1])]
+    lines = spark.createDataFrame(rows, "invoice string, customer_id long, invoice_date timestamp_ntz")
+    found = {r["customer_id"]: r["probability"] for r in return_probability(lines, dt.date(2024, 7, 1)).collect()}
+    assert len(found) == 20 and min(found[k] for k in range(1, 21, 2)) > max(found[k] for k in range(2, 21, 2))
