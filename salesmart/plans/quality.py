@@ -27,9 +27,11 @@ def line_quality_profile(lines: DataFrame) -> DataFrame:
     repeated lines (rows minus distinct rows over the eight line fields).
 
     Lines are first collapsed to distinct (batch, line) rows with a copy count, so every measure
-    is a weighted sum of that smaller table and the distinct count needs no second pass.
+    is a weighted sum of that smaller table and the distinct count needs no second pass. Most lines
+    differ, so they are dealt out before they are grouped: a task then holds its part of the lines,
+    not all the lines of the files that it reads.
     """
-    distinct_rows = lines.groupBy("batch_id", *LINE_FIELDS).agg(F.count(F.lit(1)).alias("_n"))
+    distinct_rows = lines.repartition("batch_id", *LINE_FIELDS).groupBy("batch_id", *LINE_FIELDS).agg(F.count(F.lit(1)).alias("_n"))
     n = F.col("_n")
 
     def weighted(cond):
