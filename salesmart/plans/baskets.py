@@ -8,13 +8,14 @@ still counts in the total.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.money import is_sale, line_revenue
 from salesmart.operators.broadcast import join_dimension
+from salesmart.session import new_work_path, scratch, store
 
 
 def basket_items(lines: DataFrame) -> DataFrame:
@@ -59,26 +60,34 @@ def product_pairs(lines: DataFrame, min_invoices: int = 50) -> DataFrame:
 def frequent_itemsets(lines: DataFrame, min_support: float = 0.01) -> DataFrame:
     """Every set of codes held by at least ``min_support`` × (number of baskets) baskets.
 
-    Uses Spark ML's parallel FP-growth, which is exact. Empty baskets are left out of the model
-    input but counted in the total, so the count threshold is set explicitly.
+    Sets grow by one code at a time. Two frequent sets that differ in their last code only, and lie in the same
+    basket, make a larger one there; those on too few baskets are dropped before the next step. No other set can
+    be frequent, so the result is exact. Baskets keep only the frequent sets they hold.
     """
-    items = basket_items(lines)
-    baskets = items.groupBy("invoice").agg(F.collect_set("stock_code").alias("items"))
-    total = basket_count(lines).first()["baskets"]
-    non_empty = baskets.count()
     spark = lines.sparkSession
-    schema = "items array<string>, baskets bigint, support double"
-    if total == 0 or non_empty == 0:
-        return spark.createDataFrame([], schema)
-    threshold = max(1, math.ceil(min_support * total - 1e-9))
-    model = FPGrowth(itemsCol="items", minSupport=min((threshold - 0.5) / non_empty, 1.0),
-                     minConfidence=1.0).fit(baskets)
-    # The model takes a support of 1 at most, which is too low where few baskets hold any code.
-    return model.freqItemsets.where(F.col("freq") >= threshold).select(
-        F.array_sort("items").alias("items"),
-        F.col("freq").cast("long").alias("baskets"),
-        (F.col("freq") / F.lit(total)).cast("double").alias("support"),
-    )
+    total = basket_count(lines).first()["baskets"]
+    enough = F.col("baskets") >= max(1, math.ceil(min_support * total - 1e-9))
+    out, parts = new_work_path(spark, "itemsets"), []
+    with scratch(spark):
+        # A set is the set ``head`` and the code ``last`` behind it; ``id`` names it among sets of its size.
+        grown = basket_items(lines).select("invoice", F.lit(0).cast("long").alias("head"), F.col("stock_code").alias("last"))
+        heads = spark.range(1).select(F.col("id").alias("head"), F.array().cast("array<string>").alias("items"))
+        while True:
+            counted = grown.groupBy("head", "last").agg(F.count(F.lit(1)).alias("baskets")).where(enough)
+            sets = store(counted.join(heads, "head").select(
+                F.monotonically_increasing_id().alias("id"), "head", "last", "baskets",
+                F.concat("items", F.array("last")).alias("items")), "sets")
+            parts.append(sets.select("items", "baskets"))
+            if sets.isEmpty():
+                break
+            held = store(grown.join(sets.select("id", "head", "last"), ["head", "last"]), "held")
+            a, b = held.alias("a"), held.alias("b")
+            grown = a.join(b, (F.col("a.invoice") == F.col("b.invoice")) & (F.col("a.head") == F.col("b.head"))
+                           & (F.col("a.last") < F.col("b.last"))).select("a.invoice", F.col("a.id").alias("head"), "b.last")
+            heads = sets.select(F.col("id").alias("head"), "items")
+        found = reduce(DataFrame.unionByName, parts).withColumn("support", (F.col("baskets") / F.lit(total)).cast("double"))
+        found.write.parquet(out)
+    return spark.read.schema(found.schema).parquet(out)
 
 
 def association_rules(itemsets: DataFrame, min_confidence: float = 0.1) -> DataFrame:
