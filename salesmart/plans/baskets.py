@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.money import is_sale, line_revenue
 from salesmart.operators.broadcast import join_dimension
+from salesmart.operators.numbering import number_rows
 from salesmart.session import new_work_path, scratch, store
 
 
@@ -36,7 +37,8 @@ def product_pairs(lines: DataFrame, min_invoices: int = 50) -> DataFrame:
 
     A pair can only reach the threshold if both codes do, so baskets are first cut down to codes
     that are themselves on ``min_invoices`` invoices; pairs are then formed only among those codes
-    within each basket and counted with a map-side-combined aggregate. A basket is a set of
+    within each basket and counted with a map-side-combined aggregate. Codes stand as numbers in their
+    order there, and a pair as one number, which keeps the many counts small. A basket is a set of
     distinct codes, so however many lines an invoice has, it yields at most one row per pair of
     catalogue codes.
     """
@@ -45,16 +47,21 @@ def product_pairs(lines: DataFrame, min_invoices: int = 50) -> DataFrame:
         items.groupBy("stock_code").agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") >= min_invoices).select("stock_code")
     )
-    kept = join_dimension(items, frequent, "stock_code", how="left_semi")
+    codes = store(number_rows(frequent, [F.col("stock_code")], "code"), "codes")
+    # Lines are dealt out by invoice, so that the pairs need no second shuffle.
+    by_invoice = basket_items(lines.select("invoice", "stock_code").repartition("invoice"))
+    kept = join_dimension(by_invoice, codes, "stock_code", how="inner").select("invoice", "code")
     a, b = kept.alias("a"), kept.alias("b")
-    pairs = a.join(b, (F.col("a.invoice") == F.col("b.invoice"))
-                   & (F.col("a.stock_code") < F.col("b.stock_code")))
-    counted = pairs.groupBy(
-        F.col("a.stock_code").alias("code_a"), F.col("b.stock_code").alias("code_b")
-    ).agg(F.count(F.lit(1)).alias("invoices")).where(F.col("invoices") >= min_invoices)
+    pairs = a.join(b, (F.col("a.invoice") == F.col("b.invoice")) & (F.col("a.code") < F.col("b.code")))
+    counted = pairs.groupBy((F.shiftleft("a.code", 32) + F.col("b.code")).alias("pair")).agg(
+        F.count(F.lit(1)).alias("invoices")).where(F.col("invoices") >= min_invoices)
     total = basket_count(lines).scalar()
-    return counted.select("code_a", "code_b", "invoices",
-                          (F.col("invoices") / total).cast("double").alias("support"))
+    first = codes.select(F.col("code").alias("a"), F.col("stock_code").alias("code_a"))
+    second = codes.select(F.col("code").alias("b"), F.col("stock_code").alias("code_b"))
+    named = counted.join(first, F.shiftright("pair", 32) == F.col("a")).join(
+        second, F.col("pair").bitwiseAND(F.lit((1 << 32) - 1)) == F.col("b"))
+    return named.select("code_a", "code_b", "invoices",
+                        (F.col("invoices") / total).cast("double").alias("support"))
 
 
 def frequent_itemsets(lines: DataFrame, min_support: float = 0.01) -> DataFrame:
