@@ -48,9 +48,7 @@ def product_pairs(lines: DataFrame, min_invoices: int = 50) -> DataFrame:
         .where(F.col("_n") >= min_invoices).select("stock_code")
     )
     codes = store(number_rows(frequent, [F.col("stock_code")], "code"), "codes")
-    # Lines are dealt out by invoice, so that the pairs need no second shuffle.
-    by_invoice = basket_items(lines.select("invoice", "stock_code").repartition("invoice"))
-    kept = join_dimension(by_invoice, codes, "stock_code", how="inner").select("invoice", "code")
+    kept = join_dimension(items, codes, "stock_code", how="inner").select("invoice", "code")
     a, b = kept.alias("a"), kept.alias("b")
     pairs = a.join(b, (F.col("a.invoice") == F.col("b.invoice")) & (F.col("a.code") < F.col("b.code")))
     counted = pairs.groupBy((F.shiftleft("a.code", 32) + F.col("b.code")).alias("pair")).agg(
