@@ -40,6 +40,7 @@ class _Range:
     tie_low: Decimal = _LEAST
     tie_high: Decimal = _MOST
     inside: int = -1
+    below: int = 0
 
     def _value(self) -> Column:
         return F.col(f"key_{self.order}")
@@ -66,8 +67,15 @@ class _Range:
                          F.max(x).alias("most"), F.count_if(x == low).alias("at_low"), F.count_if(x == high).alias("at_high"),
                          F.percentile_approx(x, parts, F.lit(_ACCURACY)).alias("parts")).alias(name)]
 
+    def bounds_of_order(self) -> tuple:
+        """What the counts of a range depend on; ranges that share it are counted once."""
+        return self.order, self.low, self.high, self.tie_low, self.tie_high
+
+    def one_row(self) -> bool:
+        return self._same() and self.tie_low == self.tie_high
+
     def narrow(self, found) -> None:
-        self.inside = found["inside"]
+        self.inside, self.below = found["inside"], found["below"]
         if self.inside <= FEW_ROWS:
             return
         place = self.position - found["below"]
@@ -87,7 +95,7 @@ class _Range:
             self.low, self.high = low, high
 
     def settled(self) -> bool:
-        return 0 <= self.inside <= FEW_ROWS or self._same() and self.tie_low == self.tie_high
+        return 0 <= self.inside <= FEW_ROWS or self.one_row()
 
 
 def _first_rows(rows: DataFrame, orders: int, tiles: int) -> list[list[tuple[Decimal, Decimal]]]:
@@ -101,23 +109,23 @@ def _first_rows(rows: DataFrame, orders: int, tiles: int) -> list[list[tuple[Dec
             for r in open_ranges:
                 r.inside = total
             break
-        found = rows.agg(*(m for k, r in enumerate(open_ranges) for m in r.measures(f"range_{k}"))).first()
-        for k, r in enumerate(open_ranges):
-            r.narrow(found[f"range_{k}"])
-    if not ranges:
-        return [[] for _ in range(orders)]
+        distinct = {r.bounds_of_order(): r for r in open_ranges}
+        found = rows.agg(*(m for k, r in enumerate(distinct.values()) for m in r.measures(f"range_{k}"))).first()
+        counted = dict(zip(distinct, found, strict=True))
+        for r in open_ranges:
+            r.narrow(counted[r.bounds_of_order()])
     near = F.lit(False)
-    for r in ranges:
+    for r in {r.bounds_of_order(): r for r in ranges if not r.one_row()}.values():
         near |= r.holds()
-    below = [F.count_if((F.col(f"key_{r.order}") < r.low) | ((F.col(f"key_{r.order}") == r.low) & (
-        F.col("tie") < (r.tie_low if r.low == r.high else _LEAST)))) for r in ranges]
-    before = rows.agg(*(b.alias(f"range_{k}") for k, b in enumerate(below))).first() if total > FEW_ROWS else [0] * len(ranges)
-    kept = rows.where(near).collect()
+    kept = rows.where(near).collect() if any(not r.one_row() for r in ranges) else []
     out: list[list[tuple[Decimal, Decimal]]] = [[] for _ in range(orders)]
-    for r, skipped in zip(ranges, before, strict=True):
+    for r in ranges:
+        if r.one_row():
+            out[r.order].append((r.low, r.tie_low))
+            continue
         keys = sorted((row[r.order], row["tie"]) for row in kept if r.low <= row[r.order] <= r.high and (
             r.low < r.high or r.tie_low <= row["tie"] <= r.tie_high))
-        out[r.order].append(keys[r.position - skipped - 1])
+        out[r.order].append(keys[r.position - r.below - 1])
     return out
 
 

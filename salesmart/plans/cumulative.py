@@ -1,7 +1,7 @@
 """Marts that describe all sales so far, while deliveries arrive month by month.
 
 Each delivery month leaves partial sums in the warehouse: by invoice and customer, by calendar month, by country
-and by product, all from one pass over its lines. They are stored by natural keys, so a customer or product
+and by product. They are stored by natural keys, so a customer or product
 is one member however many versions its dimension has, and an invoice that comes in parts is one invoice.
 The marts add up the partial sums of the applied months. A month is always replaced as a whole, so
 applying it again, or dealing deliveries to other months, changes no total.
@@ -10,7 +10,9 @@ applying it again, or dealing deliveries to other months, changes no total.
 from __future__ import annotations
 
 import datetime as dt
+from collections import deque
 from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -23,7 +25,7 @@ from salesmart.functions.money import is_sale, line_revenue, round_money
 from salesmart.operators.broadcast import join_dimension
 from salesmart.operators.numbering import top_k
 from salesmart.plans.dimensions import UNKNOWN_DESCRIPTION
-from salesmart.plans.pipeline import Catalog, LoadResult, run_concurrently, store_table
+from salesmart.plans.pipeline import Catalog, LoadResult, store_table
 from salesmart.plans.rfm import METRIC_MONEY_TYPE, score_customers
 from salesmart.session import scratch
 from salesmart.sources.warehouse import Warehouse
@@ -32,6 +34,9 @@ from salesmart.sources.warehouse import Warehouse
 SALES = "sales_by_delivery_month"
 PARTS = "partial_sums"
 APPLIED = "applied_months"
+#: Months whose marts are built side by side. Each is many small Spark jobs, which leave a cluster idle between them.
+MONTHS_AT_ONCE = 4
+_MARTS = 4
 
 # What each kind of partial sum is grouped by.
 _KINDS = {"invoice": ("customer_id", "invoice"), "month": ("year", "month"), "country": ("country",),
@@ -47,7 +52,7 @@ def by_delivery_month(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def partial_sums(dated_lines: DataFrame) -> DataFrame:
-    """The sums of each delivery month by the keys of every kind, from one pass over the lines.
+    """The sums of each delivery month by the keys of every kind.
 
     Only sales count in ``sales``, ``revenue`` and ``last_day``. ``latest`` is the description of the latest line
     of any sort (no time last, then the first in the alphabet), as in the product dimension.
@@ -59,17 +64,19 @@ def partial_sums(dated_lines: DataFrame) -> DataFrame:
         F.struct(F.coalesce(-F.unix_micros(ntz_as_utc("invoice_date")), F.lit((1 << 63) - 1)).alias("age"),
                  F.coalesce("description", F.lit(UNKNOWN_DESCRIPTION)).alias("description")).alias("latest"))
     keys = ["delivery_month", *(c for kind in _KINDS.values() for c in kind)]
-    sets = [[F.col("delivery_month"), *map(F.col, kind)] for kind in _KINDS.values()]
+    sums = [F.count_if("sale").alias("sales"), F.sum(F.when(F.col("sale"), F.col("revenue"))).alias("revenue"),
+            F.max(F.when(F.col("sale"), F.col("day"))).alias("last_day")]
+    # Spark sorts all rows to find the least of a text, so products, which alone need one, are summed apart.
+    others = {name: columns for name, columns in _KINDS.items() if name != "product"}
+    sets = [[F.col("delivery_month"), *map(F.col, columns)] for columns in others.values()]
     kind = F.lit(None).cast("string")
-    for name, columns in _KINDS.items():
+    for name, columns in others.items():
         kind = F.when(F.grouping(columns[0]) == 0, name).otherwise(kind)
-    sums = rows.groupingSets(sets, *keys).agg(
-        kind.alias("kind"), F.count_if("sale").alias("sales"), F.sum(F.when(F.col("sale"), F.col("revenue"))).alias("revenue"),
-        F.max(F.when(F.col("sale"), F.col("day"))).alias("last_day"), F.min("latest").alias("latest"))
-    # Without a sale, only the description of a product matters.
-    return sums.where("sales > 0 or kind = 'product'").select(
-        *keys, "kind", "sales", F.col("revenue").cast(METRIC_MONEY_TYPE).alias("revenue"), "last_day",
-        F.when(F.col("kind") == "product", F.col("latest")).alias("latest"))
+    grouped = rows.groupingSets(sets, "delivery_month", *(c for columns in others.values() for c in columns)).agg(
+        kind.alias("kind"), *sums).where("sales > 0")
+    products = rows.groupBy("delivery_month", *_KINDS["product"]).agg(*sums, F.min("latest").alias("latest"))
+    return products.withColumn("kind", F.lit("product")).unionByName(grouped, allowMissingColumns=True).select(
+        *keys, "kind", "sales", F.col("revenue").cast(METRIC_MONEY_TYPE).alias("revenue"), "last_day", "latest")
 
 
 def marts(parts: Callable[[str], DataFrame]) -> dict[str, Callable[[], DataFrame]]:
@@ -112,6 +119,7 @@ def apply_deliveries(wh: Warehouse, lines: DataFrame, deliveries: DataFrame, cat
     Months that are already applied are skipped, except those in ``again``, which are replaced by what ``lines`` now
     holds of them. Lines of deliveries that are not listed come last, as month None. After each month all
     four marts describe the sales of all applied months; then the month is logged together with the marts' versions.
+    The marts of a few months are computed at the same time, but stored and logged in the order of the months.
     A load that was stopped resumes at the first month that is not logged.
     """
     applied, versions = _applied(wh)
@@ -129,28 +137,47 @@ def apply_deliveries(wh: Warehouse, lines: DataFrame, deliveries: DataFrame, cat
     kinds: dict[dt.date | None, set[str]] = {}
     for month, kind in found:
         kinds.setdefault(month, set()).add(kind)
-    for month in sorted(kinds, key=lambda m: (m is None, m or dt.date.min)):
-        applied[month] = (version, stored, tuple(sorted(kinds[month])))
-        versions = _store_marts(wh, applied, catalog)
-        _log(wh, applied, versions)
+    under_way: deque[tuple[dict, dict[str, Future]]] = deque()
+    with ThreadPoolExecutor(max_workers=_MARTS * MONTHS_AT_ONCE) as pool:
+        for month in sorted(kinds, key=lambda m: (m is None, m or dt.date.min)):
+            applied = applied | {month: (version, stored, tuple(sorted(kinds[month])))}
+            earlier = under_way[-1][1] if under_way else {}
+            under_way.append((applied, _start_marts(pool, wh, applied, catalog, earlier)))
+            if len(under_way) == MONTHS_AT_ONCE:
+                versions = _log_marts(wh, *under_way.popleft())
+        while under_way:
+            versions = _log_marts(wh, *under_way.popleft())
     if not versions:
         return wh.spark.createDataFrame([], schemas.TABLES["rfm_analysis"].schema)
     return wh.read("rfm_analysis", versions["rfm_analysis"], schema=schemas.TABLES["rfm_analysis"].schema)
 
 
-def _store_marts(wh: Warehouse, applied: dict, catalog: Catalog | None) -> dict[str, int]:
-    """Replace the four marts by those of the applied months; returns their versions."""
-    result = LoadResult()
+def _start_marts(pool: ThreadPoolExecutor, wh: Warehouse, applied: dict, catalog: Catalog | None,
+                 earlier: dict[str, Future]) -> dict[str, Future]:
+    """Begin to replace the four marts by those of the applied months; each gives the version it is stored as.
+
+    A mart is stored after its namesake in ``earlier``, so that versions follow the months."""
     builders = marts(lambda kind: _read_parts(wh, applied, kind))
 
-    def mart(name: str) -> Callable[[], DataFrame]:
-        def run() -> DataFrame:
+    def mart(name: str) -> Callable[[], int]:
+        def run() -> int:
+            result = LoadResult()
             with scratch(wh.spark):
-                return store_table(wh, name, builders[name](), result, catalog, count=False)
+                rows = builders[name]()
+                if name in earlier:
+                    earlier[name].result()
+                store_table(wh, name, rows, result, catalog, count=False)
+            return result.versions[name]
         return run
 
-    run_concurrently({name: mart(name) for name in builders})
-    return result.versions
+    return {name: pool.submit(mart(name)) for name in builders}
+
+
+def _log_marts(wh: Warehouse, applied: dict, started: dict[str, Future]) -> dict[str, int]:
+    """Log the applied months once their marts are stored; returns the marts' versions."""
+    versions = {name: version.result() for name, version in started.items()}
+    _log(wh, applied, versions)
+    return versions
 
 
 def blank_customers(wh: Warehouse, customer_ids: list[int], catalog: Catalog | None = None) -> None:
@@ -173,7 +200,8 @@ def blank_customers(wh: Warehouse, customer_ids: list[int], catalog: Catalog | N
     sums = rewritten(PARTS, 0, ("delivery_month", "kind"))
     sales = rewritten(SALES, 1, ("delivery_month",))
     applied = {month: (sums, sales, kinds) for month, (_, _, kinds) in applied.items()}
-    _log(wh, applied, _store_marts(wh, applied, catalog))
+    with ThreadPoolExecutor(max_workers=_MARTS) as pool:
+        _log_marts(wh, applied, _start_marts(pool, wh, applied, catalog, {}))
 
 
 def all_sales(wh: Warehouse) -> DataFrame:

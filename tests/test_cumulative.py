@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import threading
 
 import oracle
 import pytest
 from pyspark.sql import functions as F
 
 from salesmart import jobs
-from salesmart.plans import marts, rfm
+from salesmart.plans import cumulative, marts, rfm
 from salesmart.plans.cumulative import all_sales, apply_deliveries
 from salesmart.session import new_work_path
 from salesmart.sources.warehouse import Warehouse
@@ -68,3 +69,28 @@ def test_nothing_delivered_gives_no_customers(spark, small, quarters):
     lines = jobs.read_input(spark, small, "retail_lines").where("false")
     wh = Warehouse(spark, new_work_path(spark, "cumulative"))
     assert apply_deliveries(wh, lines, quarters).count() == 0 and all_sales(wh).count() == 0
+
+
+def test_marts_of_the_next_month_are_computed_while_the_last_are_stored(spark, small, quarters, monkeypatch):
+    builders, begun, in_time = cumulative.marts, [], []
+    second = threading.Event()
+
+    def watched(parts):
+        found = builders(parts)
+
+        def revenue_monthly():
+            begun.append(1)
+            if len(begun) == 2:
+                second.set()
+            return found["revenue_monthly"]()
+        return found | {"revenue_monthly": revenue_monthly}
+
+    def wait(event, table):
+        if (event, table) == ("start", "revenue_monthly") and not in_time:
+            in_time.append(second.wait(30))
+
+    monkeypatch.setattr(cumulative, "marts", watched)
+    wh = Warehouse(spark, new_work_path(spark, "cumulative"), on_write=wait)
+    apply_deliveries(wh, jobs.read_input(spark, small, "retail_lines"), quarters)
+    assert in_time == [True]
+    _matches(wh, small)
