@@ -42,31 +42,12 @@ class _Range:
     inside: int = -1
     below: int = 0
 
-    def _value(self) -> Column:
-        return F.col(f"key_{self.order}")
-
     def _same(self) -> bool:
         return self.low == self.high
 
-    def holds(self) -> Column:
-        return self._value().between(self.low, self.high) & (
-            F.col("tie").between(self.tie_low, self.tie_high) if self._same() else F.lit(True))
-
     def _bounds(self) -> tuple[Decimal, Decimal]:
         return (self.tie_low, self.tie_high) if self._same() else (self.low, self.high)
 
-    def measures(self, name: str) -> list[Column]:
-        """Counts below, inside and at both ends of the range, and percentiles of what orders the rows inside."""
-        below = self._value() < self.low
-        if self._same():
-            below |= (self._value() == self.low) & (F.col("tie") < self.tie_low)
-        x = F.when(self.holds(), F.col("tie") if self._same() else self._value())
-        low, high = self._bounds()
-        parts = F.array(*(F.lit(k / _PARTS) for k in range(_PARTS + 1)))
-        return [F.struct(F.count_if(below).alias("below"), F.count_if(self.holds()).alias("inside"), F.min(x).alias("least"),
-                         F.max(x).alias("most"), F.count_if(x == low).alias("at_low"), F.count_if(x == high).alias("at_high"),
-                         F.percentile_approx(x, parts, F.lit(_ACCURACY)).alias("parts")).alias(name)]
-
     def bounds_of_order(self) -> tuple:
         """What the counts of a range depend on; ranges that share it are counted once."""
         return self.order, self.low, self.high, self.tie_low, self.tie_high
@@ -98,6 +79,37 @@ class _Range:
         return 0 <= self.inside <= FEW_ROWS or self.one_row()
 
 
+def _beside_ranges(rows: DataFrame, ranges: list[_Range]) -> DataFrame:
+    """Every row beside every range: the range's place in the list, whether the row lies below or inside it, and
+    ``x``, which orders the rows inside.
+
+    The ranges are data of one short plan. Spelled out as expressions they take longer to plan and to compile than
+    the rows take to count."""
+    listed = ", ".join(
+        f"struct({place} AS place, {r.order} AS nth, " + ", ".join(
+            f"cast('{getattr(r, end):f}' AS {_KEY}) AS {end}" for end in ("low", "high", "tie_low", "tie_high")) + ")"
+        for place, r in enumerate(ranges))
+    same = F.col("low") == F.col("high")
+    return rows.select("keys", "tie", F.expr(f"inline(array({listed}))")).withColumn("key", F.get("keys", F.col("nth"))).select(
+        "place", "key", "tie", F.when(same, F.col("tie")).otherwise(F.col("key")).alias("x"),
+        F.when(same, F.col("tie_low")).otherwise(F.col("low")).alias("from"),
+        F.when(same, F.col("tie_high")).otherwise(F.col("high")).alias("to"),
+        ((F.col("key") < F.col("low")) | (same & (F.col("key") == F.col("low")) & (F.col("tie") < F.col("tie_low")))).alias("is_below"),
+        (F.col("key").between(F.col("low"), F.col("high")) & (~same | F.col("tie").between(F.col("tie_low"), F.col("tie_high"))))
+        .alias("is_inside"))
+
+
+def _measures(rows: DataFrame, ranges: list[_Range]) -> DataFrame:
+    """Counts below, inside and at both ends of each range, and percentiles of what orders the rows inside."""
+    inside = F.when(F.col("is_inside"), F.col("x"))
+    parts = F.expr(f"array({', '.join(f'{k / _PARTS}D' for k in range(_PARTS + 1))})")
+    return _beside_ranges(rows, ranges).groupBy("place").agg(
+        F.count_if("is_below").alias("below"), F.count_if("is_inside").alias("inside"), F.min(inside).alias("least"),
+        F.max(inside).alias("most"), F.count_if(inside == F.col("from")).alias("at_low"),
+        F.count_if(inside == F.col("to")).alias("at_high"),
+        F.percentile_approx(inside, parts, F.lit(_ACCURACY)).alias("parts"))
+
+
 def _first_rows(rows: DataFrame, orders: int, tiles: int) -> list[list[tuple[Decimal, Decimal]]]:
     """For every order the key and tie breaker that open tiles 2, 3, ...; tiles without rows have none."""
     total = rows.count()
@@ -109,23 +121,20 @@ def _first_rows(rows: DataFrame, orders: int, tiles: int) -> list[list[tuple[Dec
             for r in open_ranges:
                 r.inside = total
             break
-        distinct = {r.bounds_of_order(): r for r in open_ranges}
-        found = rows.agg(*(m for k, r in enumerate(distinct.values()) for m in r.measures(f"range_{k}"))).first()
-        counted = dict(zip(distinct, found, strict=True))
+        distinct = list({r.bounds_of_order(): r for r in open_ranges}.values())
+        found = {distinct[row["place"]].bounds_of_order(): row for row in _measures(rows, distinct).collect()}
         for r in open_ranges:
-            r.narrow(counted[r.bounds_of_order()])
-    near = F.lit(False)
-    for r in {r.bounds_of_order(): r for r in ranges if not r.one_row()}.values():
-        near |= r.holds()
-    kept = rows.where(near).collect() if any(not r.one_row() for r in ranges) else []
+            r.narrow(found[r.bounds_of_order()])
+    distinct = list({r.bounds_of_order(): r for r in ranges if not r.one_row()}.values())
+    kept: dict[tuple, list[tuple[Decimal, Decimal]]] = {r.bounds_of_order(): [] for r in distinct}
+    if distinct:
+        for row in _beside_ranges(rows, distinct).where("is_inside").select("place", "key", "tie").collect():
+            kept[distinct[row["place"]].bounds_of_order()].append((row["key"], row["tie"]))
+    for keys in kept.values():
+        keys.sort()
     out: list[list[tuple[Decimal, Decimal]]] = [[] for _ in range(orders)]
     for r in ranges:
-        if r.one_row():
-            out[r.order].append((r.low, r.tie_low))
-            continue
-        keys = sorted((row[r.order], row["tie"]) for row in kept if r.low <= row[r.order] <= r.high and (
-            r.low < r.high or r.tie_low <= row["tie"] <= r.tie_high))
-        out[r.order].append(keys[r.position - r.below - 1])
+        out[r.order].append((r.low, r.tie_low) if r.one_row() else kept[r.bounds_of_order()][r.position - r.below - 1])
     return out
 
 
@@ -137,7 +146,7 @@ def exact_tiles_by(df: DataFrame, orders: dict[str, Column], tie: str, tiles: in
     """
     first = lambda c: F.coalesce(c.cast(_KEY), F.lit(_LEAST).cast(_KEY))
     keys = [first(c) for c in orders.values()]
-    rows = df.select(*(k.alias(f"key_{n}") for n, k in enumerate(keys)), first(F.col(tie)).alias("tie"))
+    rows = df.select(F.array(*keys).alias("keys"), first(F.col(tie)).alias("tie"))
     out = {}
     for name, key, opens in zip(orders, keys, _first_rows(rows, len(orders), tiles), strict=True):
         tile = F.lit(1)

@@ -43,3 +43,14 @@ def test_ranges_narrow_between_two_common_values(spark, monkeypatch):
     expected = df.withColumn("tile", F.ntile(5).over(Window.orderBy("n", "id")))
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
     df.unpersist()
+
+
+def test_ranges_do_not_lengthen_the_plan(spark):
+    """All ranges are counted by one set of aggregates, so a search with more tiles is not slower to plan."""
+    rows = spark.range(100).select(F.array(F.col("id").cast("decimal(38,4)")).alias("keys"),
+                                   F.col("id").cast("decimal(38,4)").alias("tie"))
+    ranges = [cutoffs._Range(0, k, low=Decimal(k), high=Decimal(k + 9)) for k in range(30)]
+    measured = cutoffs._measures(rows, ranges)
+    assert {r["place"]: (r["below"], r["inside"], r["at_low"]) for r in measured.collect()} == {
+        k: (k, 10, 1) for k in range(30)}
+    assert len(measured.columns) == len(cutoffs._measures(rows, ranges[:1]).columns) == 8
